@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import assert_same, duck
 from velomon.plans import actions, people, sensors, stations, tokens, trip_jobs, trips
 from velomon.streaming import actions as action_streams
+from velomon.streaming import sensors as sensor_streams
 
 CASES = {
     "trips_per_start_time": (trips.trips_per_start_time, trips.TRIPS_PER_START_TIME_SQL),
@@ -66,10 +67,25 @@ CASES = {
                                    action_streams.STREAM_COUNTS_MEMORY_TABLE_SQL),
     "action_count_by_parameter": (actions.action_count_by_parameter,
                                   actions.ACTION_COUNT_BY_PARAMETER_SQL),
+    "sensor_state_nodes": (sensors.sensor_state_nodes, sensors.SENSOR_STATE_NODES_SQL),
+    "sensor_melting_minutes": (sensors.sensor_melting_minutes, sensors.SENSOR_MELTING_MINUTES_SQL),
+    "sensor_latest_state": (sensors.sensor_latest_state, sensors.SENSOR_LATEST_STATE_SQL),
+    "reading_ingest_quarantine": (sensors.reading_ingest_quarantine,
+                                  sensors.READING_INGEST_QUARANTINE_SQL),
+    "sensor_feed_publish": (sensors.sensor_feed_publish, sensors.SENSOR_FEED_PUBLISH_SQL),
+    "sensor_state_window_report": (sensor_streams.sensor_state_window_report,
+                                   sensor_streams.SENSOR_STATE_WINDOW_REPORT_SQL),
+    "door_state_counts": (sensor_streams.door_state_counts, sensor_streams.DOOR_STATE_COUNTS_SQL),
+    "stream_state_feed": (sensor_streams.stream_state_feed, sensor_streams.STREAM_STATE_FEED_SQL),
+    "trip_demand_report": (trip_jobs.trip_demand_report, trip_jobs.TRIP_DEMAND_REPORT_SQL),
+    "enriched_trips_table": (trip_jobs.enriched_trips_table, trip_jobs.ENRICHED_TRIPS_TABLE_SQL),
+    "trip_distance_export": (trip_jobs.trip_distance_export, trip_jobs.TRIP_DISTANCE_EXPORT_SQL),
+    "trip_ingest_quarantine": (trip_jobs.trip_ingest_quarantine, trip_jobs.TRIP_INGEST_QUARANTINE_SQL),
+    "trip_json_readback": (trip_jobs.trip_json_readback, trip_jobs.TRIP_JSON_READBACK_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",
-           "stations_sorted", "action_window_report"}
+           "stations_sorted", "action_window_report", "trip_demand_report"}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])

@@ -44,3 +44,21 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
          f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
     a = f"(CASE WHEN {a} < 0 THEN 0.0 WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
     return f"(2 * 6371000.0 * atan2(sqrt({a}), sqrt(1 - {a})))"
+
+
+# Readings with their time (epoch-microsecond text cut to milliseconds toward
+# zero), state name and state value by the sensor-type rules.
+READING_STATES_CTE = r"""parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(evTs, '[+-]?[0-9]+') THEN TRY_CAST(evTs AS BIGINT) END AS micros,
+    CASE WHEN regexp_full_match(regexp_replace(evValue, '^\s+|\s+$', '', 'g'),
+              '(?i)[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)')
+         THEN TRY_CAST(regexp_replace(evValue, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS num
+  FROM sensor_readings),
+states AS (
+  SELECT *,
+    make_timestamp(micros - micros % 1000) AS sTimestamp,
+    sType AS sName,
+    CASE WHEN sType = 'temp' THEN (CASE WHEN num = 100 THEN 'melting' WHEN num IS NOT NULL THEN 'ok' END)
+         WHEN sType = 'door' THEN evValue END AS sValue
+  FROM parsed)"""

@@ -14,6 +14,7 @@ from velomon.functions.expressions import temperature_state, value_type_tag
 from velomon.operators.counting import window_counts
 from velomon.operators.quarantine import write_split
 from velomon.operators.sensors import state_nodes, with_state
+from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING, READING_COLUMNS
 from velomon.session import run_dir, use_utc
 from velomon.sources.files import read_csv_exact, write_csv_per_key
@@ -101,3 +102,31 @@ def publish_job(spark: SparkSession, readings: DataFrame, out_dir: str,
 def sensor_feed_publish(spark: SparkSession, table_dir: str) -> DataFrame:
     """Readings published as per-sensor CSV folders, read back."""
     return publish_job(spark, _readings(spark, table_dir), run_dir(spark, "sensor-feed"))
+
+
+SENSOR_STATE_NODES_SQL = f"""WITH {READING_STATES_CTE}
+SELECT id, 'vending' AS nodeType,
+       struct_pack(sName := sName, sValue := sValue, sValueType := 'String',
+                   sTimestamp := sTimestamp) AS state
+FROM states"""
+
+SENSOR_MELTING_MINUTES_SQL = f"""WITH {READING_STATES_CTE}
+SELECT sensor, time_bucket(INTERVAL 1 MINUTE, sTimestamp, TIMESTAMP '1970-01-01') AS window_start,
+       count(*) AS melting_count
+FROM states WHERE sType = 'temp' AND sValue = 'melting' AND sTimestamp IS NOT NULL
+GROUP BY 1, 2"""
+
+SENSOR_LATEST_STATE_SQL = f"""WITH {READING_STATES_CTE},
+ranked AS (
+  SELECT sensor, id, sTimestamp, sName, sValue,
+         row_number() OVER (PARTITION BY sensor ORDER BY sTimestamp DESC, id DESC) AS rn
+  FROM states WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL)
+SELECT sensor, id, sTimestamp, sName, sValue FROM ranked WHERE rn = 1"""
+
+READING_INGEST_QUARANTINE_SQL = f"""WITH {READING_STATES_CTE}
+SELECT id, sensor, sTimestamp AS evTs_time, sValue,
+       (sTimestamp IS NOT NULL AND sValue IS NOT NULL) AS valid
+FROM states"""
+
+SENSOR_FEED_PUBLISH_SQL = """SELECT id, sensor, sType, evTs, evValueType, evValue, sensor AS dir_sensor
+FROM sensor_readings"""

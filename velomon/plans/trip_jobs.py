@@ -26,6 +26,7 @@ from velomon.operators.trips import (
     type_stations,
     type_trips,
 )
+from velomon.plans._sql import ENRICHED_TRIPS_CTE, TYPED_TRIPS_CTE
 from velomon.plans.trips import DEMAND_CITY, DEMAND_DAY
 from velomon.schemas import TRIP_COLUMNS
 from velomon.session import run_dir, use_utc
@@ -247,3 +248,30 @@ def trip_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     trips, _ = _inputs(spark, table_dir)
     return flag_trips(trips).select("id", F.col("startDate_typed").alias("startDate"),
                                     F.col("endDate_typed").alias("endDate"), "valid")
+
+
+TRIP_DEMAND_REPORT_SQL = f"""WITH {ENRICHED_TRIPS_CTE}
+SELECT startTerminal, endTerminal, count(*) AS count FROM enriched
+WHERE CAST(startDate AS DATE) = DATE '2014-08-31'
+  AND start_landmark = 'San Francisco' AND end_landmark = 'San Francisco'
+GROUP BY 1, 2 ORDER BY count DESC, startTerminal, endTerminal LIMIT 10"""
+
+ENRICHED_TRIPS_TABLE_SQL = f"""WITH {ENRICHED_TRIPS_CTE}
+SELECT * FROM enriched"""
+
+TRIP_DISTANCE_EXPORT_SQL = f"""WITH {TYPED_TRIPS_CTE}
+SELECT * FROM typed_trips"""
+
+TRIP_INGEST_QUARANTINE_SQL = f"""WITH {TYPED_TRIPS_CTE}
+SELECT id, startDate, endDate,
+       (startDate IS NOT NULL AND endDate IS NOT NULL
+        AND startTerminal IS NOT NULL AND endTerminal IS NOT NULL) AS valid
+FROM typed_trips"""
+
+TRIP_JSON_READBACK_SQL = f"""WITH {TYPED_TRIPS_CTE}
+SELECT bikeNum::BIGINT AS bikeNum, duration::BIGINT AS duration,
+       strftime(endDate, '%Y-%m-%dT%H:%M:%S.000Z') AS endDate, endStation,
+       endTerminal::BIGINT AS endTerminal, id,
+       strftime(startDate, '%Y-%m-%dT%H:%M:%S.000Z') AS startDate, startStation,
+       startTerminal::BIGINT AS startTerminal, subscriberType, zipcode
+FROM typed_trips"""

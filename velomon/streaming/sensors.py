@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velomon.operators.counting import window_counts
 from velomon.operators.sensors import state_feed, with_state
+from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING
 from velomon.session import run_dir, use_utc
 from velomon.sources.streams import file_stream, table_stream
@@ -87,3 +88,19 @@ def stream_state_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     base = run_dir(spark, "state-feed")
     run_to_end(state_feed_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt"))
     return spark.read.parquet(f"{base}/out")
+
+
+_WINDOW5_SQL = "time_bucket(INTERVAL 5 SECOND, sTimestamp, TIMESTAMP '1970-01-01')"
+
+SENSOR_STATE_WINDOW_REPORT_SQL = f"""WITH {READING_STATES_CTE}
+SELECT {_WINDOW5_SQL} AS window_start, {_WINDOW5_SQL} + INTERVAL 5 SECOND AS window_end,
+       sName, sValue, count(*) AS count
+FROM states WHERE sTimestamp IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+DOOR_STATE_COUNTS_SQL = f"""WITH {READING_STATES_CTE}
+SELECT {_WINDOW5_SQL} AS window_start, {_WINDOW5_SQL} + INTERVAL 5 SECOND AS window_end,
+       sValue, count(*) AS count
+FROM states WHERE sTimestamp IS NOT NULL AND sType = 'door' GROUP BY 1, 2, 3"""
+
+STREAM_STATE_FEED_SQL = f"""WITH {READING_STATES_CTE}
+SELECT 'vending' AS nodeType, sName, sValue, sTimestamp FROM states"""
