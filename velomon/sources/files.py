@@ -45,11 +45,17 @@ def write_csv_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_LOSSLESS_CSV).csv(path)
 
 
-def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV written by :func:`write_csv_new` or :func:`write_csv_per_key`."""
+def exact_csv_read_options() -> dict[str, str]:
+    """Options that read back CSV written by :func:`write_csv_new` exactly."""
     opts = dict(_LOSSLESS_CSV)
     opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).option("header", "false").csv(path)
+    opts["header"] = "false"
+    return opts
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV written by :func:`write_csv_new` or :func:`write_csv_per_key`."""
+    return spark.read.schema(schema).options(**exact_csv_read_options()).csv(path)
 
 
 def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None = None,

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: str,
                 max_files_per_trigger: int | None = 1, glob: str | None = None,
-                header: bool = False) -> DataFrame:
+                header: bool = False, options: dict[str, str] | None = None) -> DataFrame:
     """Watch ``path`` and read each arriving file with a fixed schema.
 
     ``fmt`` is ``json``, ``csv`` (headerless unless ``header``) or ``parquet``.
     ``max_files_per_trigger`` bounds the work of one micro-batch; ``glob``
-    restricts which file names in the folder belong to the stream.
+    restricts which file names in the folder belong to the stream; ``options``
+    are passed to the format's reader.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -21,6 +22,8 @@ def file_stream(spark: SparkSession, path: str, fmt: str, schema: str,
         reader = reader.option("pathGlobFilter", glob)
     if fmt == "csv":
         reader = reader.option("header", str(header).lower()).option("sep", ",")
+    if options:
+        reader = reader.options(**options)
     return reader.format(fmt).load(path)
 
 

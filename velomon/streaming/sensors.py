@@ -15,6 +15,7 @@ from velomon.operators.sensors import state_feed, with_state
 from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING
 from velomon.session import run_dir, use_utc
+from velomon.sources.files import exact_csv_read_options
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import run_to_end, start_append_files, start_result_table, unique_name
 
@@ -23,9 +24,11 @@ STATE_WINDOW = "5 seconds"
 
 def reading_source(spark: SparkSession, path: str, fmt: str = "csv",
                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Reading files arriving under ``path`` (a folder or glob), headerless CSV."""
+    """Reading files arriving under ``path`` (a folder or glob): headerless CSV
+    as the publish job writes it (quotes doubled, null marked), or ``fmt``."""
     use_utc(spark)
-    return file_stream(spark, path, fmt, RAW_READING, max_files_per_trigger)
+    options = exact_csv_read_options() if fmt == "csv" else None
+    return file_stream(spark, path, fmt, RAW_READING, max_files_per_trigger, options=options)
 
 
 def _table_source(spark: SparkSession, table_dir: str) -> DataFrame:
