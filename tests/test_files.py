@@ -51,7 +51,7 @@ def test_sensor_feed_one_folder_per_sensor(spark, scratch):
             (4, 7001, "Door", "1", "String", 'say "hi"')]
     readings = spark.createDataFrame(rows, RAW_READING)
     out = str(scratch / "feed")
-    back = publish_job(spark, readings, out, spread=3)
+    back = publish_job(spark, readings, out, partitions=3)
     assert sorted(_files(out)) == ["dir_sensor=7001", "dir_sensor=7002",
                                    "dir_sensor=__HIVE_DEFAULT_PARTITION__"]
     got = sorted((tuple(r) for r in back.collect()), key=str)

@@ -149,7 +149,7 @@ def _readings(spark):
 def test_sensor_csv_stream_equals_batch(spark, scratch):
     readings = _readings(spark)
     feed = str(scratch / "feed")
-    publish_job(spark, readings, feed, spread=2)
+    publish_job(spark, readings, feed, partitions=2)
     source = S.reading_source(spark, f"{feed}/*/*.csv")
     out, ck = str(scratch / "out"), str(scratch / "ck")
     run_to_end(S.state_window_job(spark, source, out, ck))
@@ -164,7 +164,7 @@ def test_sensor_csv_stream_equals_batch(spark, scratch):
 def test_state_feed_appends_each_reading_once(spark, scratch):
     readings = _readings(spark)
     feed = str(scratch / "feed")
-    publish_job(spark, readings, feed, spread=2)
+    publish_job(spark, readings, feed, partitions=2)
     out, ck = str(scratch / "out"), str(scratch / "ck")
     run_to_end(S.state_feed_job(spark, S.reading_source(spark, f"{feed}/*/*.csv"), out, ck))
     run_to_end(S.state_feed_job(spark, S.reading_source(spark, f"{feed}/*/*.csv"), out, ck))

@@ -91,6 +91,23 @@ def on_day(ts_col: str, day: str):
     return (F.col(ts_col) >= start) & (F.col(ts_col) < start + F.expr("INTERVAL 1 DAY"))
 
 
+def raw_day_prefilter(text_col: str, day: str):
+    """Predicate on raw ``M/d/yyyy H:mm`` text that keeps every row whose
+    parsed time can fall on ``day``: the text starts with the day's date in any
+    allowed padding. ``startsWith`` pushes down to parquet, where row-group
+    statistics skip data of other days; the exact typed test still follows.
+    """
+    y, m, d = (int(x) for x in day.split("-"))
+    months = {str(m), f"{m:02d}"}
+    days = {str(d), f"{d:02d}"}
+    cond = None
+    for mm in sorted(months):
+        for dd in sorted(days):
+            c = F.col(text_col).startswith(f"{mm}/{dd}/{y:04d} ")
+            cond = c if cond is None else cond | c
+    return cond
+
+
 def same_endpoints(start_col: str, end_col: str, value: str):
     """Predicate: both endpoints equal ``value`` exactly (case and spaces count)."""
     return (F.col(start_col) == F.lit(value)) & (F.col(end_col) == F.lit(value))

@@ -91,11 +91,11 @@ def reading_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def publish_job(spark: SparkSession, readings: DataFrame, out_dir: str,
-                spread: int = 8) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Write readings as headerless CSV, one folder per sensor (refusing an
     existing target), and read every folder back with the sensor it names."""
     write_csv_per_key(readings.select(*READING_COLUMNS), "sensor", out_dir,
-                      dir_column="dir_sensor", spread=spread)
+                      dir_column="dir_sensor", partitions=partitions)
     return read_csv_exact(spark, out_dir, RAW_READING + ", dir_sensor int")
 
 

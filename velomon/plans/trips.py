@@ -16,6 +16,7 @@ from velomon.operators.trips import (
     enriched_trips,
     kept_trips,
     on_day,
+    raw_day_prefilter,
     same_endpoints,
     trip_distance_column,
     type_trips,
@@ -105,7 +106,8 @@ FROM slots WHERE c >= 3"""
 def hourly_trip_counts(spark: SparkSession, table_dir: str, day: str = DEMAND_DAY,
                        city: str = DEMAND_CITY) -> DataFrame:
     """Trips per start hour on ``day`` for trips starting and ending in ``city``."""
-    joined = _enriched(spark, table_dir)
+    raw = _trips(spark, table_dir).filter(raw_day_prefilter("startDate", day))
+    joined = enriched_trips(raw, _stations(spark, table_dir))
     return (joined.filter(on_day("startDate", day))
             .filter(same_endpoints("start_landmark", "end_landmark", city))
             .groupBy(F.hour("startDate").alias("hour"))

@@ -59,22 +59,24 @@ def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None = None,
-                      spread: int = 8, mode: str = "errorifexists") -> None:
+                      partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Split a table into one CSV folder per value of ``key``.
 
     Rows stay whole: the folder is named by a copy of the key (``dir_column``),
     so the files still hold every column, and a null key gets its own folder.
-    To keep one hot key from landing in a single task, rows are spread over
-    ``spread`` tasks per key by a hash of the whole row; each folder then holds
-    at most ``spread`` files per write.
+
+    Rows are range-partitioned on (key, hash of the row): Spark samples the
+    data to choose the boundaries, so a key holding a third of all rows is cut
+    into as many similar-sized partitions as its volume needs, while small keys
+    share a partition. Each folder gets few files and no task gets a hot key
+    whole.
     """
     dir_column = dir_column or f"dir_{key}"
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.withColumn(dir_column, F.col(key))
-       .repartition(F.col(dir_column), salt)
-       .write.mode(mode).options(**_LOSSLESS_CSV)
-       .partitionBy(dir_column)
-       .csv(path))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    keyed = df.withColumn(dir_column, F.col(key))
+    spread = (keyed.repartitionByRange(partitions, F.col(dir_column), row_hash) if partitions
+              else keyed.repartitionByRange(F.col(dir_column), row_hash))
+    spread.write.mode(mode).options(**_LOSSLESS_CSV).partitionBy(dir_column).csv(path)
 
 
 def write_json_overwrite(df: DataFrame, path: str) -> None:
