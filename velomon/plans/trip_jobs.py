@@ -34,6 +34,9 @@ from velomon.sources.files import read_json, write_json_overwrite
 from velomon.sources.tables import read_table
 
 TOP_ROUTES = 10
+# Columns of the enriched trip table that the demand analyses use.
+DEMAND_COLUMNS = ["startDate", "startStation", "startTerminal", "endTerminal",
+                  "start_landmark", "end_landmark"]
 
 
 def _inputs(spark: SparkSession, table_dir: str):
@@ -83,7 +86,9 @@ def demand_report_job(trips: DataFrame, stations: DataFrame, out_dir: str,
     and on disk while the analyses run and released afterwards; a lost
     executor's blocks are recomputed from the inputs."""
     joined = enrich_trips(kept_trips(trips, max_days), type_stations(stations))
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep only what the analyses read: caching 6 of the 25 columns makes the
+    # materialised table about a quarter of the size.
+    joined = joined.select(*DEMAND_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
         for name, df in demand_analyses(joined, day, city, k).items():
