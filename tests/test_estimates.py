@@ -82,3 +82,58 @@ def test_latest_state_matches_brute_force(spark, odd_dir):
     for s, (_, r) in best.items():
         assert (got[s].id, got[s].sTimestamp, got[s].sName, got[s].sValue) == \
             (r.id, r.sTimestamp, r.sName, r.sValue)
+
+
+def test_state_changes_across_bucket_boundaries_match_brute_force(spark):
+    from velomon.plans.sensors import state_changes
+    from velomon.schemas import RAW_READING
+    base = 1476000000000000
+    # Made-up readings: sensor 1 flips across many 1-second buckets, with a
+    # repeated copy, an empty gap and a reading with no state.
+    rows = [
+        (1, 1, "door", str(base), "String", "open"),
+        (2, 1, "door", str(base + 400_000), "String", "open"),
+        (3, 1, "door", str(base + 1_100_000), "String", "close"),
+        (3, 1, "door", str(base + 1_100_000), "String", "close"),
+        (4, 1, "door", str(base + 5_000_000), "String", "close"),
+        (5, 1, "door", str(base + 5_000_000), "String", "open"),
+        (6, 1, "temp", str(base + 7_000_000), "Double", "hot"),
+        (7, 1, "door", str(base + 9_999_999), "String", None),
+        (8, 1, "door", str(base + 10_000_000), "String", "open"),
+        (9, 2, "temp", str(base + 2_000_000), "Double", "100"),
+        (10, 2, "temp", str(base + 3_000_000), "Double", "99"),
+        (11, None, "door", str(base), "String", "ajar"),
+        (12, 2, "temp", "n/a", "Double", "50"),
+    ]
+    df = spark.createDataFrame(rows, RAW_READING)
+    got = sorted((r.sensor, r.id, r.prev_value, r.sValue)
+                 for r in state_changes(df, bucket_seconds=1).collect())
+
+    from velomon.operators.sensors import with_state
+    readings = [r for r in with_state(df).collect() if r.sensor is not None and r.sTimestamp is not None]
+    want = []
+    for sensor in {r.sensor for r in readings}:
+        seq = sorted((r for r in readings if r.sensor == sensor), key=lambda r: (r.sTimestamp, r.id))
+        for prev, cur in zip(seq, seq[1:]):
+            if prev.sValue != cur.sValue:
+                want.append((sensor, cur.id, prev.sValue, cur.sValue))
+    assert got == sorted(want)
+    assert got == [(1, 3, "open", "close"), (1, 5, "close", "open"), (1, 6, "open", None),
+                   (1, 8, None, "open"), (2, 10, "melting", "ok")]
+
+
+def test_median_duration_by_subscriber_type_rank_error(spark, sf001):
+    from velomon.operators.trips import kept_trips
+    got = {r.subscriberType: r for r in trips.trip_duration_by_subscriber_type(spark, sf001).collect()}
+    kept = kept_trips(read_table(spark, sf001, "bike_trips")).select("subscriberType", "duration").collect()
+    groups = {}
+    for r in kept:
+        groups.setdefault(r.subscriberType, []).append(r.duration)
+    assert set(got) == set(groups)
+    for k, ds in groups.items():
+        d = sorted(x for x in ds if x is not None)
+        assert got[k].trips == len(ds)
+        if d:
+            v, n = got[k].p50_duration, len(d)
+            lo, hi = sum(x < v for x in d), sum(x <= v for x in d)
+            assert lo - 0.01 * n <= 0.5 * n <= hi + 0.01 * n + 1

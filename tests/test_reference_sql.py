@@ -82,6 +82,8 @@ CASES = {
     "trip_distance_export": (trip_jobs.trip_distance_export, trip_jobs.TRIP_DISTANCE_EXPORT_SQL),
     "trip_ingest_quarantine": (trip_jobs.trip_ingest_quarantine, trip_jobs.TRIP_INGEST_QUARANTINE_SQL),
     "trip_json_readback": (trip_jobs.trip_json_readback, trip_jobs.TRIP_JSON_READBACK_SQL),
+    "station_round_trip_share": (trips.station_round_trip_share, trips.STATION_ROUND_TRIP_SHARE_SQL),
+    "sensor_state_changes": (sensors.sensor_state_changes, sensors.SENSOR_STATE_CHANGES_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",

@@ -130,3 +130,60 @@ FROM states"""
 
 SENSOR_FEED_PUBLISH_SQL = """SELECT id, sensor, sType, evTs, evValueType, evValue, sensor AS dir_sensor
 FROM sensor_readings"""
+
+
+# Readings of one sensor are ordered inside buckets of this length; only the
+# per-bucket summary is ordered across a sensor's whole history.
+CHANGE_BUCKET_SECONDS = 60
+
+
+def state_changes(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
+    """Readings whose state value differs (null-safe) from the sensor's
+    previous reading in (time, id) order; a sensor's first reading is not a change.
+
+    A window over a whole sensor would put a sensor holding a third of all
+    readings into one task. Instead rows are ordered within (sensor, time
+    bucket) windows, and the first row of each bucket takes its previous value
+    from a per-bucket summary (last state of every bucket), which is ordered per
+    sensor. That summary grows with the time span, not with the reading volume.
+    Repeated copies of a reading follow it with the same value, so they never
+    count as changes.
+    """
+    from pyspark.sql import Window
+
+    s = (with_state(readings)
+         .filter(F.col("sensor").isNotNull() & F.col("sTimestamp").isNotNull())
+         .withColumn("bucket", F.floor(F.unix_micros("sTimestamp") / F.lit(bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("sensor", "bucket").orderBy("sTimestamp", "id")
+    rows = s.select("sensor", "bucket", "id", "sTimestamp", "sValue",
+                    F.lag("sValue").over(in_bucket).alias("prev_in_bucket"),
+                    F.row_number().over(in_bucket).alias("rn"))
+    last = (s.groupBy("sensor", "bucket")
+            .agg(F.max(F.struct("sTimestamp", "id", "sValue")).alias("last")))
+    by_bucket = Window.partitionBy("sensor").orderBy("bucket")
+    entry = last.select("sensor", "bucket",
+                        F.lag("last.sValue").over(by_bucket).alias("prev_bucket_value"),
+                        F.lag("bucket").over(by_bucket).isNotNull().alias("has_prev_bucket"))
+    joined = rows.join(entry, ["sensor", "bucket"], "left")
+    first = F.col("rn") == 1
+    prev = F.when(first, F.col("prev_bucket_value")).otherwise(F.col("prev_in_bucket"))
+    has_prev = ~first | F.col("has_prev_bucket")
+    return (joined.withColumn("prev_value", prev)
+            .filter(has_prev & ~F.col("prev_value").eqNullSafe(F.col("sValue")))
+            .select("sensor", "id", "sTimestamp", "prev_value", "sValue"))
+
+
+def sensor_state_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per sensor, the readings where its state changes (door open/close
+    transitions, temperatures entering or leaving the melting state)."""
+    return state_changes(_readings(spark, table_dir))
+
+
+SENSOR_STATE_CHANGES_SQL = f"""WITH {READING_STATES_CTE},
+ordered AS (
+  SELECT sensor, id, sTimestamp, sValue,
+         lag(sValue) OVER (PARTITION BY sensor ORDER BY sTimestamp, id) AS prev_value,
+         row_number() OVER (PARTITION BY sensor ORDER BY sTimestamp, id) AS rn
+  FROM states WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL)
+SELECT sensor, id, sTimestamp, prev_value, sValue FROM ordered
+WHERE rn > 1 AND prev_value IS DISTINCT FROM sValue"""

@@ -330,3 +330,33 @@ def approx_duration_quantiles_by_landmark(spark: SparkSession, table_dir: str,
     q = F.percentile_approx("duration", [0.5, 0.9], accuracy)
     agg = joined.groupBy("start_landmark").agg(F.count("duration").alias("n"), q.alias("q"))
     return agg.select("start_landmark", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# ---------------------------------------------------------------- rebalancing views
+
+def station_round_trip_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per start terminal: kept trips, round trips (ending at the same
+    terminal) and their share - stations whose bikes come back need no
+    rebalancing for those trips."""
+    kept = _kept(spark, table_dir).filter(F.col("startTerminal").isNotNull())
+    per = kept.groupBy("startTerminal").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(F.col("endTerminal") == F.col("startTerminal"), 1)).alias("round_trips"))
+    return per.withColumn("round_share", F.col("round_trips") / F.col("trips"))
+
+
+STATION_ROUND_TRIP_SHARE_SQL = f"""WITH {KEPT_TRIPS_CTE}
+SELECT startTerminal, count(*) AS trips,
+       count(CASE WHEN endTerminal = startTerminal THEN 1 END) AS round_trips,
+       count(CASE WHEN endTerminal = startTerminal THEN 1 END) / count(*) AS round_share
+FROM kept_trips WHERE startTerminal IS NOT NULL GROUP BY startTerminal"""
+
+
+def trip_duration_by_subscriber_type(spark: SparkSession, table_dir: str,
+                                     accuracy: int = 1000) -> DataFrame:
+    """Per subscriber type as given: kept trips, mean recorded duration and an
+    approximate median (quantile sketch, rank error about ``1 / accuracy``)."""
+    return _kept(spark, table_dir).groupBy("subscriberType").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("duration").alias("avg_duration"),
+        F.percentile_approx("duration", 0.5, accuracy).alias("p50_duration"))
