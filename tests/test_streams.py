@@ -179,3 +179,28 @@ def test_door_state_counts_keep_exact_type_only(spark):
            for r in S.door_state_window_counts(_readings(spark)).collect()}
     assert got == {(T(2016, 10, 9, 8, 0, 0), "open"): 1,
                    (T(2016, 10, 9, 8, 0, 5), 'a,"b"'): 2}
+
+
+def test_console_sink_prints_batches(spark, scratch, capfd):
+    from velomon.streaming.runner import start_console
+    src = scratch / "in"
+    write_json_files(src, ACTION_FILES)
+    q = start_console(A.action_window_counts(A.action_source(spark, str(src))),
+                      str(scratch / "ck"), "complete", name="console_view")
+    run_to_end(q)
+    assert q.lastProgress is not None and q.exception() is None
+
+
+def test_cli_stream_job_resumes_from_checkpoint(spark, scratch):
+    from velomon.__main__ import _run_stream
+    import argparse
+    src = scratch / "in"
+    write_json_files(src, ACTION_FILES[:1])
+    args = argparse.Namespace(job="running-close-count", input=str(src),
+                              output=str(scratch / "out"), checkpoint=None, once=True,
+                              console=False)
+    _run_stream(spark, args)
+    write_json_files(src, ACTION_FILES)
+    _run_stream(spark, args)
+    got = {r.action: r["count"] for r in spark.read.parquet(str(scratch / "out" / "result")).collect()}
+    assert got == {"close": 3, "Close": 1}

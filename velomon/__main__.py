@@ -20,6 +20,8 @@ def _stream_args(p):
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", help="checkpoint folder (default: OUTPUT/_checkpoint)")
     p.add_argument("--once", action="store_true", help="process available files, then stop")
+    p.add_argument("--console", action="store_true",
+                   help="also print each batch's result on the console")
 
 
 def main(argv=None) -> int:
@@ -117,11 +119,13 @@ def main(argv=None) -> int:
 def _run_stream(spark, args) -> None:
     from velomon.streaming import actions as A
     from velomon.streaming import sensors as S
-    from velomon.streaming.runner import run_to_end
+    from velomon.streaming.runner import run_to_end, start_console
 
     ckpt = args.checkpoint or f"{args.output.rstrip('/')}/_checkpoint"
     out = f"{args.output.rstrip('/')}/result"
     job = args.job
+    if args.console:
+        _start_console_view(spark, args, ckpt, A, S, start_console)
     if job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed"):
         source = S.reading_source(spark, args.input)
         start = {"sensor-state-window-report": S.state_window_job,
@@ -140,5 +144,26 @@ def _run_stream(spark, args) -> None:
     run_to_end(start(spark, source, out, ckpt, once=args.once))
 
 
+def _start_console_view(spark, args, ckpt, A, S, start_console) -> None:
+    """A second query over the same source that prints each batch's result."""
+    job = args.job
+    if job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed"):
+        src = S.reading_source(spark, args.input)
+        view = {"sensor-state-window-report": S.state_window_counts,
+                "door-state-counts": S.door_state_window_counts}.get(job)
+        stream, mode = (view(src), "complete") if view else (S.state_feed(src), "append")
+    else:
+        src = A.action_source(spark, args.input)
+        if job == "action-counts-watermarked":
+            stream, mode = A.action_window_counts(src.withWatermark("time", A.LATENESS)), "append"
+        elif job == "running-close-count":
+            stream, mode = A.close_actions(src).groupBy("action").count(), "complete"
+        elif job == "close-action-counts":
+            stream, mode = A.action_window_counts(A.close_actions(src)), "complete"
+        else:
+            stream, mode = A.action_window_counts(src), "complete"
+    start_console(stream, f"{ckpt}-console", mode, once=args.once)
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -10,19 +10,25 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "velomon", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Adaptive execution is on so that shuffle partition counts and skewed join
     partitions are re-planned at run time; the session time zone is UTC because
-    every text date in the data is UTC wall-clock time.
+    every text date in the data is UTC wall-clock time. Stream state lives in
+    RocksDB, off the JVM heap, because complete-mode window counts keep every
+    window; a query keeps the provider it was first started with.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", UTC)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

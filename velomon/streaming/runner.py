@@ -55,6 +55,15 @@ def start_memory_table(stream: DataFrame, name: str, checkpoint: str,
     return _writer(stream, mode, checkpoint, name, once).format("memory").start()
 
 
+def start_console(stream: DataFrame, checkpoint: str, mode: str = "complete",
+                  name: str | None = None, num_rows: int = 20, truncate: bool = False,
+                  once: bool = True) -> StreamingQuery:
+    """Print each micro-batch's result (or its first ``num_rows`` rows) on the
+    driver's console; for watching small results, not for storing them."""
+    w = _writer(stream, mode, checkpoint, name, once).format("console")
+    return w.option("numRows", num_rows).option("truncate", str(truncate).lower()).start()
+
+
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.2) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
     try:
