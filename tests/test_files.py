@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from velomon.plans.people import csv_roundtrip_job
 from velomon.plans.sensors import publish_job, reading_ingest_job

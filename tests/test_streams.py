@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from velomon.operators.sensors import state_feed
 from velomon.plans.sensors import publish_job
