@@ -137,3 +137,19 @@ def test_median_duration_by_subscriber_type_rank_error(spark, sf001):
             v, n = got[k].p50_duration, len(d)
             lo, hi = sum(x < v for x in d), sum(x <= v for x in d)
             assert lo - 0.01 * n <= 0.5 * n <= hi + 0.01 * n + 1
+
+
+def test_bound_parameters_are_matched_literally(spark, odd_dir):
+    import duckdb
+    from velomon.plans.actions import action_count_by_parameter
+    path = f"{odd_dir}/door_actions.parquet"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for action, day in (("close", dt.date(2016, 10, 3)), ("Close", dt.date(2016, 10, 5)),
+                        (" close", dt.date(2016, 10, 2)), ("x' OR '1'='1", dt.date(2016, 10, 3)),
+                        ('say "open"', dt.date(2016, 10, 3))):
+        got = action_count_by_parameter(spark, odd_dir, action=action, day=day).first().n
+        want = con.execute(
+            f"SELECT count(*) FROM read_parquet('{path}') WHERE action = ? "
+            "AND CAST(time AS DATE) = ?", [action, day]).fetchone()[0]
+        assert got == want
