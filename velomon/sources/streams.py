@@ -29,6 +29,12 @@ def file_stream(spark: SparkSession, path: str, fmt: str, schema: str,
 
 def table_stream(spark: SparkSession, table_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the parquet table ``name`` of a data folder (one or more files)."""
-    return file_stream(spark, table_dir, "parquet", schema, max_files_per_trigger,
-                       glob=f"{name}.parquet")
+    """Stream the parquet table ``name`` of a data folder.
+
+    The table may be one parquet file or a folder of part files. The path is
+    given as a glob that matches exactly ``NAME.parquet`` (the last letter as
+    a one-character class), which the file source accepts in both cases; a
+    plain path to a single file is not a valid stream source.
+    """
+    return file_stream(spark, f"{table_dir.rstrip('/')}/{name}.parque[t]", "parquet", schema,
+                       max_files_per_trigger)
