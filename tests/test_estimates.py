@@ -153,3 +153,36 @@ def test_bound_parameters_are_matched_literally(spark, odd_dir):
             f"SELECT count(*) FROM read_parquet('{path}') WHERE action = ? "
             "AND CAST(time AS DATE) = ?", [action, day]).fetchone()[0]
         assert got == want
+
+
+def test_door_open_periods_across_buckets_match_brute_force(spark):
+    from velomon.operators.sensors import with_state
+    from velomon.plans.sensors import door_open_periods
+    from velomon.schemas import RAW_READING
+    base = 1476000000000000
+    # Made-up door readings with repeats, copies, other types in between and
+    # a door left open at the end.
+    seq = [(1, "open"), (2, "open"), (3, "close"), (3, "close"), (4, "open"), (5, "ajar"),
+           (6, "open"), (7, None), (8, "open")]
+    rows = [(i, 1, "door", str(base + k * 700_000), "String", v)
+            for k, (i, v) in enumerate(seq)]
+    rows += [(20, 1, "temp", str(base + 1_500_000), "Double", "100"),
+             (21, 2, "door", str(base), "String", "close"),
+             (22, 2, "door", str(base + 9_000_000), "String", "open"),
+             (23, 2, "Door", str(base + 9_500_000), "String", "close")]
+    df = spark.createDataFrame(rows, RAW_READING)
+    got = sorted((r.sensor, r.open_id, r.closed_by, r.open_seconds)
+                 for r in door_open_periods(df, bucket_seconds=1).collect())
+
+    doors = [r for r in with_state(df).collect() if r.sType == "door"]
+    want = []
+    for sensor in {r.sensor for r in doors}:
+        s = sorted((r for r in doors if r.sensor == sensor), key=lambda r: (r.sTimestamp, r.id))
+        trans = [r for k, r in enumerate(s) if k == 0 or s[k - 1].sValue != r.sValue]
+        for k, r in enumerate(trans):
+            if r.sValue == "open":
+                nxt = trans[k + 1] if k + 1 < len(trans) else None
+                secs = (nxt.sTimestamp - r.sTimestamp).total_seconds() if nxt else None
+                want.append((sensor, r.id, nxt.sValue if nxt else None, secs))
+    assert got == sorted(want, key=lambda t: (t[0], t[1]))
+    assert [g[:2] for g in got] == [(1, 1), (1, 4), (1, 6), (1, 8), (2, 22)]

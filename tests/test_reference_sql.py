@@ -84,6 +84,9 @@ CASES = {
     "trip_json_readback": (trip_jobs.trip_json_readback, trip_jobs.TRIP_JSON_READBACK_SQL),
     "station_round_trip_share": (trips.station_round_trip_share, trips.STATION_ROUND_TRIP_SHARE_SQL),
     "sensor_state_changes": (sensors.sensor_state_changes, sensors.SENSOR_STATE_CHANGES_SQL),
+    "sensor_door_open_durations": (sensors.sensor_door_open_durations,
+                                   sensors.SENSOR_DOOR_OPEN_DURATIONS_SQL),
+    "station_hourly_net_flow": (trips.station_hourly_net_flow, trips.STATION_HOURLY_NET_FLOW_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",

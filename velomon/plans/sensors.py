@@ -14,6 +14,7 @@ from velomon.functions.expressions import temperature_state, value_type_tag
 from velomon.operators.counting import window_counts
 from velomon.operators.quarantine import write_split
 from velomon.operators.sensors import state_nodes, with_state
+from velomon.operators.sequences import with_neighbour
 from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING, READING_COLUMNS
 from velomon.session import run_dir, use_utc
@@ -141,36 +142,15 @@ def state_changes(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECON
     """Readings whose state value differs (null-safe) from the sensor's
     previous reading in (time, id) order; a sensor's first reading is not a change.
 
-    A window over a whole sensor would put a sensor holding a third of all
-    readings into one task. Instead rows are ordered within (sensor, time
-    bucket) windows, and the first row of each bucket takes its previous value
-    from a per-bucket summary (last state of every bucket), which is ordered per
-    sensor. That summary grows with the time span, not with the reading volume.
+    The previous reading comes from :func:`velomon.operators.sequences.with_neighbour`,
+    so a sensor with a third of all readings is still spread over many tasks.
     Repeated copies of a reading follow it with the same value, so they never
     count as changes.
     """
-    from pyspark.sql import Window
-
-    s = (with_state(readings)
-         .filter(F.col("sensor").isNotNull() & F.col("sTimestamp").isNotNull())
-         .withColumn("bucket", F.floor(F.unix_micros("sTimestamp") / F.lit(bucket_seconds * 1_000_000))))
-    in_bucket = Window.partitionBy("sensor", "bucket").orderBy("sTimestamp", "id")
-    rows = s.select("sensor", "bucket", "id", "sTimestamp", "sValue",
-                    F.lag("sValue").over(in_bucket).alias("prev_in_bucket"),
-                    F.row_number().over(in_bucket).alias("rn"))
-    last = (s.groupBy("sensor", "bucket")
-            .agg(F.max(F.struct("sTimestamp", "id", "sValue")).alias("last")))
-    by_bucket = Window.partitionBy("sensor").orderBy("bucket")
-    entry = last.select("sensor", "bucket",
-                        F.lag("last.sValue").over(by_bucket).alias("prev_bucket_value"),
-                        F.lag("bucket").over(by_bucket).isNotNull().alias("has_prev_bucket"))
-    joined = rows.join(entry, ["sensor", "bucket"], "left")
-    first = F.col("rn") == 1
-    prev = F.when(first, F.col("prev_bucket_value")).otherwise(F.col("prev_in_bucket"))
-    has_prev = ~first | F.col("has_prev_bucket")
-    return (joined.withColumn("prev_value", prev)
-            .filter(has_prev & ~F.col("prev_value").eqNullSafe(F.col("sValue")))
-            .select("sensor", "id", "sTimestamp", "prev_value", "sValue"))
+    s = with_state(readings).select("sensor", "id", "sTimestamp", "sValue")
+    seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sValue"], bucket_seconds)
+    return (seq.filter(F.col("has_prev") & ~F.col("prev_sValue").eqNullSafe(F.col("sValue")))
+            .select("sensor", "id", "sTimestamp", F.col("prev_sValue").alias("prev_value"), "sValue"))
 
 
 def sensor_state_changes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -187,3 +167,45 @@ ordered AS (
   FROM states WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL)
 SELECT sensor, id, sTimestamp, prev_value, sValue FROM ordered
 WHERE rn > 1 AND prev_value IS DISTINCT FROM sValue"""
+
+
+def door_open_periods(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
+    """Open periods of door sensors: each reading where a door's state becomes
+    'open', the time of its next state transition and the state it went to.
+
+    Only readings of type exactly 'door' take part. A transition is a sensor's
+    first door reading or one whose state differs from the previous reading's;
+    the period ends at the next transition (``closed_at`` and ``closed_by``
+    are null while the door is still open at the end of the data).
+    """
+    s = with_state(readings.filter(F.col("sType") == F.lit("door"))).select(
+        "sensor", "id", "sTimestamp", "sValue")
+    seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sValue"], bucket_seconds)
+    transitions = seq.filter(~F.col("has_prev") | ~F.col("prev_sValue").eqNullSafe(F.col("sValue")))
+    nxt = with_neighbour(transitions.select("sensor", "id", "sTimestamp", "sValue"), "sensor",
+                         "sTimestamp", "id", ["sTimestamp", "sValue"], bucket_seconds,
+                         direction="next")
+    closed_at = F.when(F.col("has_next"), F.col("next_sTimestamp"))
+    return nxt.filter(F.col("sValue") == F.lit("open")).select(
+        "sensor", F.col("id").alias("open_id"), F.col("sTimestamp").alias("opened_at"),
+        closed_at.alias("closed_at"), F.when(F.col("has_next"), F.col("next_sValue")).alias("closed_by"),
+        ((F.unix_micros(closed_at) - F.unix_micros("sTimestamp")) / F.lit(1_000_000.0)).alias("open_seconds"))
+
+
+def sensor_door_open_durations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long each door stayed open, per open period of every door sensor."""
+    return door_open_periods(_readings(spark, table_dir))
+
+
+SENSOR_DOOR_OPEN_DURATIONS_SQL = f"""WITH {READING_STATES_CTE},
+door AS (SELECT sensor, id, sTimestamp, sValue FROM states
+         WHERE sType = 'door' AND sensor IS NOT NULL AND sTimestamp IS NOT NULL),
+seq AS (SELECT *, lag(sValue) OVER w AS prev_value, row_number() OVER w AS rn FROM door
+        WINDOW w AS (PARTITION BY sensor ORDER BY sTimestamp, id)),
+transitions AS (SELECT sensor, id, sTimestamp, sValue FROM seq
+                WHERE rn = 1 OR prev_value IS DISTINCT FROM sValue),
+nxt AS (SELECT *, lead(sTimestamp) OVER w2 AS closed_at, lead(sValue) OVER w2 AS closed_by
+        FROM transitions WINDOW w2 AS (PARTITION BY sensor ORDER BY sTimestamp, id))
+SELECT sensor, id AS open_id, sTimestamp AS opened_at, closed_at, closed_by,
+       (epoch_us(closed_at) - epoch_us(sTimestamp)) / 1000000.0 AS open_seconds
+FROM nxt WHERE sValue = 'open'"""

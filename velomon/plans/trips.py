@@ -360,3 +360,28 @@ def trip_duration_by_subscriber_type(spark: SparkSession, table_dir: str,
         F.count(F.lit(1)).alias("trips"),
         F.avg("duration").alias("avg_duration"),
         F.percentile_approx("duration", 0.5, accuracy).alias("p50_duration"))
+
+
+def station_hourly_net_flow(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per (terminal, hour of day): departures, arrivals and net change of
+    bikes over the whole period, to time rebalancing runs."""
+    kept = _kept(spark, table_dir)
+    moves = kept.select(F.expr(
+        "stack(2, startTerminal, hour(startDate), 1, 0, "
+        "endTerminal, hour(endDate), 0, 1) AS (terminal, hour, dep, arr)"))
+    flow = (moves.filter(F.col("terminal").isNotNull())
+            .groupBy("terminal", "hour")
+            .agg(F.sum("dep").cast("bigint").alias("departures"),
+                 F.sum("arr").cast("bigint").alias("arrivals")))
+    return flow.withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
+STATION_HOURLY_NET_FLOW_SQL = f"""WITH {KEPT_TRIPS_CTE},
+moves AS (
+  SELECT startTerminal AS terminal, CAST(hour(startDate) AS INTEGER) AS hour, 1 AS dep, 0 AS arr
+  FROM kept_trips
+  UNION ALL
+  SELECT endTerminal, CAST(hour(endDate) AS INTEGER), 0, 1 FROM kept_trips)
+SELECT terminal, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM moves WHERE terminal IS NOT NULL GROUP BY terminal, hour"""
