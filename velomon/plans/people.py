@@ -116,10 +116,15 @@ CLASSIFY_ROW_SHAPE_SQL = """SELECT id, CASE WHEN name IS NOT NULL AND age IS NOT
        THEN 'test' ELSE 'don''t know' END AS value FROM people"""
 
 
-def records_to_table(spark: SparkSession, records, names: list[str], types: list[str]) -> DataFrame:
-    """Name the fields of a distributed collection of positional records."""
+def records_to_table(spark: SparkSession, records, names: list[str], types: list[str],
+                     verify: bool = True) -> DataFrame:
+    """Name the fields of a distributed collection of positional records.
+
+    ``verify`` checks every record against the types in the Python workers;
+    records that come from a typed table can skip that per-row cost.
+    """
     schema = ", ".join(f"{n} {t}" for n, t in zip(names, types))
-    return spark.createDataFrame(records, schema)
+    return spark.createDataFrame(records, schema, verifySchema=verify)
 
 
 def people_from_collection(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -128,7 +133,7 @@ def people_from_collection(spark: SparkSession, table_dir: str) -> DataFrame:
     records = _people(spark, table_dir).rdd.map(tuple)
     return records_to_table(spark, records,
                             ["person_id", "person_name", "person_age", "person_height"],
-                            ["bigint", "string", "int", "double"])
+                            ["bigint", "string", "int", "double"], verify=False)
 
 
 PEOPLE_FROM_COLLECTION_SQL = """SELECT id AS person_id, name AS person_name, age AS person_age,
