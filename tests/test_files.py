@@ -18,6 +18,7 @@ ODD_PEOPLE = [
     (1, "", 30, float("nan")), (2, None, None, None), (3, ' a,"b" ', 3, 1.5),
     (4, 'Zoë\\"x', 4, 2.0), (5, "Zoë", 5, -0.0), (6, "  ", None, 170.25),
     (7, "O'Brien, \"Jr\"", 41, 180.0), (8, "\\", 8, 1e300),
+    (9, "two\nlines", 9, 9.0), (10, 'q"\n"', None, None),
 ]
 
 

@@ -1,8 +1,10 @@
 """Text file formats: fixed-schema CSV and JSON lines, in and out.
 
 CSV written here round-trips exactly: null is written as a marker, the empty
-string as a quoted empty field, outer white space is kept and quotes are
-doubled, so a value read back equals the value written.
+string as a quoted empty field, outer white space is kept, quotes are doubled
+and values holding line breaks are quoted and read back whole. Two limits: a
+text value equal to the null marker reads back as null, and a carriage return
+followed by a line feed inside a value reads back as a line feed alone.
 """
 
 from __future__ import annotations
@@ -50,6 +52,9 @@ def exact_csv_read_options() -> dict[str, str]:
     opts = dict(_LOSSLESS_CSV)
     opts["emptyValue"] = ""
     opts["header"] = "false"
+    # Quoted values may span lines; each file is then read by one task, and
+    # the writers here produce one file per task anyway.
+    opts["multiLine"] = "true"
     return opts
 
 
