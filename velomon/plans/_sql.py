@@ -1,4 +1,5 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the statements that state each analysis's result
+(DuckDB dialect); the tests run them beside the Spark jobs."""
 
 # Trips with typed dates: M/d/yyyy H:mm text, else null.
 TYPED_TRIPS_CTE = """typed_trips AS (
