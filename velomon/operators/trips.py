@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from velomon.functions.expressions import haversine_m, parse_us_date, parse_us_minute
 from velomon.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
-from velomon.schemas import STATION_COLUMNS, TRIP_COLUMNS
+from velomon.schemas import STATION_COLUMNS
 
 # Trips whose end date is more than this many calendar days after the start
 # date are treated as unreturned bikes and left out of the demand analyses.
@@ -112,6 +112,3 @@ def same_endpoints(start_col: str, end_col: str, value: str):
     """Predicate: both endpoints equal ``value`` exactly (case and spaces count)."""
     return (F.col(start_col) == F.lit(value)) & (F.col(end_col) == F.lit(value))
 
-
-def raw_trip_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRIP_COLUMNS)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomon.operators.joins import sized_broadcast
 from velomon.operators.trips import (
+    enrich_trips,
     enriched_trips,
     kept_trips,
     on_day,
@@ -226,7 +228,6 @@ FROM d GROUP BY start_landmark"""
 def trip_distance(spark: SparkSession, table_dir: str) -> DataFrame:
     """Metres between each trip's start and end station (raw trips, no filter)."""
     use_utc(spark)
-    from velomon.operators.trips import enrich_trips
     joined = enrich_trips(_trips(spark, table_dir), _stations(spark, table_dir))
     return trip_distance_column(joined).select("id", "dist")
 
@@ -244,7 +245,6 @@ def unmatched_terminal_report(spark: SparkSession, table_dir: str) -> DataFrame:
     each task - and only that small result is anti-joined to the stations.
     """
     use_utc(spark)
-    from velomon.operators.joins import sized_broadcast
     roles = _trips(spark, table_dir).select(F.expr(
         "stack(2, 'start', startTerminal, 'end', endTerminal) AS (role, terminal)"))
     used = (roles.filter(F.col("terminal").isNotNull())
