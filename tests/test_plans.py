@@ -79,3 +79,40 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_per_key_results_aggregate_before_the_shuffle(spark, sf001, fn):
     plan = plan_of(fn(spark, sf001))
     assert "partial_" in plan
+
+
+@pytest.fixture
+def no_coalescing(spark):
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+
+
+def test_copy_groups_are_split_across_tasks(spark, scratch, no_coalescing):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from velomon.schemas import RAW_READING, RAW_TRIP
+    from velomon.sources.files import write_csv_per_key
+
+    # Made-up trips: one trip repeated 3000 times next to 1000 distinct trips.
+    copy = (7, 600, "8/31/2014 8:00", "A", 1, "8/31/2014 8:10", "B", 2, 5, "Customer", "94107")
+    rows = [copy] * 3000 + [(100 + i, i, "8/31/2014 9:00", "A", 1, "8/31/2014 9:30", "B", 2, 5,
+                             "Subscriber", "94107") for i in range(1000)]
+    spark.createDataFrame(rows, RAW_TRIP).repartition(4).write.parquet(str(scratch / "bike_trips.parquet"))
+    ordered = trips.trips_by_duration_desc(spark, str(scratch))
+    sizes = [r["count"] for r in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 0.6 * 4000
+    got = ordered.collect()
+    assert [r.duration for r in got] == sorted((r.duration for r in got), reverse=True)
+
+    # Made-up readings: one sensor's single reading repeated 3000 times.
+    reading = (1, 7001, "door", "1476000000123456", "String", "open")
+    others = [(10 + i, 8000 + i % 50, "temp", "1476000000123456", "Double", "1") for i in range(1000)]
+    readings = spark.createDataFrame([reading] * 3000 + others, RAW_READING).repartition(4)
+    out = scratch / "feed"
+    write_csv_per_key(readings, "sensor", str(out), dir_column="dir_sensor", partitions=8)
+    hot = [f for f in os.listdir(out / "dir_sensor=7001") if f.endswith(".csv")]
+    assert len(hot) > 1

@@ -144,10 +144,13 @@ def state_changes(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECON
 
     The previous reading comes from :func:`velomon.operators.sequences.with_neighbour`,
     so a sensor with a third of all readings is still spread over many tasks.
-    Repeated copies of a reading follow it with the same value, so they never
-    count as changes.
+    Repeated copies of a reading are collapsed first; they never count as
+    changes.
     """
-    s = with_state(readings).select("sensor", "id", "sTimestamp", "sValue")
+    # Copies of a reading never change the state; collapsing them first (an
+    # aggregate that combines inside each task) keeps a large group of copies
+    # from filling one (sensor, bucket) window.
+    s = with_state(readings).select("sensor", "id", "sTimestamp", "sValue").dropDuplicates()
     seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sValue"], bucket_seconds)
     return (seq.filter(F.col("has_prev") & ~F.col("prev_sValue").eqNullSafe(F.col("sValue")))
             .select("sensor", "id", "sTimestamp", F.col("prev_sValue").alias("prev_value"), "sValue"))
@@ -179,7 +182,7 @@ def door_open_periods(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_S
     are null while the door is still open at the end of the data).
     """
     s = with_state(readings.filter(F.col("sType") == F.lit("door"))).select(
-        "sensor", "id", "sTimestamp", "sValue")
+        "sensor", "id", "sTimestamp", "sValue").dropDuplicates()
     seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sValue"], bucket_seconds)
     transitions = seq.filter(~F.col("has_prev") | ~F.col("prev_sValue").eqNullSafe(F.col("sValue")))
     nxt = with_neighbour(transitions.select("sensor", "id", "sTimestamp", "sValue"), "sensor",

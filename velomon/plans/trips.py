@@ -292,9 +292,16 @@ WHERE duration >= 3600"""
 
 
 def trips_by_duration_desc(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All trip rows, longest recorded duration first, ties by id."""
+    """All trip rows, longest recorded duration first, ties by id.
+
+    The sort range-partitions on its keys. Repeated copies of one trip share
+    (duration, id), so the row's position in the input is added as a last key:
+    a copy group, however large, is cut across partitions like any other range.
+    """
     return (_trips(spark, table_dir).select("id", "duration")
-            .orderBy(F.col("duration").desc_nulls_last(), F.col("id").asc()))
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .orderBy(F.col("duration").desc_nulls_last(), F.col("id").asc(), F.col("_pos"))
+            .drop("_pos"))
 
 
 TRIPS_BY_DURATION_DESC_SQL = """SELECT id, duration FROM bike_trips

@@ -70,18 +70,19 @@ def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None
     Rows stay whole: the folder is named by a copy of the key (``dir_column``),
     so the files still hold every column, and a null key gets its own folder.
 
-    Rows are range-partitioned on (key, hash of the row): Spark samples the
-    data to choose the boundaries, so a key holding a third of all rows is cut
+    Rows are range-partitioned on (key, position of the row in the input):
+    Spark samples the data to choose the boundaries, so a key holding a third
+    of all rows - repeated copies included, since positions differ - is cut
     into as many similar-sized partitions as its volume needs, while small keys
     share a partition. Each folder gets few files and no task gets a hot key
     whole.
     """
     dir_column = dir_column or f"dir_{key}"
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    keyed = df.withColumn(dir_column, F.col(key))
-    spread = (keyed.repartitionByRange(partitions, F.col(dir_column), row_hash) if partitions
-              else keyed.repartitionByRange(F.col(dir_column), row_hash))
-    spread.write.mode(mode).options(**_LOSSLESS_CSV).partitionBy(dir_column).csv(path)
+    keyed = df.withColumn(dir_column, F.col(key)).withColumn("_pos", F.monotonically_increasing_id())
+    spread = (keyed.repartitionByRange(partitions, F.col(dir_column), F.col("_pos")) if partitions
+              else keyed.repartitionByRange(F.col(dir_column), F.col("_pos")))
+    (spread.drop("_pos").write.mode(mode).options(**_LOSSLESS_CSV)
+     .partitionBy(dir_column).csv(path))
 
 
 def write_json_overwrite(df: DataFrame, path: str) -> None:
