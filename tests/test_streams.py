@@ -203,3 +203,16 @@ def test_cli_stream_job_resumes_from_checkpoint(spark, scratch):
     _run_stream(spark, args)
     got = {r.action: r["count"] for r in spark.read.parquet(str(scratch / "out" / "result")).collect()}
     assert got == {"close": 3, "Close": 1}
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    src = scratch / "in"
+    write_json_files(src, ACTION_FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = A.close_counts_job(spark, A.action_source(spark, str(src)), str(scratch / "out"),
+                           str(scratch / "ck"), state_partitions=3)
+    run_to_end(q)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    # The state store of the query has one folder per state partition.
+    state = scratch / "ck" / "state" / "0"
+    assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]

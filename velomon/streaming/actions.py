@@ -17,6 +17,7 @@ from velomon.session import run_dir, use_utc
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import (
     await_all,
+    default_state_partitions,
     run_to_end,
     start_append_files,
     start_memory_table,
@@ -56,21 +57,24 @@ REPORT_SQL = "SELECT action, window_end AS time, count FROM {view} ORDER BY time
 
 
 def action_window_report_job(spark: SparkSession, source: DataFrame, out_path: str,
-                             checkpoint: str, once: bool = True):
+                             checkpoint: str, once: bool = True,
+                             state_partitions: int | None = None):
     """Counts per action and window, reported through SQL over a named
     streaming view and ordered by window end then action (complete mode)."""
     view = unique_name("action_counts")
     action_window_counts(source).createOrReplaceTempView(view)
     report = spark.sql(REPORT_SQL.format(view=view))
     return start_result_table(report, out_path, checkpoint, "complete",
-                              unique_name("action_window_report"), once)
+                              unique_name("action_window_report"), once,
+                              state_partitions=state_partitions)
 
 
 def action_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Door actions per spelling and 3-minute window end, by time then action."""
     base = run_dir(spark, "action-report")
-    q = action_window_report_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt")
-    run_to_end(q)
+    source = _table_source(spark, table_dir)
+    run_to_end(action_window_report_job(spark, source, f"{base}/out", f"{base}/ckpt",
+                                        state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out").orderBy("time", F.col("action").asc_nulls_first())
 
 
@@ -83,17 +87,21 @@ FROM door_actions WHERE time IS NOT NULL GROUP BY 1, 2 ORDER BY time, action NUL
 # ---------------------------------------------------------------- close counts
 
 def close_counts_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
-                     name: str | None = None, once: bool = True):
+                     name: str | None = None, once: bool = True,
+                     state_partitions: int | None = None):
     """Close actions (any letter case) per spelling and window, as a named query."""
     counts = action_window_counts(close_actions(source))
     return start_result_table(counts, out_path, checkpoint, "complete",
-                              name or unique_name("close_action_counts"), once)
+                              name or unique_name("close_action_counts"), once,
+                              state_partitions=state_partitions)
 
 
 def close_action_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Close actions in any letter case per spelling and 3-minute window."""
     base = run_dir(spark, "close-counts")
-    run_to_end(close_counts_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt"))
+    source = _table_source(spark, table_dir)
+    run_to_end(close_counts_job(spark, source, f"{base}/out", f"{base}/ckpt",
+                                state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
 
 
@@ -110,7 +118,7 @@ BRANCHES = ("close", "open")
 
 
 def fan_out_job(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint_dir: str,
-                branches=BRANCHES, once: bool = True) -> None:
+                branches=BRANCHES, once: bool = True, state_partitions: int | None = None) -> None:
     """Start one query per branch from the one source definition, each with its
     own checkpoint and progress; wait for all, and stop the rest if one fails.
 
@@ -123,7 +131,7 @@ def fan_out_job(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint
             counts = action_window_counts(source.filter(F.col("action") == F.lit(b))).drop("action")
             queries.append(start_result_table(
                 counts, f"{out_dir}/branch={b}", f"{checkpoint_dir}/{b}", "complete",
-                unique_name(f"{b}_counts"), once))
+                unique_name(f"{b}_counts"), once, state_partitions))
     except BaseException:
         for q in queries:
             q.stop()
@@ -134,7 +142,8 @@ def fan_out_job(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint
 def open_close_fan_out(spark: SparkSession, table_dir: str) -> DataFrame:
     """Exact 'close' and 'open' counts per 3-minute window from two concurrent queries."""
     base = run_dir(spark, "fan-out")
-    fan_out_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt")
+    fan_out_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt",
+                state_partitions=default_state_partitions(spark))
     out = spark.read.parquet(f"{base}/out")
     return out.select("branch", "window_start", "window_end", "count")
 
@@ -147,18 +156,21 @@ FROM door_actions WHERE time IS NOT NULL AND action IN ('close', 'open') GROUP B
 # ---------------------------------------------------------------- running count
 
 def running_close_count_job(spark: SparkSession, source: DataFrame, out_path: str,
-                            checkpoint: str, once: bool = True):
+                            checkpoint: str, once: bool = True,
+                            state_partitions: int | None = None):
     """Close actions (any letter case) per spelling since the stream began."""
     counts = close_actions(source).groupBy("action").agg(F.count(F.lit(1)).alias("count"))
     return start_result_table(counts, out_path, checkpoint, "complete",
-                              unique_name("running_close_count"), once)
+                              unique_name("running_close_count"), once,
+                              state_partitions=state_partitions)
 
 
 def stream_running_action_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running count of close actions per spelling, null times included."""
     base = run_dir(spark, "running-count")
     run_to_end(running_close_count_job(spark, _table_source(spark, table_dir),
-                                       f"{base}/out", f"{base}/ckpt"))
+                                       f"{base}/out", f"{base}/ckpt",
+                                       state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
 
 
@@ -173,7 +185,8 @@ def stream_counts_memory_table(spark: SparkSession, table_dir: str) -> DataFrame
     base = run_dir(spark, "memory-counts")
     name = unique_name("action_window_counts")
     counts = action_window_counts(_table_source(spark, table_dir))
-    run_to_end(start_memory_table(counts, name, f"{base}/ckpt"))
+    run_to_end(start_memory_table(counts, name, f"{base}/ckpt",
+                                  state_partitions=default_state_partitions(spark)))
     return spark.sql(f"SELECT action, window_start, window_end, count FROM {name}")
 
 
@@ -185,17 +198,20 @@ FROM door_actions WHERE time IS NOT NULL GROUP BY 1, 2, 3"""
 # ---------------------------------------------------------------- watermarked
 
 def watermarked_counts_job(spark: SparkSession, source: DataFrame, out_path: str,
-                           checkpoint: str, lateness: str = LATENESS, once: bool = True):
+                           checkpoint: str, lateness: str = LATENESS, once: bool = True,
+                           state_partitions: int | None = None):
     """Counts per action and window, each window appended once after the
     watermark (latest time seen minus ``lateness``) passes its end; rows
     older than the watermark are dropped and closed windows leave the state."""
     counts = action_window_counts(source.withWatermark("time", lateness))
-    return start_append_files(counts, out_path, checkpoint, unique_name("watermarked_counts"), once)
+    return start_append_files(counts, out_path, checkpoint, unique_name("watermarked_counts"), once,
+    state_partitions=state_partitions)
 
 
 def action_counts_watermarked(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-window door-action counts with a 10-minute lateness bound."""
     base = run_dir(spark, "watermarked")
     run_to_end(watermarked_counts_job(spark, _table_source(spark, table_dir),
-                                      f"{base}/out", f"{base}/ckpt"))
+                                      f"{base}/out", f"{base}/ckpt",
+                                      state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")

@@ -4,16 +4,51 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def unique_name(prefix: str) -> str:
     """A query or view name that no other run in the session uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a small stream result: the cluster's parallelism,
+    never more than the session's shuffle partitions."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        cores = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(1, min(cores, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` state partitions. A stream keeps the count it
+    was first started with (it is recorded in its checkpoint); the query runs
+    on a copy of the session taken at start, so the setting is restored
+    right after."""
+    if n is None:
+        yield
+        return
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
+def _start(stream: DataFrame, writer, state_partitions: int | None, path: str | None = None):
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.start(path) if path else writer.start()
+
+
 def _writer(stream: DataFrame, mode: str, checkpoint: str, name: str | None, once: bool):
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -25,7 +60,7 @@ def _writer(stream: DataFrame, mode: str, checkpoint: str, name: str | None, onc
 
 def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
                        mode: str = "complete", name: str | None = None,
-                       once: bool = True) -> StreamingQuery:
+                       once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the full current result of ``stream`` as a parquet table.
 
     Complete (or update) mode has no file sink, so each micro-batch's result
@@ -35,33 +70,39 @@ def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
     def write_batch(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    return _writer(stream, mode, checkpoint, name, once).foreachBatch(write_batch).start()
+    return _start(stream, _writer(stream, mode, checkpoint, name, once).foreachBatch(write_batch),
+                  state_partitions)
 
 
 def start_append_files(stream: DataFrame, out_path: str, checkpoint: str,
-                       name: str | None = None, once: bool = True) -> StreamingQuery:
+                       name: str | None = None, once: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Append each micro-batch's new rows to parquet files under ``out_path``.
 
     The file sink records committed batches next to its files, so a restart
     never writes a batch twice.
     """
-    return _writer(stream, "append", checkpoint, name, once).format("parquet").start(out_path)
+    return _start(stream, _writer(stream, "append", checkpoint, name, once).format("parquet"),
+                  state_partitions, out_path)
 
 
 def start_memory_table(stream: DataFrame, name: str, checkpoint: str,
-                       mode: str = "complete", once: bool = True) -> StreamingQuery:
+                       mode: str = "complete", once: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Expose the result as an in-memory table called ``name`` (small results only:
     the memory sink keeps its rows on the driver)."""
-    return _writer(stream, mode, checkpoint, name, once).format("memory").start()
+    return _start(stream, _writer(stream, mode, checkpoint, name, once).format("memory"),
+                  state_partitions)
 
 
 def start_console(stream: DataFrame, checkpoint: str, mode: str = "complete",
                   name: str | None = None, num_rows: int = 20, truncate: bool = False,
-                  once: bool = True) -> StreamingQuery:
+                  once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Print each micro-batch's result (or its first ``num_rows`` rows) on the
     driver's console; for watching small results, not for storing them."""
     w = _writer(stream, mode, checkpoint, name, once).format("console")
-    return w.option("numRows", num_rows).option("truncate", str(truncate).lower()).start()
+    w = w.option("numRows", num_rows).option("truncate", str(truncate).lower())
+    return _start(stream, w, state_partitions)
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.2) -> None:

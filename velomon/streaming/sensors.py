@@ -17,7 +17,13 @@ from velomon.schemas import RAW_READING
 from velomon.session import run_dir, use_utc
 from velomon.sources.files import exact_csv_read_options
 from velomon.sources.streams import file_stream, table_stream
-from velomon.streaming.runner import run_to_end, start_append_files, start_result_table, unique_name
+from velomon.streaming.runner import (
+    default_state_partitions,
+    run_to_end,
+    start_append_files,
+    start_result_table,
+    unique_name,
+)
 
 STATE_WINDOW = "5 seconds"
 
@@ -52,44 +58,53 @@ def door_state_window_counts(readings: DataFrame, window: str = STATE_WINDOW) ->
 
 
 def state_window_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
-                     once: bool = True):
+                     once: bool = True, state_partitions: int | None = None):
     """State counts per 5-second window, recomputed in full after each batch."""
     return start_result_table(state_window_counts(source), out_path, checkpoint, "complete",
-                              unique_name("sensor_state_counts"), once)
+                              unique_name("sensor_state_counts"), once,
+                              state_partitions=state_partitions)
 
 
 def sensor_state_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sensor states per 5-second window from the reading stream."""
     base = run_dir(spark, "state-windows")
-    run_to_end(state_window_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt"))
+    source = _table_source(spark, table_dir)
+    run_to_end(state_window_job(spark, source, f"{base}/out", f"{base}/ckpt",
+                                state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
 
 
 def door_state_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
-                   once: bool = True):
+                   once: bool = True, state_partitions: int | None = None):
     """Door state counts per 5-second window (complete mode)."""
     return start_result_table(door_state_window_counts(source), out_path, checkpoint,
-                              "complete", unique_name("door_state_counts"), once)
+                              "complete", unique_name("door_state_counts"), once,
+                              state_partitions=state_partitions)
 
 
 def door_state_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Door sensor states per 5-second window from the reading stream."""
     base = run_dir(spark, "door-states")
-    run_to_end(door_state_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt"))
+    source = _table_source(spark, table_dir)
+    run_to_end(door_state_job(spark, source, f"{base}/out", f"{base}/ckpt",
+                              state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
 
 
 def state_feed_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
-                   once: bool = True):
+                   once: bool = True, state_partitions: int | None = None):
     """Append every reading's node type and state to parquet files."""
     return start_append_files(state_feed(source), out_path, checkpoint,
-                              unique_name("state_feed"), once)
+                              unique_name("state_feed"), once,
+                              state_partitions=state_partitions)
 
 
 def stream_state_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The append-only state feed of all readings, read back from its files."""
     base = run_dir(spark, "state-feed")
-    run_to_end(state_feed_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt"))
+    source = _table_source(spark, table_dir)
+    run_to_end(state_feed_job(spark, source, f"{base}/out", f"{base}/ckpt",
+                              state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
 
 
