@@ -162,6 +162,14 @@ def test_conform_binds_by_position(spark):
     assert out.columns == ["id", "startStation"] and out.first() == (7, "x")
 
 
+def test_conform_by_name_reorders_fields(spark):
+    df = spark.createDataFrame([(23, "Bob", 1)], "age int, name string, id int")
+    out = conform(df, "id bigint, name string, age int", by="name")
+    assert out.columns == ["id", "name", "age"] and out.first() == (1, "Bob", 23)
+    with pytest.raises(Exception):
+        conform(df, "id bigint, missing string", by="name").collect()
+
+
 def test_span_filter_counts_calendar_days(spark):
     T = dt.datetime
     rows = [(1, T(2014, 8, 1, 23, 59), T(2014, 8, 3, 0, 1)),   # 48h02m, 2 days: kept

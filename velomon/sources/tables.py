@@ -17,14 +17,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
-def conform(df: DataFrame, schema: str | StructType) -> DataFrame:
-    """View ``df`` as a record type, binding columns by position.
-
-    Column ``i`` of ``df`` becomes field ``i`` of ``schema`` (name and type), the
-    way a headered CSV file is bound to a fixed schema. Casts use ``try_cast`` so
-    a value that does not fit becomes null instead of failing the job.
+def conform(df: DataFrame, schema: str | StructType, by: str = "position") -> DataFrame:
+    """View ``df`` as a record type.
+
+    ``by="position"``: column ``i`` of ``df`` becomes field ``i`` of ``schema``
+    (name and type), the way a headered CSV file is bound to a fixed schema;
+    casts use ``try_cast`` so a value that does not fit becomes null instead of
+    failing the job. ``by="name"``: fields are matched by name and reordered
+    to the schema (``DataFrame.to``), failing on a missing field.
     """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    if by == "name":
+        return df.to(st)
+    if by != "position":
+        raise ValueError("by must be 'position' or 'name'")
     if len(df.columns) < len(st.fields):
         raise ValueError(f"table has {len(df.columns)} columns, schema needs {len(st.fields)}")
     cols = []
