@@ -166,8 +166,7 @@ def test_conform_by_name_reorders_fields(spark):
     df = spark.createDataFrame([(23, "Bob", 1)], "age int, name string, id int")
     out = conform(df, "id bigint, name string, age int", by="name")
     assert out.columns == ["id", "name", "age"] and out.first() == (1, "Bob", 23)
-    with pytest.raises(Exception):
-        conform(df, "id bigint, missing string", by="name").collect()
+    assert conform(df, "id bigint, missing string", by="name").first() == (1, None)
 
 
 def test_span_filter_counts_calendar_days(spark):

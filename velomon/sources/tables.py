@@ -23,8 +23,9 @@ def conform(df: DataFrame, schema: str | StructType, by: str = "position") -> Da
     ``by="position"``: column ``i`` of ``df`` becomes field ``i`` of ``schema``
     (name and type), the way a headered CSV file is bound to a fixed schema;
     casts use ``try_cast`` so a value that does not fit becomes null instead of
-    failing the job. ``by="name"``: fields are matched by name and reordered
-    to the schema (``DataFrame.to``), failing on a missing field.
+    failing the job. ``by="name"``: fields are matched by name, reordered and
+    cast to the schema (``DataFrame.to``); a nullable field the table lacks
+    comes out as null.
     """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     if by == "name":
