@@ -23,7 +23,7 @@ def test_demand_and_landmark_jobs_from_csv(spark, sf001, scratch):
 
     out = str(scratch / "demand")
     assert main(["trip-demand-report", "--trips", trips_csv, "--stations", stations_csv,
-                 "--output", out]) == 0
+                 "--output", out, "--cache-partitions", "4"]) == 0
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/top_routes").collect())
     want = sorted(tuple(r) for r in trip_jobs.trip_demand_report(spark, sf001).collect())
     assert got == want and len(got) == 10

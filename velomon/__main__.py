@@ -39,6 +39,7 @@ def main(argv=None) -> int:
     p.add_argument("--day", default="2014-08-31")
     p.add_argument("--city", default="San Francisco")
     p.add_argument("--top", type=int, default=10)
+    p.add_argument("--cache-partitions", type=int, help="spread the cached table evenly first")
 
     p = sub.add_parser("trip-distance-export", help="typed trips as JSON lines, with distances")
     p.add_argument("--trips", required=True)
@@ -84,7 +85,8 @@ def main(argv=None) -> int:
         from velomon.plans.trip_jobs import demand_report_job
         paths = demand_report_job(read_csv(spark, args.trips, RAW_TRIP),
                                   read_csv(spark, args.stations, RAW_STATION),
-                                  args.output, args.day, args.city, args.top)
+                                  args.output, args.day, args.city, args.top,
+                                  cache_partitions=args.cache_partitions)
         spark.read.parquet(paths["top_routes"]).orderBy("count", ascending=False).show(args.top)
     elif job == "trip-distance-export":
         from velomon.plans.trip_jobs import distance_export_job

@@ -80,15 +80,24 @@ def demand_analyses(joined: DataFrame, day: str = DEMAND_DAY, city: str = DEMAND
 
 def demand_report_job(trips: DataFrame, stations: DataFrame, out_dir: str,
                       day: str = DEMAND_DAY, city: str = DEMAND_CITY, k: int = TOP_ROUTES,
-                      max_days: int = MAX_SPAN_DAYS) -> dict[str, str]:
+                      max_days: int = MAX_SPAN_DAYS,
+                      cache_partitions: int | None = None) -> dict[str, str]:
     """Type trips, drop long spans, join both station roles, then write every
     demand analysis under ``out_dir``. The enriched table is kept in memory
     and on disk while the analyses run and released afterwards; a lost
-    executor's blocks are recomputed from the inputs."""
+    executor's blocks are recomputed from the inputs.
+
+    ``cache_partitions`` redistributes the table evenly over that many
+    partitions before caching (one extra shuffle); by default the scan's own
+    partitioning is kept, which needs no shuffle.
+    """
     joined = enrich_trips(kept_trips(trips, max_days), type_stations(stations))
     # Keep only what the analyses read: caching 6 of the 25 columns makes the
     # materialised table about a quarter of the size.
-    joined = joined.select(*DEMAND_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = joined.select(*DEMAND_COLUMNS)
+    if cache_partitions:
+        joined = joined.repartition(cache_partitions)
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     try:
         for name, df in demand_analyses(joined, day, city, k).items():
