@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +16,21 @@ def enforce_valid(flagged: DataFrame, valid_col: str = "valid", id_col: str = "i
     return flagged.filter(F.when(~F.col(valid_col), F.raise_error(msg)).otherwise(F.lit(True)))
 
 
-def write_split(flagged: DataFrame, typed_cols: list[str], raw: dict[str, F.Column] | list[str],
+def write_split(flagged: DataFrame, typed_cols: list, raw: dict[str, F.Column] | list[str],
                 typed_path: str, quarantine_path: str, valid_col: str = "valid",
                 strict: bool = False) -> None:
     """Write valid rows to ``typed_path`` (parquet) and invalid ones, with their
     raw text, to ``quarantine_path``.
 
-    ``flagged`` is kept in memory and on disk for the two writes so the input is
-    read and typed once. In ``strict`` mode the first invalid row fails the job.
+    Each write is its own scan of the input that reads only the columns it
+    needs, with the validity test evaluated in the scan stage. At scale that is
+    cheaper than caching the whole flagged table between the two writes. In
+    ``strict`` mode the first invalid row fails the job before anything is
+    written.
     """
     if strict:
         flagged = enforce_valid(flagged, valid_col)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flagged.filter(F.col(valid_col)).select(*typed_cols).write.mode("errorifexists").parquet(typed_path)
-        raw_cols = [F.col(c) for c in raw] if isinstance(raw, list) else \
-            [c.alias(n) for n, c in raw.items()]
-        flagged.filter(~F.col(valid_col)).select(*raw_cols).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        flagged.unpersist()
+    flagged.filter(F.col(valid_col)).select(*typed_cols).write.mode("errorifexists").parquet(typed_path)
+    raw_cols = [F.col(c) for c in raw] if isinstance(raw, list) else \
+        [c.alias(n) for n, c in raw.items()]
+    flagged.filter(~F.col(valid_col)).select(*raw_cols).write.mode("errorifexists").parquet(quarantine_path)
