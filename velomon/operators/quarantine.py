@@ -25,8 +25,8 @@ def write_split(flagged: DataFrame, typed_cols: list, raw: dict[str, F.Column] |
     Each write is its own scan of the input that reads only the columns it
     needs, with the validity test evaluated in the scan stage. At scale that is
     cheaper than caching the whole flagged table between the two writes. In
-    ``strict`` mode the first invalid row fails the job before anything is
-    written.
+    ``strict`` mode the first invalid row fails the write job, and the job's
+    commit protocol leaves no output behind.
     """
     if strict:
         flagged = enforce_valid(flagged, valid_col)
