@@ -96,6 +96,8 @@ def test_quarantine_jobs_split_rows_and_strict_mode_fails(spark, scratch):
     assert sorted((r.id, r.startDate) for r in bad.collect()) == [(2, "N/A"), (3, "8/31/2014 22:31")]
     with pytest.raises(Exception, match="invalid row"):
         trip_ingest_job(trips, str(scratch / "typed2"), str(scratch / "bad2"), strict=True)
+    assert not (scratch / "typed2" / "_SUCCESS").exists()
+    assert not (scratch / "bad2").exists()
 
     stations = spark.createDataFrame(
         [(1, "A", 37.0, -122.0, 5, "X", "8/6/2013"), (2, "B", 0.0, 0.0, 5, "X", "8/6/2013"),
