@@ -28,5 +28,5 @@ def action_count_by_parameter(spark: SparkSession, table_dir: str, action: str =
 
 
 ACTION_COUNT_BY_PARAMETER_SQL = """SELECT count(*) AS n FROM door_actions
-WHERE action = 'close' AND CAST(time AS TIMESTAMP) >= TIMESTAMP '2016-10-03'
-  AND CAST(time AS TIMESTAMP) < TIMESTAMP '2016-10-04'"""
+WHERE action = 'close' AND (time AT TIME ZONE 'UTC') >= TIMESTAMP '2016-10-03'
+  AND (time AT TIME ZONE 'UTC') < TIMESTAMP '2016-10-04'"""

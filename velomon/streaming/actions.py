@@ -79,7 +79,8 @@ def action_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 ACTION_WINDOW_REPORT_SQL = """SELECT action,
-       time_bucket(INTERVAL 3 MINUTE, CAST(time AS TIMESTAMP), TIMESTAMP '1970-01-01') + INTERVAL 3 MINUTE AS time,
+       time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')
+         + INTERVAL 3 MINUTE AS time,
        count(*) AS count
 FROM door_actions WHERE time IS NOT NULL GROUP BY 1, 2 ORDER BY time, action NULLS FIRST"""
 
@@ -105,7 +106,7 @@ def close_action_window_counts(spark: SparkSession, table_dir: str) -> DataFrame
     return spark.read.parquet(f"{base}/out")
 
 
-_WINDOW_SQL = ("time_bucket(INTERVAL 3 MINUTE, CAST(time AS TIMESTAMP), TIMESTAMP '1970-01-01')")
+_WINDOW_SQL = ("time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')")
 
 CLOSE_ACTION_WINDOW_COUNTS_SQL = f"""SELECT action, {_WINDOW_SQL} AS window_start,
        {_WINDOW_SQL} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
