@@ -87,6 +87,8 @@ CASES = {
     "sensor_door_open_durations": (sensors.sensor_door_open_durations,
                                    sensors.SENSOR_DOOR_OPEN_DURATIONS_SQL),
     "station_hourly_net_flow": (trips.station_hourly_net_flow, trips.STATION_HOURLY_NET_FLOW_SQL),
+    "landmark_daily_utilisation": (trips.landmark_daily_utilisation,
+                                   trips.LANDMARK_DAILY_UTILISATION_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",

@@ -392,3 +392,34 @@ moves AS (
 SELECT terminal, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
        CAST(sum(arr) - sum(dep) AS BIGINT) AS net
 FROM moves WHERE terminal IS NOT NULL GROUP BY terminal, hour"""
+
+
+def landmark_daily_utilisation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per start landmark and UTC start day: kept trips, docks installed at
+    the landmark's stations, and trips per dock, to compare cities of
+    different size.
+
+    Trips are counted per (landmark, day) first; only that small result is
+    joined to the per-landmark dock totals, which are broadcast after a size
+    check. Trips whose start terminal has no station form the null landmark,
+    which has no docks.
+    """
+    joined = _enriched(spark, table_dir, roles=("start",))
+    per_day = (joined.groupBy("start_landmark", F.to_date("startDate").alias("day"))
+               .agg(F.count(F.lit(1)).alias("trips")))
+    docks = (_stations(spark, table_dir).filter(F.col("landmark").isNotNull())
+             .groupBy(F.col("landmark").alias("start_landmark"))
+             .agg(F.sum("dockcount").cast("bigint").alias("docks")))
+    out = per_day.join(sized_broadcast(docks), "start_landmark", "left")
+    return out.select("start_landmark", "day", "trips", "docks",
+                      F.try_divide(F.col("trips"), F.col("docks")).alias("trips_per_dock"))
+
+
+LANDMARK_DAILY_UTILISATION_SQL = f"""WITH {ENRICHED_TRIPS_CTE},
+per_day AS (SELECT start_landmark, CAST(startDate AS DATE) AS day, count(*) AS trips
+            FROM enriched GROUP BY 1, 2),
+docks AS (SELECT landmark, CAST(sum(dockcount) AS BIGINT) AS docks FROM bike_stations
+          WHERE landmark IS NOT NULL GROUP BY landmark)
+SELECT p.start_landmark, p.day, p.trips, d.docks,
+       CASE WHEN d.docks <> 0 THEN p.trips / d.docks END AS trips_per_dock
+FROM per_day p LEFT JOIN docks d ON p.start_landmark = d.landmark"""
