@@ -69,7 +69,7 @@ def test_json_export_replaces_target_and_reads_back(spark, scratch):
         [(28, "A", 37.33, -121.90, 5, "X", "8/6/2013"), (32, "B", 37.78, -122.40, 7, "X", "x")],
         RAW_STATION)
     out = str(scratch / "json")
-    for _ in range(2):
+    for _ in range(2):  # the second export replaces the first, made in this run
         dist = distance_export_job(spark, trips, stations, out)
     d = {r.id: r.dist for r in dist.collect()}
     assert d[1] == pytest.approx(66681.541, abs=1e-3) and d[2] is None
@@ -80,6 +80,13 @@ def test_json_export_replaces_target_and_reads_back(spark, scratch):
     assert dict(inferred.dtypes)["startDate"] == "string"
     assert dict(inferred.dtypes)["id"] == "bigint"
     assert inferred.filter("id = 1").first().startDate == "2014-08-31T22:31:00.000Z"
+    # A folder that existed before this run is never replaced.
+    existing = scratch / "existing"
+    existing.mkdir()
+    (existing / "keep.txt").write_text("earlier output")
+    with pytest.raises(Exception):
+        distance_export_job(spark, trips, stations, str(existing))
+    assert (existing / "keep.txt").read_text() == "earlier output"
 
 
 def test_quarantine_jobs_split_rows_and_strict_mode_fails(spark, scratch):

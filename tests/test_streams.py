@@ -12,7 +12,7 @@ from velomon.plans.sensors import publish_job
 from velomon.schemas import RAW_READING
 from velomon.streaming import actions as A
 from velomon.streaming import sensors as S
-from velomon.streaming.runner import run_to_end
+from velomon.streaming.runner import read_result_table, run_to_end
 
 T = dt.datetime
 
@@ -49,7 +49,7 @@ def test_action_window_report_orders_and_counts_late_rows(spark, scratch):
     write_json_files(src, ACTION_FILES)
     source = A.action_source(spark, str(src))
     run_to_end(A.action_window_report_job(spark, source, str(scratch / "out"), str(scratch / "ck")))
-    got = spark.read.parquet(str(scratch / "out")).orderBy("time", "action").collect()
+    got = read_result_table(spark, str(scratch / "out")).orderBy("time", "action").collect()
     assert [tuple(r) for r in got] == EXPECTED_REPORT
 
 
@@ -58,7 +58,7 @@ def test_restart_from_checkpoint_counts_each_row_once(spark, scratch):
     write_json_files(src, ACTION_FILES[:2])
     out, ck = str(scratch / "out"), str(scratch / "ck")
     run_to_end(A.close_counts_job(spark, A.action_source(spark, str(src)), out, ck))
-    first = {(r.action, r.window_start): r["count"] for r in spark.read.parquet(out).collect()}
+    first = {(r.action, r.window_start): r["count"] for r in read_result_table(spark, out).collect()}
     assert first == {("close", T(2016, 10, 1, 10, 0)): 1, ("close", T(2016, 10, 1, 10, 3)): 1,
                      ("Close", T(2016, 10, 1, 10, 3)): 1}
     # A new file arrives; the restarted job reads only it.
@@ -67,7 +67,7 @@ def test_restart_from_checkpoint_counts_each_row_once(spark, scratch):
         f.write(json.dumps({"time": "2016-10-01T10:01:00Z", "action": "CLOSE"}) + "\n")
         f.write(json.dumps({"time": "2016-10-01T10:01:00Z", "action": " close"}) + "\n")
     run_to_end(A.close_counts_job(spark, A.action_source(spark, str(src)), out, ck))
-    second = {(r.action, r.window_start): r["count"] for r in spark.read.parquet(out).collect()}
+    second = {(r.action, r.window_start): r["count"] for r in read_result_table(spark, out).collect()}
     assert second == {("close", T(2016, 10, 1, 10, 0)): 2, ("close", T(2016, 10, 1, 10, 3)): 1,
                       ("Close", T(2016, 10, 1, 10, 3)): 1, ("CLOSE", T(2016, 10, 1, 10, 0)): 1}
 
@@ -78,7 +78,7 @@ def test_running_count_includes_rows_without_time(spark, scratch):
     out = str(scratch / "out")
     run_to_end(A.running_close_count_job(spark, A.action_source(spark, str(src)), out,
                                          str(scratch / "ck")))
-    got = {r.action: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.action: r["count"] for r in read_result_table(spark, out).collect()}
     assert got == {"close": 4, "Close": 2}
 
 
@@ -107,7 +107,7 @@ def test_fan_out_runs_branches_with_separate_state(spark, scratch):
     write_json_files(src, ACTION_FILES)
     A.fan_out_job(spark, A.action_source(spark, str(src)), str(scratch / "out"), str(scratch / "ck"))
     got = sorted((r.branch, r.window_start, r["count"])
-                 for r in spark.read.parquet(str(scratch / "out")).collect())
+                 for r in A.read_branches(spark, str(scratch / "out")).collect())
     assert got == [("close", T(2016, 10, 1, 10, 0), 2), ("close", T(2016, 10, 1, 10, 3), 1),
                    ("open", T(2016, 10, 1, 10, 0), 1), ("open", T(2016, 10, 1, 10, 6), 1)]
     assert (scratch / "ck" / "close").is_dir() and (scratch / "ck" / "open").is_dir()
@@ -152,12 +152,12 @@ def test_sensor_csv_stream_equals_batch(spark, scratch):
     source = S.reading_source(spark, f"{feed}/*/*.csv")
     out, ck = str(scratch / "out"), str(scratch / "ck")
     run_to_end(S.state_window_job(spark, source, out, ck))
-    got = sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=str)
+    got = sorted((tuple(r) for r in read_result_table(spark, out).collect()), key=str)
     want = sorted((tuple(r) for r in S.state_window_counts(readings).collect()), key=str)
     assert got == want
     # Rerunning with the same checkpoint finds nothing new and changes nothing.
     run_to_end(S.state_window_job(spark, S.reading_source(spark, f"{feed}/*/*.csv"), out, ck))
-    assert sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=str) == want
+    assert sorted((tuple(r) for r in read_result_table(spark, out).collect()), key=str) == want
 
 
 def test_state_feed_appends_each_reading_once(spark, scratch):
@@ -201,7 +201,7 @@ def test_cli_stream_job_resumes_from_checkpoint(spark, scratch):
     _run_stream(spark, args)
     write_json_files(src, ACTION_FILES)
     _run_stream(spark, args)
-    got = {r.action: r["count"] for r in spark.read.parquet(str(scratch / "out" / "result")).collect()}
+    got = {r.action: r["count"] for r in read_result_table(spark, str(scratch / "out" / "result")).collect()}
     assert got == {"close": 3, "Close": 1}
 
 

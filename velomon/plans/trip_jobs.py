@@ -30,7 +30,7 @@ from velomon.plans._sql import ENRICHED_TRIPS_CTE, TYPED_TRIPS_CTE
 from velomon.plans.trips import DEMAND_CITY, DEMAND_DAY
 from velomon.schemas import TRIP_COLUMNS
 from velomon.session import run_dir, use_utc
-from velomon.sources.files import read_json, write_json_overwrite
+from velomon.sources.files import read_json, write_json_replacing
 from velomon.sources.tables import read_table
 
 TOP_ROUTES = 10
@@ -174,8 +174,9 @@ JOIN bike_stations e ON t.endStation = e.name"""
 def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFrame,
                         out_path: str) -> DataFrame:
     """Type trips, compute each trip's distance through the SQL function
-    registered by name, and write the typed trips as JSON lines, replacing
-    ``out_path``. Returns the per-trip distances (not part of the export)."""
+    registered by name, and write the typed trips as JSON lines to
+    ``out_path``, replacing an export made there earlier in the same run.
+    Returns the per-trip distances (not part of the export)."""
     use_utc(spark)
     typed = type_trips(trips)
     fn = register_haversine(spark)
@@ -188,7 +189,7 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
         FROM typed_trips t
         LEFT JOIN start_stations s ON t.startTerminal = s.start_id
         LEFT JOIN end_stations e ON t.endTerminal = e.end_id""")
-    write_json_overwrite(typed, out_path)
+    write_json_replacing(typed, out_path)
     return dist
 
 

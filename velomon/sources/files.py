@@ -85,9 +85,21 @@ def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None
      .partitionBy(dir_column).csv(path))
 
 
-def write_json_overwrite(df: DataFrame, path: str) -> None:
-    """Write JSON lines, replacing whatever is at ``path``."""
-    df.write.mode("overwrite").json(path)
+# Output folders this process has written in the current run; only these may
+# be replaced.
+_WRITTEN_THIS_RUN: set[str] = set()
+
+
+def write_json_replacing(df: DataFrame, path: str) -> None:
+    """Write JSON lines to ``path``, replacing output that this process wrote
+    there earlier in the same run.
+
+    A folder that existed before the run is never removed: writing to it
+    fails, and the caller picks a new location.
+    """
+    key = path.rstrip("/")
+    df.write.mode("overwrite" if key in _WRITTEN_THIS_RUN else "errorifexists").json(path)
+    _WRITTEN_THIS_RUN.add(key)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

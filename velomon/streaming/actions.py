@@ -17,6 +17,7 @@ from velomon.session import run_dir, use_utc
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import (
     await_all,
+    read_result_table,
     default_state_partitions,
     run_to_end,
     start_append_files,
@@ -75,7 +76,7 @@ def action_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     source = _table_source(spark, table_dir)
     run_to_end(action_window_report_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                         state_partitions=default_state_partitions(spark)))
-    return spark.read.parquet(f"{base}/out").orderBy("time", F.col("action").asc_nulls_first())
+    return read_result_table(spark, f"{base}/out").orderBy("time", F.col("action").asc_nulls_first())
 
 
 ACTION_WINDOW_REPORT_SQL = """SELECT action,
@@ -103,7 +104,7 @@ def close_action_window_counts(spark: SparkSession, table_dir: str) -> DataFrame
     source = _table_source(spark, table_dir)
     run_to_end(close_counts_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                 state_partitions=default_state_partitions(spark)))
-    return spark.read.parquet(f"{base}/out")
+    return read_result_table(spark, f"{base}/out")
 
 
 _WINDOW_SQL = ("time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')")
@@ -124,7 +125,7 @@ def fan_out_job(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint
     own checkpoint and progress; wait for all, and stop the rest if one fails.
 
     Branch ``b`` counts actions equal to ``b`` exactly per window and keeps its
-    result under ``out_dir/branch=b``.
+    result under ``out_dir/branch=b`` (read them with :func:`read_branches`).
     """
     queries = []
     try:
@@ -145,8 +146,17 @@ def open_close_fan_out(spark: SparkSession, table_dir: str) -> DataFrame:
     base = run_dir(spark, "fan-out")
     fan_out_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt",
                 state_partitions=default_state_partitions(spark))
-    out = spark.read.parquet(f"{base}/out")
-    return out.select("branch", "window_start", "window_end", "count")
+    return read_branches(spark, f"{base}/out")
+
+
+def read_branches(spark: SparkSession, out_dir: str, branches=BRANCHES) -> DataFrame:
+    """The latest result of every branch, with the branch name as a column."""
+    parts = [read_result_table(spark, f"{out_dir}/branch={b}").select(
+        F.lit(b).alias("branch"), "window_start", "window_end", "count") for b in branches]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 OPEN_CLOSE_FAN_OUT_SQL = f"""SELECT action AS branch, {_WINDOW_SQL} AS window_start,
@@ -172,7 +182,7 @@ def stream_running_action_count(spark: SparkSession, table_dir: str) -> DataFram
     run_to_end(running_close_count_job(spark, _table_source(spark, table_dir),
                                        f"{base}/out", f"{base}/ckpt",
                                        state_partitions=default_state_partitions(spark)))
-    return spark.read.parquet(f"{base}/out")
+    return read_result_table(spark, f"{base}/out")
 
 
 STREAM_RUNNING_ACTION_COUNT_SQL = """SELECT action, count(*) AS count FROM door_actions

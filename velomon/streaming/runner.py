@@ -58,22 +58,42 @@ def _writer(stream: DataFrame, mode: str, checkpoint: str, name: str | None, onc
     return w
 
 
+def new_run_id() -> str:
+    """A run label that sorts by start time (nanoseconds since the epoch) and
+    is unique."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
 def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
                        mode: str = "complete", name: str | None = None,
                        once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the full current result of ``stream`` as a parquet table.
 
     Complete (or update) mode has no file sink, so each micro-batch's result
-    replaces the table through ``foreachBatch``; replaying a batch after a
-    restart rewrites the same content.
+    is written through ``foreachBatch`` to ``out_path/run=<run id>``: batches
+    of one run replace that run's own folder, and a restarted query (which
+    recomputes the full result from its checkpointed state) starts a new run
+    folder instead of removing anything written before. Read the latest
+    result with :func:`read_result_table`.
     """
+    target = f"{out_path.rstrip('/')}/run={new_run_id()}"
+
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(target)
 
     return _start(stream, _writer(stream, mode, checkpoint, name, once).foreachBatch(write_batch),
                   state_partitions)
 
 
+def read_result_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The most recent run's result written by :func:`start_result_table`."""
+    from pyspark.sql import functions as F
+
+    runs = spark.read.parquet(out_path)
+    latest = runs.agg(F.max("run")).first()[0]
+    return runs.filter(F.col("run") == F.lit(latest)).drop("run")
+
+
 def start_append_files(stream: DataFrame, out_path: str, checkpoint: str,
                        name: str | None = None, once: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:

@@ -19,6 +19,7 @@ from velomon.sources.files import exact_csv_read_options
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import (
     default_state_partitions,
+    read_result_table,
     run_to_end,
     start_append_files,
     start_result_table,
@@ -71,7 +72,7 @@ def sensor_state_window_report(spark: SparkSession, table_dir: str) -> DataFrame
     source = _table_source(spark, table_dir)
     run_to_end(state_window_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                 state_partitions=default_state_partitions(spark)))
-    return spark.read.parquet(f"{base}/out")
+    return read_result_table(spark, f"{base}/out")
 
 
 def door_state_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
@@ -88,7 +89,7 @@ def door_state_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     source = _table_source(spark, table_dir)
     run_to_end(door_state_job(spark, source, f"{base}/out", f"{base}/ckpt",
                               state_partitions=default_state_partitions(spark)))
-    return spark.read.parquet(f"{base}/out")
+    return read_result_table(spark, f"{base}/out")
 
 
 def state_feed_job(spark: SparkSession, source: DataFrame, out_path: str, checkpoint: str,
