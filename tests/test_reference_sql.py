@@ -89,6 +89,7 @@ CASES = {
     "station_hourly_net_flow": (trips.station_hourly_net_flow, trips.STATION_HOURLY_NET_FLOW_SQL),
     "landmark_daily_utilisation": (trips.landmark_daily_utilisation,
                                    trips.LANDMARK_DAILY_UTILISATION_SQL),
+    "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomon.operators.joins import sized_broadcast
+from velomon.operators.sequences import with_neighbour
 from velomon.operators.trips import (
     enrich_trips,
     enriched_trips,
@@ -423,3 +424,41 @@ docks AS (SELECT landmark, CAST(sum(dockcount) AS BIGINT) AS docks FROM bike_sta
 SELECT p.start_landmark, p.day, p.trips, d.docks,
        CASE WHEN d.docks <> 0 THEN p.trips / d.docks END AS trips_per_dock
 FROM per_day p LEFT JOIN docks d ON p.start_landmark = d.landmark"""
+
+
+def bike_rebalancing_moves(spark: SparkSession, table_dir: str,
+                           bucket_seconds: int = 3600) -> DataFrame:
+    """Trips that start at a different terminal than the same bike's previous
+    kept trip ended: between the two the bike was moved by staff.
+
+    Per bike, trips are ordered by (startDate, id) with the bucketed
+    neighbour-row operator, so a bike with a huge share of the trips is still
+    spread over many tasks. Repeated copies of a trip are collapsed first,
+    because a trip followed by its own copy is not a move. Rows: bikeNum, the
+    id of the trip after the move, the terminals moved from and to, and the
+    idle seconds between the previous end and this start.
+    """
+    kept = (_kept(spark, table_dir)
+            .select("bikeNum", "id", "startDate", "startTerminal", "endDate", "endTerminal")
+            .dropDuplicates())
+    seq = with_neighbour(kept, "bikeNum", "startDate", "id", ["endTerminal", "endDate"],
+                         bucket_seconds)
+    moved = (F.col("has_prev") & F.col("prev_endTerminal").isNotNull()
+             & F.col("startTerminal").isNotNull()
+             & (F.col("prev_endTerminal") != F.col("startTerminal")))
+    idle = (F.unix_micros("startDate") - F.unix_micros("prev_endDate")) / F.lit(1_000_000.0)
+    return seq.filter(moved).select(
+        "bikeNum", "id", F.col("prev_endTerminal").alias("from_terminal"),
+        F.col("startTerminal").alias("to_terminal"), idle.alias("idle_seconds"))
+
+
+BIKE_REBALANCING_MOVES_SQL = f"""WITH {KEPT_TRIPS_CTE},
+trips AS (SELECT DISTINCT bikeNum, id, startDate, startTerminal, endDate, endTerminal
+          FROM kept_trips WHERE bikeNum IS NOT NULL),
+seq AS (SELECT *, lag(endTerminal) OVER w AS prev_end, lag(endDate) OVER w AS prev_end_date,
+               row_number() OVER w AS rn
+        FROM trips WINDOW w AS (PARTITION BY bikeNum ORDER BY startDate, id))
+SELECT bikeNum, id, prev_end AS from_terminal, startTerminal AS to_terminal,
+       (epoch_us(startDate) - epoch_us(prev_end_date)) / 1000000.0 AS idle_seconds
+FROM seq WHERE rn > 1 AND prev_end IS NOT NULL AND startTerminal IS NOT NULL
+  AND prev_end <> startTerminal"""
