@@ -116,3 +116,18 @@ def test_copy_groups_are_split_across_tasks(spark, scratch, no_coalescing):
     write_csv_per_key(readings, "sensor", str(out), dir_column="dir_sensor", partitions=8)
     hot = [f for f in os.listdir(out / "dir_sensor=7001") if f.endswith(".csv")]
     assert len(hot) > 1
+
+
+def test_neighbour_windows_partition_by_key_and_bucket(spark, sf001):
+    import re
+    plan = plan_of(sensors.sensor_state_changes(spark, sf001))
+    window_exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Readings are shuffled on (sensor, bucket) for ordering, or on the full
+    # row (with id) to collapse copies; only the small per-bucket summary is
+    # shuffled on sensor alone.
+    assert any("_bucket" in e and "sensor" in e for e in window_exchanges)
+    sensor_only = [e for e in window_exchanges if re.fullmatch(r"sensor#\d+, \d+", e)]
+    assert len(sensor_only) <= 1
+    plan = plan_of(trips.bike_rebalancing_moves(spark, sf001))
+    assert any("_bucket" in e and "bikeNum" in e
+               for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))
