@@ -186,3 +186,40 @@ def test_door_open_periods_across_buckets_match_brute_force(spark):
                 want.append((sensor, r.id, nxt.sValue if nxt else None, secs))
     assert got == sorted(want, key=lambda t: (t[0], t[1]))
     assert [g[:2] for g in got] == [(1, 1), (1, 4), (1, 6), (1, 8), (2, 22)]
+
+
+def test_lateness_profile_matches_a_scan_in_file_order(spark, odd_dir, scratch):
+    import pyarrow.parquet as pq
+
+    from velomon.plans.actions import lateness_profile
+
+    for table_dir in (odd_dir, None):
+        if table_dir is None:
+            # The same rows split over several files read as several splits.
+            src = read_table(spark, odd_dir, "door_actions")
+            path = str(scratch / "door_actions.parquet")
+            src.coalesce(1).write.option("maxRecordsPerFile", 2000).parquet(path)
+            table_dir = str(scratch)
+            files = sorted(p for p in (scratch / "door_actions.parquet").iterdir()
+                           if p.suffix == ".parquet")
+            times = [t for f in files for t in pq.read_table(f).column("time").to_pylist()]
+        else:
+            times = pq.read_table(f"{odd_dir}/door_actions.parquet").column("time").to_pylist()
+        got = {r.day: r for r in lateness_profile(read_table(spark, table_dir, "door_actions")).collect()}
+        want, seen = {}, None
+        for t in times:
+            if t is not None:
+                t = t.replace(tzinfo=None)
+                day = want.setdefault(t.date(), [0, 0, None])
+                day[0] += 1
+                if seen is not None and seen > t:
+                    lag = (seen - t).total_seconds()
+                    day[1] += 1
+                    day[2] = lag if day[2] is None else max(day[2], lag)
+                seen = t if seen is None else max(seen, t)
+        assert set(got) == set(want)
+        for d, (n, late, worst) in want.items():
+            assert (got[d].actions, got[d].late_actions) == (n, late)
+            assert (got[d].max_lateness_seconds is None) == (worst is None)
+            if worst is not None:
+                assert abs(got[d].max_lateness_seconds - worst) < 1e-6

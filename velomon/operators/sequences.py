@@ -57,3 +57,25 @@ def with_neighbour(df: DataFrame, key: str, time_col: str, tie_col: str,
         out = out.withColumn(prefix + c, F.when(first, F.col(f"_edge_{c}")).otherwise(F.col(f"_in_{c}")))
     return out.drop("_bucket", "_rn", "_has_edge", *[f"_in_{c}" for c in value_cols],
                     *[f"_edge_{c}" for c in value_cols])
+
+
+def running_max_before(df: DataFrame, value_col: str, chunk_col: str, order_col: str,
+                       out_col: str = "seen_max") -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among all earlier rows in the
+    total order (``chunk_col``, ``order_col``), null for the first row.
+
+    A distributed prefix scan: rows are ordered only within their chunk (a
+    window per chunk, so chunks should hold a bounded number of rows), and the
+    maxima of all earlier chunks come from a per-chunk summary, one row per
+    chunk, carried forward in chunk order. ``chunk_col`` may be a struct;
+    chunks sort by its fields in order.
+    """
+    in_chunk = (Window.partitionBy(chunk_col).orderBy(order_col)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    rows = df.withColumn("_in_chunk", F.max(value_col).over(in_chunk))
+    per_chunk = rows.groupBy(chunk_col).agg(F.max(value_col).alias("_chunk_max"))
+    earlier = (Window.partitionBy(F.lit(0)).orderBy(chunk_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_chunk.select(chunk_col, F.max("_chunk_max").over(earlier).alias("_before"))
+    out = rows.join(carried, chunk_col, "left")
+    return out.withColumn(out_col, F.greatest("_in_chunk", "_before")).drop("_in_chunk", "_before")
