@@ -223,3 +223,39 @@ def test_lateness_profile_matches_a_scan_in_file_order(spark, odd_dir, scratch):
             assert (got[d].max_lateness_seconds is None) == (worst is None)
             if worst is not None:
                 assert abs(got[d].max_lateness_seconds - worst) < 1e-6
+
+
+def test_reading_lateness_per_type_matches_a_scan_in_file_order(spark, odd_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from velomon.plans.sensors import reading_lateness_profile
+
+    got = {(r.sType, r.day): r for r in
+           reading_lateness_profile(read_table(spark, odd_dir, "sensor_readings")).collect()}
+    table = pq.read_table(f"{odd_dir}/sensor_readings.parquet").to_pylist()
+    want, seen = {}, {}
+    for row in table:
+        ts = row["evTs"]
+        if ts is None or not re.fullmatch(r"[+-]?[0-9]+", ts):
+            continue
+        v = int(ts)
+        if not -(2 ** 63) <= v < 2 ** 63:
+            continue
+        ms = abs(v) // 1000 * (1 if v >= 0 else -1)
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+        key = row["sType"]
+        day = want.setdefault((key, t.date()), [0, 0, None])
+        day[0] += 1
+        prev = seen.get(key)
+        if prev is not None and prev > t:
+            lag = (prev - t).total_seconds()
+            day[1] += 1
+            day[2] = lag if day[2] is None else max(day[2], lag)
+        seen[key] = t if prev is None else max(prev, t)
+    assert set(got) == set(want)
+    for k, (n, late, worst) in want.items():
+        assert (got[k].readings, got[k].late_readings) == (n, late), k
+        if worst is not None:
+            assert abs(got[k].max_lateness_seconds - worst) < 1e-6

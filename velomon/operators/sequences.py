@@ -60,22 +60,28 @@ def with_neighbour(df: DataFrame, key: str, time_col: str, tie_col: str,
 
 
 def running_max_before(df: DataFrame, value_col: str, chunk_col: str, order_col: str,
-                       out_col: str = "seen_max") -> DataFrame:
+                       out_col: str = "seen_max", key: str | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among all earlier rows in the
-    total order (``chunk_col``, ``order_col``), null for the first row.
+    total order (``chunk_col``, ``order_col``) - among earlier rows with the
+    same ``key`` when one is given - null when there is none.
 
     A distributed prefix scan: rows are ordered only within their chunk (a
     window per chunk, so chunks should hold a bounded number of rows), and the
     maxima of all earlier chunks come from a per-chunk summary, one row per
-    chunk, carried forward in chunk order. ``chunk_col`` may be a struct;
-    chunks sort by its fields in order.
+    (key, chunk), carried forward in chunk order. A key holding a third of all
+    rows is still spread over its chunks. ``chunk_col`` may be a struct; chunks
+    sort by its fields in order.
     """
-    in_chunk = (Window.partitionBy(chunk_col).orderBy(order_col)
+    keys = [key] if key else []
+    in_chunk = (Window.partitionBy(*keys, chunk_col).orderBy(order_col)
                 .rowsBetween(Window.unboundedPreceding, -1))
     rows = df.withColumn("_in_chunk", F.max(value_col).over(in_chunk))
-    per_chunk = rows.groupBy(chunk_col).agg(F.max(value_col).alias("_chunk_max"))
-    earlier = (Window.partitionBy(F.lit(0)).orderBy(chunk_col)
+    per_chunk = rows.groupBy(*keys, chunk_col).agg(F.max(value_col).alias("_chunk_max"))
+    earlier = (Window.partitionBy(*(keys or [F.lit(0)])).orderBy(chunk_col)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_chunk.select(chunk_col, F.max("_chunk_max").over(earlier).alias("_before"))
-    out = rows.join(carried, chunk_col, "left")
-    return out.withColumn(out_col, F.greatest("_in_chunk", "_before")).drop("_in_chunk", "_before")
+    carried = per_chunk.select(*keys, chunk_col,
+                               F.max("_chunk_max").over(earlier).alias("_before"))
+    joined = rows.join(carried, [*keys, chunk_col], "left") if not key else rows.join(
+        carried, (rows[key].eqNullSafe(carried[key])) & (rows[chunk_col] == carried[chunk_col]),
+        "left").drop(carried[key]).drop(carried[chunk_col])
+    return joined.withColumn(out_col, F.greatest("_in_chunk", "_before")).drop("_in_chunk", "_before")

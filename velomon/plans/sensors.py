@@ -14,7 +14,7 @@ from velomon.functions.expressions import temperature_state, value_type_tag
 from velomon.operators.counting import window_counts
 from velomon.operators.quarantine import write_split
 from velomon.operators.sensors import state_nodes, with_state
-from velomon.operators.sequences import with_neighbour
+from velomon.operators.sequences import running_max_before, with_neighbour
 from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING, READING_COLUMNS
 from velomon.session import run_dir, use_utc
@@ -212,3 +212,34 @@ nxt AS (SELECT *, lead(sTimestamp) OVER w2 AS closed_at, lead(sValue) OVER w2 AS
 SELECT sensor, id AS open_id, sTimestamp AS opened_at, closed_at, closed_by,
        (epoch_us(closed_at) - epoch_us(sTimestamp)) / 1000000.0 AS open_seconds
 FROM nxt WHERE sValue = 'open'"""
+
+
+def reading_lateness_profile(readings: DataFrame) -> DataFrame:
+    """Per sensor type as given and UTC day of reading time: readings, late
+    readings (a reading of the same type with a later time had already
+    arrived) and the largest lateness in seconds.
+
+    ``readings`` is read straight from files; arrival order is file path, then
+    row position. The per-type running maximum is a keyed prefix scan, so a
+    type holding a third of all readings is still spread over many tasks.
+    """
+    from velomon.plans.actions import with_arrival_order
+
+    s = with_state(with_arrival_order(readings)).select(
+        "sType", "sTimestamp", "arrival_chunk", "arrival_row")
+    seen = running_max_before(s, "sTimestamp", "arrival_chunk", "arrival_row", "seen_max",
+                              key="sType")
+    late = F.when(F.col("seen_max") > F.col("sTimestamp"),
+                  (F.unix_micros("seen_max") - F.unix_micros("sTimestamp")) / F.lit(1_000_000.0))
+    timed = seen.filter(F.col("sTimestamp").isNotNull()).withColumn("lateness", late)
+    return timed.groupBy("sType", F.to_date("sTimestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("lateness").alias("late_readings"),
+        F.max("lateness").alias("max_lateness_seconds"))
+
+
+def sensor_reading_lateness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far readings of each sensor type arrive behind the latest reading
+    time of that type already seen, per day - to bound the sensor stream's state."""
+    use_utc(spark)
+    return reading_lateness_profile(read_table(spark, table_dir, "sensor_readings"))
