@@ -90,6 +90,7 @@ CASES = {
     "landmark_daily_utilisation": (trips.landmark_daily_utilisation,
                                    trips.LANDMARK_DAILY_UTILISATION_SQL),
     "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
+    "sensor_gap_report": (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
 }
 
 ORDERED = {"station_hour_counts", "trips_by_duration_desc", "stations_by_name_length",

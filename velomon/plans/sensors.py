@@ -243,3 +243,39 @@ def sensor_reading_lateness(spark: SparkSession, table_dir: str) -> DataFrame:
     time of that type already seen, per day - to bound the sensor stream's state."""
     use_utc(spark)
     return reading_lateness_profile(read_table(spark, table_dir, "sensor_readings"))
+
+
+# Silence between two readings of one sensor that counts as a gap.
+GAP_SECONDS = 600
+
+
+def reading_gaps(readings: DataFrame, min_gap_seconds: int = GAP_SECONDS,
+                 bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
+    """Silences longer than ``min_gap_seconds`` between consecutive readings of
+    a sensor, in (time, id) order: sensor, the id of the reading that ends the
+    gap, gap start and end times and its length in seconds. Copies are
+    collapsed first; the previous reading may lie many empty buckets back."""
+    s = with_state(readings).select("sensor", "id", "sTimestamp").dropDuplicates()
+    seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sTimestamp"], bucket_seconds)
+    gap = (F.unix_micros("sTimestamp") - F.unix_micros("prev_sTimestamp")) / F.lit(1_000_000.0)
+    return (seq.filter(F.col("has_prev")).withColumn("gap_seconds", gap)
+            .filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+            .select("sensor", "id", F.col("prev_sTimestamp").alias("gap_start"),
+                    F.col("sTimestamp").alias("gap_end"), "gap_seconds"))
+
+
+def sensor_gap_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per sensor, silences of more than ten minutes between readings - a
+    sign of a dead or disconnected sensor."""
+    return reading_gaps(_readings(spark, table_dir))
+
+
+SENSOR_GAP_REPORT_SQL = f"""WITH {READING_STATES_CTE},
+r AS (SELECT DISTINCT sensor, id, sTimestamp FROM states
+      WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL),
+seq AS (SELECT *, lag(sTimestamp) OVER (PARTITION BY sensor ORDER BY sTimestamp, id) AS prev_ts
+        FROM r)
+SELECT sensor, id, prev_ts AS gap_start, sTimestamp AS gap_end,
+       (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
+FROM seq WHERE prev_ts IS NOT NULL
+  AND (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 > 600"""
