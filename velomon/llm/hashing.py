@@ -127,3 +127,27 @@ def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarr
         fresh = np.concatenate(([True], (row[1:] != row[:-1]) | (value[1:] != value[:-1])))
         row, value = row[fresh], value[fresh]
     return row, value
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """``span_hashes`` of every run of ``width`` bytes, by where it starts."""
+    if len(data) < width:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * _powers(_INVERSE, len(sums) - width))
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` values."""
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - (width - reach)], values[width - reach:]) if reach < width else values
+
+
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the spans, one span after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
