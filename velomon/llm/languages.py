@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velomon.llm.hashing import slices
 from velomon.llm.keymatch import _runs
@@ -146,12 +147,13 @@ def _best_path(row: np.ndarray, scores: np.ndarray, switch: float) -> np.ndarray
     return label
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, carry: tuple[str, ...] = ()) -> DataFrame:
     """Language of every text and of its spans.
 
     ``docs`` has ``doc_id, text``; other columns are ignored. Returns ``doc_id``, ``lang_pred`` (the
     language of most letters; the first by name of equals), ``score`` (its share of the letters) and
-    ``spans`` (``start`` of each stretch in characters, and its ``lang``). Null texts and texts without
+    ``spans`` (``start`` of each stretch in characters, and its ``lang``), and the struct ``row`` of the
+    columns in ``carry``. Null texts and texts without
     a letter are ``und`` with score 0, and so is any text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -172,10 +174,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
             best = np.where(total > 0, letters.argmax(1), n_langs)
             score = letters[np.arange(n), best] / np.maximum(total, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "lang": pa.string()})))],
-                ["doc_id", "lang_pred", "score", "spans"])
+                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "lang": pa.string()}))), batch.column("row")],
+                ["doc_id", "lang_pred", "score", "spans", "row"])
 
-    return docs.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double, spans array<struct<start:long,lang:string>>")
+    columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
+    rows = docs.select("doc_id", "text", columns.alias("row"))
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, spans array<struct<start:long,lang:string>>").add(rows.schema["row"])
+    return rows.mapInArrow(label, schema)
 
 
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:

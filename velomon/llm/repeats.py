@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from velomon.llm.hashing import expand, mix, rolling_hashes, sliding_min, slices, text_bytes
 from velomon.llm.keymatch import COMMON, GROUP_KEYS, _runs, matching_keys, text_size
@@ -161,16 +162,19 @@ def _removed_spans(size: int, places: np.ndarray, masks: np.ndarray, length: int
     return np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop each byte that lies in a string of ``length`` bytes which a smaller ``doc_id`` has too.
 
     ``docs`` has ``doc_id long, text string``; other columns are ignored. Returns ``doc_id``,
-    ``n_bytes``, ``spans`` (start and end of each removed run, in bytes), ``kept binary`` (the
-    remaining bytes; a cut may fall inside a character) and ``kept_sha256``. Strings are judged on
-    the input and never cross documents. Null and empty texts have no bytes. Rows without an id
+    ``n_bytes``, ``spans`` (start and end of each removed run, in bytes), ``text`` (what remains; of a
+    character that a cut divides, the rest goes too), ``kept_sha256`` of the remaining bytes, and
+    the struct ``row`` of the columns in ``carry``. Strings are judged on the input and never cross
+    documents. Null and empty texts have no bytes. Rows without an id
     keep their text and lend nothing; rows that repeat an id don't count against one another.
     """
     spark = docs.sparkSession
+    columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
+    whole = docs.select("doc_id", "text", columns.alias("row"))
     docs = docs.select("doc_id", "text")
     size = text_size(docs)
 
@@ -207,11 +211,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept.append(text.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-                 pa.array(kept, pa.binary()), pa.array([hashlib.sha256(x).hexdigest() for x in kept])],
-                ["doc_id", "n_bytes", "spans", "kept", "kept_sha256"])
+                 pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()), batch.column("row")],
+                ["doc_id", "n_bytes", "spans", "text", "kept_sha256", "row"])
 
-    return docs.join(found, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, kept_sha256 string")
+    schema = (StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, text string, kept_sha256 string")
+              .add(whole.schema["row"]))
+    return whole.join(found, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
