@@ -68,11 +68,8 @@ def repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for part in slices([batch]):
-            _, row, _, _, digest = _chunks(part.column("text"))
-            found.append((part.column("doc_id").to_numpy()[row], digest))
-        return tuple(map(np.concatenate, zip(*found)))
+        _, row, _, _, digest = _chunks(batch.column("text"))
+        return batch.column("doc_id").to_numpy()[row], digest
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -133,11 +133,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
              .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sizes").alias("sizes")))
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for part in slices([batch]):
-            row, value = distinct_shingles(part.column("text"), shingle_words)
-            found.append((_digests(row, value, part.num_rows)[1][row], value))
-        return tuple(map(np.concatenate, zip(*found)))
+        row, value = distinct_shingles(batch.column("text"), shingle_words)
+        return _digests(row, value, batch.num_rows)[1][row], value
 
     (matching_keys(docs.where("doc_id is not null").select("text"), keys, text_size(docs) / BYTES_PER_SHINGLE, part_bits=FRAGMENT_BITS)
      .write.parquet(f"{folder}/matched"))

@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velomon.llm.hashing import slices
+
 #: Keys that a group sorts at once, and keys that a task gathers before it packs them.
-GROUP_KEYS, PACK_KEYS = 3_000_000, 2_000_000
+GROUP_KEYS, PACK_KEYS = 2_000_000, 1_000_000
 #: From so many owners in one task on, a key's other owners bypass the group.
 COMMON = 8
 
 _PACKED = "range int, salt int, owners binary, counts binary, keys binary"
 _MATCHED = "owner long, part int, keys array<long>"
 
-#: Gives, for each Arrow batch, owners and their keys; a batch's equal pairs come once.
+#: Gives owners and their keys for a slice of the documents.
 KeyMaker = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
@@ -95,7 +97,7 @@ def matching_keys(df: DataFrame, make_keys: KeyMaker, n_keys: float, later_only:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in batches:
+        for batch in slices(batches):
             held.append(make_keys(batch))
             n += len(held[-1][0])
             if n >= PACK_KEYS:

@@ -35,7 +35,7 @@ LENGTH, SEED = 50, 24
 #: Text bytes for each sampled position.
 BYTES_PER_SAMPLE = 14
 #: Bytes of covered text that a task gathers before it packs them.
-PACK_BYTES = 16_000_000
+PACK_BYTES = 8_000_000
 
 _PACKED = "range int, salt int, owners binary, places binary, counts binary, data binary"
 _FOUND = "owner long, places array<int>, counts array<int>, masks array<int>"
@@ -179,11 +179,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     size = text_size(docs)
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for part in slices([batch]):
-            row, key, _, _ = _samples(*text_bytes(part.column("text")), length)
-            found.append((part.column("doc_id").to_numpy()[row], key))
-        return tuple(map(np.concatenate, zip(*found)))
+        row, key, _, _ = _samples(*text_bytes(batch.column("text")), length)
+        return batch.column("doc_id").to_numpy()[row], key
 
     named = docs.where("doc_id is not null")
     folder = run_dir(spark, "repeats")
