@@ -7,9 +7,9 @@ are found inside single fragments. A pair's overlaps are then counted fragment b
 summed. Rows are segments, so a very long document is no large row.
 
 Documents whose shingles mostly occur nowhere else can't link and leave first. Equal sets are one
-node. Candidates are checked in two steps: every document against the first holder of its rarest
-shingles, which joins most copies of a text, then all remaining pairs between different
-components. So a group of thousands of near copies doesn't come out as all its pairs, and no link
+node. Candidates are checked in two steps: every document against the most typical holder of its
+rarest shingles (the one with the fewest shingles of its own, so mostly the text that the others were
+copied from), then all remaining pairs between different components. So a group of thousands of near copies doesn't come out as all its pairs, and no link
 that joins two components is lost.
 """
 
@@ -33,6 +33,8 @@ SHINGLE_WORDS, PERCENT = 5, 75
 FRAGMENT_BITS = 3
 #: Cells of the table of shingle frequencies, which only orders shingles from rare to common.
 CELL_BITS = 18
+#: Bits of the signature that rules out most pairs below the similarity before their sets are read.
+SIGNATURE_BITS = 1024
 #: Bytes of text for each distinct shingle, to size the work.
 BYTES_PER_SHINGLE = 6
 
@@ -53,11 +55,15 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
             cells = np.bincount((row.astype(np.int64) << FRAGMENT_BITS) + part_of(value, FRAGMENT_BITS),
                                 minlength=batch.num_rows << FRAGMENT_BITS).astype(np.int32)
             ends = pa.array(np.arange(0, len(cells) + 1, 1 << FRAGMENT_BITS, dtype=np.int32))
+            bits = np.zeros(batch.num_rows * SIGNATURE_BITS, bool)
+            bits[row * SIGNATURE_BITS + (value % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
+            bits = np.packbits(bits).view(np.int64)
+            bit_ends = pa.array(np.arange(0, len(bits) + 1, SIGNATURE_BITS // 64, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(digest), pa.ListArray.from_arrays(ends, pa.array(cells))],
-                ["doc_id", "n_shingles", "node", "sizes"])
+                [batch.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(digest), pa.ListArray.from_arrays(ends, pa.array(cells)), pa.ListArray.from_arrays(bit_ends, pa.array(bits))],
+                ["doc_id", "n_shingles", "node", "sizes", "bits"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, sizes array<int>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, sizes array<int>, bits array<long>")
 
 
 def _commonness(segments: DataFrame) -> np.ndarray:
@@ -83,7 +89,7 @@ def _commonness(segments: DataFrame) -> np.ndarray:
 
 
 def _postings(segments: DataFrame, percent: int) -> DataFrame:
-    """``key, node, n`` for the rarest shingles of each segment that may reach the similarity.
+    """``key, node, n, typical`` for the rarest shingles of each segment that may reach the similarity.
 
     Segments that reach it share one of these: a segment of ``n`` has to overlap in
     ``ceil(percent * n / 100)``, so all but that many, and one more, suffice. Shingles that no
@@ -100,9 +106,18 @@ def _postings(segments: DataFrame, percent: int) -> DataFrame:
             place = np.arange(len(key)) - np.repeat(np.cumsum(held) - held, held)
             take = place < (size - -(-percent * size // 100) + 1 - (size - held))[row]
             row, key = row[order][take], key[order][take]
-            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("node").take(pa.array(row)), batch.column("n").take(pa.array(row))], ["key", "node", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), *(batch.column(c).take(pa.array(row)) for c in ("node", "n", "typical"))], ["key", "node", "n", "typical"])
 
-    return segments.select("node", "n", "size", "keys").mapInArrow(rarest, "key long, node long, n long")
+    return segments.select("node", "n", "typical", "size", "keys").mapInArrow(rarest, "key long, node long, n long, typical double")
+
+
+def _may_link(percent: int) -> str:
+    """Whether two signatures leave room for the similarity.
+
+    Each bit that only one set has stands for a shingle, at least, that the other lacks.
+    """
+    room = lambda n, own, other: f"{n} - (" + " + ".join(f"bit_count({own}[{k}] & ~{other}[{k}])" for k in range(SIGNATURE_BITS // 64)) + ")"
+    return f"{100 + percent} * least({room('n', 'bits', 'bits_a')}, {room('n_a', 'bits_a', 'bits')}) >= {percent} * (n + n_a)"
 
 
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -130,28 +145,29 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     _set_table(docs, shingle_words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     nodes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sizes").alias("sizes")))
+             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sizes").alias("sizes"), F.first("bits").alias("bits")))
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         row, value = distinct_shingles(batch.column("text"), shingle_words)
         return _digests(row, value, batch.num_rows)[1][row], value
 
     (matching_keys(docs.where("doc_id is not null").select("text"), keys, text_size(docs) / BYTES_PER_SHINGLE, part_bits=FRAGMENT_BITS)
-     .write.parquet(f"{folder}/matched"))
-    matched = spark.read.parquet(f"{folder}/matched")
-    able = (matched.groupBy(F.col("owner").alias("node")).agg(F.sum(F.size("keys")).alias("known"))
+     .groupBy(F.col("owner").alias("node"), "part").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+     .write.parquet(f"{folder}/recurring"))
+    recurring = spark.read.parquet(f"{folder}/recurring")
+    able = (recurring.groupBy("node").agg(F.sum(F.size("keys")).alias("known"))
             .join(nodes, "node").where(F.expr(f"100 * known >= {percent} * n")))
-    (matched.withColumnRenamed("owner", "node").join(able, "node")
-     .groupBy(F.col("first_id").alias("node"), "part")
-     .agg(F.first("n").alias("n"), F.first(F.expr("sizes[part]")).cast("long").alias("size"),
-          F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+    able.write.parquet(f"{folder}/able")
+    able = spark.read.parquet(f"{folder}/able")
+    (recurring.join(able, "node")
+     .select(F.col("first_id").alias("node"), "part", "n", F.expr("sizes[part]").cast("long").alias("size"), (F.col("known") / F.col("n")).alias("typical"), "keys")
      .write.parquet(f"{folder}/segments"))
     segments = spark.read.parquet(f"{folder}/segments")
     _postings(segments, percent).write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
     alike = F.expr(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
-    heads = postings.groupBy("key").agg(F.min_by(F.struct("node", "n"), "node").alias("head"), F.count("*").alias("held")).where("held > 1")
+    heads = postings.groupBy("key").agg(F.min_by(F.struct("node", "n"), F.struct(-F.col("typical"), "node")).alias("head"), F.count("*").alias("held")).where("held > 1")
     stars = (postings.join(heads, "key").where("node <> head.node")
              .select(F.col("head.node").alias("a"), F.col("head.n").alias("n_a"), F.col("node").alias("b"), "n").where(alike)
              .groupBy("a", "b").count())
@@ -163,9 +179,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     placed = postings.join(first, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_ = placed.join(split, "key")
-    one = open_.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    rest = (one.join(open_, "key").where("a < node and component_a <> component").where(alike)
-            .select("a", F.col("node").alias("b")).distinct())
+    one = open_.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "component")))
+    rest = (one.join(open_, "key").where("node_a < node and component_a <> component").where(alike)
+            .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
+    signed = able.select(F.col("first_id").alias("b"), "n", "bits")
+    rest = (rest.join(signed.toDF("a", "n_a", "bits_a"), "a").join(signed, "b").where(_may_link(percent)).select("a", "b"))
     _linked(rest, segments, percent).write.parquet(f"{folder}/links/step=2")
 
     groups = connected_components(read_links())
