@@ -118,7 +118,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if share < 1:
         usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = measured.join(usable, "doc_id").select("x", "quality").toPandas()
-    model = fit(np.array(rows.x.tolist()).reshape(len(rows), -1), rows.quality.to_numpy())
+    model = fit(np.array(rows.x.tolist()), rows.quality.to_numpy())
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
