@@ -10,7 +10,7 @@ from velomon.plans.sensors import publish_job, reading_ingest_job
 from velomon.plans.stations import landmark_report_job, station_ingest_job
 from velomon.plans.trip_jobs import TYPED_TRIP_SCHEMA, distance_export_job, trip_ingest_job
 from velomon.schemas import PERSON, RAW_READING, RAW_STATION, RAW_TRIP
-from velomon.sources.files import read_json
+from velomon.sources.files import read_csv_exact, read_json_latest, write_csv_new
 
 # Made-up names that stress CSV quoting: commas, quotes, outer spaces,
 # backslashes, non-ASCII letters in composed and decomposed form, empty text.
@@ -69,23 +69,23 @@ def test_json_export_replaces_target_and_reads_back(spark, scratch):
         [(28, "A", 37.33, -121.90, 5, "X", "8/6/2013"), (32, "B", 37.78, -122.40, 7, "X", "x")],
         RAW_STATION)
     out = str(scratch / "json")
-    for _ in range(2):  # the second export replaces the first, made in this run
+    for _ in range(2):  # the second export becomes the current one
         dist = distance_export_job(spark, trips, stations, out)
     d = {r.id: r.dist for r in dist.collect()}
     assert d[1] == pytest.approx(66681.541, abs=1e-3) and d[2] is None
-    typed = {r.id: r for r in read_json(spark, out, TYPED_TRIP_SCHEMA).collect()}
+    typed = {r.id: r for r in read_json_latest(spark, out, TYPED_TRIP_SCHEMA).collect()}
     assert len(typed) == 2 and typed[1].startDate == dt.datetime(2014, 8, 31, 22, 31)
     assert typed[2].startDate is None and typed[2].endTerminal == 99
-    inferred = read_json(spark, out)
+    inferred = read_json_latest(spark, out)
     assert dict(inferred.dtypes)["startDate"] == "string"
     assert dict(inferred.dtypes)["id"] == "bigint"
     assert inferred.filter("id = 1").first().startDate == "2014-08-31T22:31:00.000Z"
-    # A folder that existed before this run is never replaced.
+    # What a folder held before stays.
     existing = scratch / "existing"
     existing.mkdir()
     (existing / "keep.txt").write_text("earlier output")
-    with pytest.raises(Exception):
-        distance_export_job(spark, trips, stations, str(existing))
+    distance_export_job(spark, trips, stations, str(existing))
+    assert read_json_latest(spark, str(existing)).count() == 2
     assert (existing / "keep.txt").read_text() == "earlier output"
 
 
@@ -134,3 +134,30 @@ def test_station_csv_binds_header_by_position(spark, scratch):
     assert got["San Jose"].sum_dockcount == 42
     assert got["San Jose"].avg_lat == pytest.approx(37.335)
     assert got[None].sum_dockcount is None and got[None].avg_lat is None
+
+
+LINE_BREAKS = ["a\rb", "a\r\nb", "\\N", "\\\\N", "a\nb", "", None]
+
+
+@pytest.mark.parametrize("first", LINE_BREAKS)
+def test_exact_csv_keeps_rows_after_any_first_value(spark, scratch, first):
+    rows = [(i, v) for i, v in enumerate([first, *LINE_BREAKS, "plain"])]
+    path = str(scratch / "csv")
+    write_csv_new(spark.createDataFrame(rows, "id int, name string").coalesce(1), path)
+    assert sorted(tuple(r) for r in read_csv_exact(spark, path, "id int, name string").collect()) == rows
+
+
+@pytest.mark.parametrize("source", ["memory", "parquet"])
+def test_strict_ingest_with_one_null_field_commits_nothing(spark, scratch, source):
+    trips = spark.createDataFrame(
+        [(1, 60, "8/31/2014 22:31", "A", 28, "8/31/2014 22:38", "B", 32, 1, "Customer", "1"),
+         (2, 60, "8/31/2014 22:31", "A", None, "8/31/2014 22:38", "B", 32, 1, "Customer", "1")], RAW_TRIP)
+    stations = spark.createDataFrame([(1, "A", 37.0, -122.0, 5, None, "8/6/2013")], RAW_STATION)
+    if source == "parquet":
+        trips.write.parquet(str(scratch / "t"))
+        trips = spark.read.parquet(str(scratch / "t"))
+    for job, rows in ((trip_ingest_job, trips), (station_ingest_job, stations)):
+        target = scratch / job.__name__
+        with pytest.raises(Exception, match="invalid row"):
+            job(rows, str(target / "typed"), str(target / "bad"), strict=True)
+        assert not (target / "typed" / "_SUCCESS").exists() and not (target / "bad").exists()

@@ -12,7 +12,7 @@ from velomon.plans.sensors import publish_job
 from velomon.schemas import RAW_READING
 from velomon.streaming import actions as A
 from velomon.streaming import sensors as S
-from velomon.streaming.runner import read_result_table, run_to_end
+from velomon.streaming.runner import await_all, read_result_table, run_to_end
 
 T = dt.datetime
 
@@ -216,3 +216,23 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
     # The state store of the query has one folder per state partition.
     state = scratch / "ck" / "state" / "0"
     assert sorted(p.name for p in state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+
+
+class EndsBetweenChecks:
+    """Stands for a query that fails right after it was asked for its error."""
+
+    def __init__(self):
+        self.error = None
+
+    def exception(self):
+        return self.error
+
+    @property
+    def isActive(self):
+        self.error = RuntimeError("failed late")
+        return False
+
+
+def test_await_all_reports_a_failure_between_its_checks():
+    with pytest.raises(RuntimeError, match="failed late"):
+        await_all([EndsBetweenChecks()])

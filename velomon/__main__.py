@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import functions as F
+
 from velomon.session import build_session
 
 
@@ -75,7 +77,7 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
     spark = build_session(f"velomon-{args.job}")
     from velomon.schemas import RAW_READING, RAW_STATION, RAW_TRIP
-    from velomon.sources.files import read_csv
+    from velomon.sources.files import read_csv, read_csv_exact
 
     job = args.job
     if job == "station-landmark-report":
@@ -87,7 +89,7 @@ def main(argv=None) -> int:
                                   read_csv(spark, args.stations, RAW_STATION),
                                   args.output, args.day, args.city, args.top,
                                   cache_partitions=args.cache_partitions)
-        spark.read.parquet(paths["top_routes"]).orderBy("count", ascending=False).show(args.top)
+        spark.read.parquet(paths["top_routes"]).orderBy(F.desc("count"), "startTerminal", "endTerminal").show(args.top)
     elif job == "trip-distance-export":
         from velomon.plans.trip_jobs import distance_export_job
         distance_export_job(spark, read_csv(spark, args.trips, RAW_TRIP),
@@ -101,7 +103,7 @@ def main(argv=None) -> int:
                            args.strict)
     elif job == "reading-ingest":
         from velomon.plans.sensors import reading_ingest_job
-        reading_ingest_job(read_csv(spark, args.input, RAW_READING, header=False), args.typed,
+        reading_ingest_job(read_csv_exact(spark, args.input, RAW_READING), args.typed,
                            args.quarantine, args.strict)
     elif job == "people-gap-cleaning":
         from velomon.plans.people import gap_cleaning_job

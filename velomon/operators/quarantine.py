@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def enforce_valid(flagged: DataFrame, valid_col: str = "valid", id_col: str = "id") -> DataFrame:
-    """Strict mode: fail the job at the first row whose ``valid_col`` is false.
+def or_fail(value: F.Column, valid_col: str = "valid", id_col: str = "id") -> F.Column:
+    """``value`` of a valid row; any other row fails the job.
 
-    The check is an expression evaluated inside the tasks, so the whole table
-    is never brought to one place to find the offending row.
+    The check is part of a written column, so no filter can come before it.
     """
     msg = F.concat(F.lit("invalid row, id="), F.coalesce(F.col(id_col).cast("string"), F.lit("null")))
-    return flagged.filter(F.when(~F.col(valid_col), F.raise_error(msg)).otherwise(F.lit(True)))
+    return F.when(F.col(valid_col), value).otherwise(F.raise_error(msg))
 
 
 def write_split(flagged: DataFrame, typed_cols: list, raw: dict[str, F.Column] | list[str],
@@ -29,8 +28,12 @@ def write_split(flagged: DataFrame, typed_cols: list, raw: dict[str, F.Column] |
     commit protocol leaves no output behind.
     """
     if strict:
-        flagged = enforce_valid(flagged, valid_col)
-    flagged.filter(F.col(valid_col)).select(*typed_cols).write.mode("errorifexists").parquet(typed_path)
+        names = flagged.select(*typed_cols).columns
+        first = F.col(typed_cols[0]) if isinstance(typed_cols[0], str) else typed_cols[0]
+        typed = flagged.select(or_fail(first, valid_col).alias(names[0]), *typed_cols[1:])
+    else:
+        typed = flagged.filter(F.col(valid_col)).select(*typed_cols)
+    typed.write.mode("errorifexists").parquet(typed_path)
     raw_cols = [F.col(c) for c in raw] if isinstance(raw, list) else \
         [c.alias(n) for n, c in raw.items()]
     flagged.filter(~F.col(valid_col)).select(*raw_cols).write.mode("errorifexists").parquet(quarantine_path)

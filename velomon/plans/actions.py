@@ -25,7 +25,7 @@ def action_count_by_parameter(spark: SparkSession, table_dir: str, action: str =
                               day: dt.date = dt.date(2016, 10, 3)) -> DataFrame:
     """Rows whose action equals ``action`` exactly and whose time falls on UTC ``day``."""
     use_utc(spark)
-    conform(read_table(spark, table_dir, "door_actions"), ACTION).createOrReplaceTempView("door_actions")
+    conform(read_table(spark, table_dir, "door_actions"), ACTION, by="name").createOrReplaceTempView("door_actions")
     return spark.sql(ACTION_COUNT_SQL, args={"action": action, "day": day})
 
 

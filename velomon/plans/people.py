@@ -18,7 +18,7 @@ from velomon.sources.tables import conform, read_table
 
 
 def _people(spark: SparkSession, table_dir: str) -> DataFrame:
-    return conform(read_table(spark, table_dir, "people"), PERSON)
+    return conform(read_table(spark, table_dir, "people"), PERSON, by="name")
 
 
 def na_drop_any(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from velomon.sources.tables import conform, read_table
 
 def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
-    return conform(read_table(spark, table_dir, "sensor_readings"), RAW_READING)
+    return conform(read_table(spark, table_dir, "sensor_readings"), RAW_READING, by="name")
 
 
 def sensor_state_nodes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -86,7 +86,9 @@ def reading_ingest_job(readings: DataFrame, typed_path: str, quarantine_path: st
 
 
 def reading_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each reading with its typed time, state value and whether it is usable."""
+    """Write the typed and the quarantine table, and flag each reading with its time and state."""
+    folder = run_dir(spark, "reading-ingest")
+    reading_ingest_job(_readings(spark, table_dir), f"{folder}/typed", f"{folder}/quarantine")
     return flag_readings(_readings(spark, table_dir)).select(
         "id", "sensor", F.col("sTimestamp").alias("evTs_time"), "sValue", "valid")
 

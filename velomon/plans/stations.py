@@ -13,12 +13,13 @@ from velomon.plans._sql import TYPED_STATIONS_CTE
 from velomon.schemas import RAW_STATION, STATION_COLUMNS
 from velomon.session import use_utc
 from velomon.sources.files import read_csv
+from velomon.session import run_dir
 from velomon.sources.tables import conform, read_table
 
 
 def _stations(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
-    return conform(read_table(spark, table_dir, "bike_stations"), RAW_STATION)
+    return conform(read_table(spark, table_dir, "bike_stations"), RAW_STATION, by="name")
 
 
 def landmark_report(stations: DataFrame) -> DataFrame:
@@ -166,7 +167,9 @@ def station_ingest_job(stations: DataFrame, typed_path: str, quarantine_path: st
 
 
 def station_ingest_validation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each station with its typed installation date and whether it is usable."""
+    """Write the typed and the quarantine table, and flag each station with its installation date."""
+    folder = run_dir(spark, "station-ingest")
+    station_ingest_job(_stations(spark, table_dir), f"{folder}/typed", f"{folder}/quarantine")
     return flag_stations(_stations(spark, table_dir)).select(
         "id", F.col("installation_typed").alias("installation"), "valid")
 

@@ -17,7 +17,7 @@ def score_totals(tokens: DataFrame) -> DataFrame:
 
 def product_score_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per product, token rows and the sum of their scores."""
-    return score_totals(conform(read_table(spark, table_dir, "token_scores"), TOKEN_SCORE))
+    return score_totals(conform(read_table(spark, table_dir, "token_scores"), TOKEN_SCORE, by="name"))
 
 
 def score_totals_job(spark: SparkSession, tokens_path: str, out_path: str) -> None:

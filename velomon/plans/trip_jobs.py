@@ -30,7 +30,7 @@ from velomon.plans._sql import ENRICHED_TRIPS_CTE, TYPED_TRIPS_CTE
 from velomon.plans.trips import DEMAND_CITY, DEMAND_DAY
 from velomon.schemas import TRIP_COLUMNS
 from velomon.session import run_dir, use_utc
-from velomon.sources.files import read_json, write_json_replacing
+from velomon.sources.files import read_json_latest, write_json_run
 from velomon.sources.tables import read_table
 
 TOP_ROUTES = 10
@@ -175,7 +175,7 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
                         out_path: str) -> DataFrame:
     """Type trips, compute each trip's distance through the SQL function
     registered by name, and write the typed trips as JSON lines to
-    ``out_path``, replacing an export made there earlier in the same run.
+    a new run folder under ``out_path``, which becomes the current export.
     Returns the per-trip distances (not part of the export)."""
     use_utc(spark)
     typed = type_trips(trips)
@@ -189,7 +189,7 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
         FROM typed_trips t
         LEFT JOIN start_stations s ON t.startTerminal = s.start_id
         LEFT JOIN end_stations e ON t.endTerminal = e.end_id""")
-    write_json_replacing(typed, out_path)
+    write_json_run(typed, out_path)
     return dist
 
 
@@ -202,8 +202,9 @@ def trip_distance_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed trips as exported to JSON lines, read back with their schema."""
     trips, stations = _inputs(spark, table_dir)
     path = run_dir(spark, "trip-export")
-    distance_export_job(spark, trips, stations, path)
-    return read_json(spark, path, TYPED_TRIP_SCHEMA)
+    distances = distance_export_job(spark, trips, stations, path)
+    distances.write.parquet(run_dir(spark, "trip-distances"))
+    return read_json_latest(spark, path, TYPED_TRIP_SCHEMA)
 
 
 def trip_json_readback(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def trip_json_readback(spark: SparkSession, table_dir: str) -> DataFrame:
     trips, stations = _inputs(spark, table_dir)
     path = run_dir(spark, "trip-export")
     distance_export_job(spark, trips, stations, path)
-    return read_json(spark, path)
+    return read_json_latest(spark, path)
 
 
 # ---------------------------------------------------------------- registered function
@@ -259,8 +260,10 @@ def trip_ingest_job(trips: DataFrame, typed_path: str, quarantine_path: str,
 
 
 def trip_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every trip row with its typed dates and whether it is valid."""
+    """Write the typed and the quarantine table, and flag every trip row with its typed dates."""
     trips, _ = _inputs(spark, table_dir)
+    folder = run_dir(spark, "trip-ingest")
+    trip_ingest_job(trips, f"{folder}/typed", f"{folder}/quarantine")
     return flag_trips(trips).select("id", F.col("startDate_typed").alias("startDate"),
                                     F.col("endDate_typed").alias("endDate"), "valid")
 

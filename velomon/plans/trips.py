@@ -316,12 +316,11 @@ def preview_rows(spark: SparkSession, table_dir: str, n: int = 20) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_bikes_per_station(spark: SparkSession, table_dir: str,
-                                      rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct bikes per start terminal (HyperLogLog++, mergeable
-    sketches combined per task, so a hot terminal costs one sketch per task)."""
+def approx_distinct_bikes_per_station(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct bikes per start terminal (HyperLogLog sketches, exact for small
+    groups and combined per task, so a hot terminal costs one sketch per task)."""
     return _trips(spark, table_dir).groupBy("startTerminal").agg(
-        F.approx_count_distinct("bikeNum", rsd).cast("double").alias("distinct_bikes"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("bikeNum", 14)).cast("double").alias("distinct_bikes"))
 
 
 def approx_distinct_zipcodes(spark: SparkSession, table_dir: str, rsd: float = 0.01) -> DataFrame:

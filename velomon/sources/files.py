@@ -2,18 +2,22 @@
 
 CSV written here round-trips exactly: null is written as a marker, the empty
 string as a quoted empty field, outer white space is kept, quotes are doubled
-and values holding line breaks are quoted and read back whole. Two limits: a
-text value equal to the null marker reads back as null, and a carriage return
-followed by a line feed inside a value reads back as a line feed alone.
+and values holding line breaks are quoted and read back whole. A text that looks
+like the null marker gets one more backslash when written and loses it when read.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Marker for null in CSV written by these jobs (the usual "\N" of text dumps).
 CSV_NULL = "\\N"
+# Rows of one published file: files with quoted line breaks can't be split.
+ROWS_PER_FILE = 1_000_000
 
 _LOSSLESS_CSV = {
     "sep": ",",
@@ -24,9 +28,32 @@ _LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
+    # Without it, the parser guesses the separator from the first line break it
+    # meets, which may lie inside a value.
+    "lineSep": "\n",
 }
 
 
+def _rewrite_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
+def mark_null_like_texts(df: DataFrame) -> DataFrame:
+    """Add a backslash to texts made of backslashes and an N, so none reads as null."""
+    return _rewrite_texts(df, r"^(\\+N)\z", r"\\$1")
+
+
+def restore_null_like_texts(df: DataFrame) -> DataFrame:
+    """Undo :func:`mark_null_like_texts` on rows read back."""
+    return _rewrite_texts(df, r"^\\(\\+N)\z", "$1")
+
+
+def new_run_id() -> str:
+    """An id that sorts by when it was made."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
              sep: str = ",") -> DataFrame:
     """Read comma-separated text with a fixed schema bound by position.
@@ -44,7 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
 
 def write_csv_new(df: DataFrame, path: str) -> None:
     """Write headerless CSV that reads back exactly; fail if ``path`` exists."""
-    df.write.mode("errorifexists").options(**_LOSSLESS_CSV).csv(path)
+    mark_null_like_texts(df).write.mode("errorifexists").options(**_LOSSLESS_CSV).csv(path)
 
 
 def exact_csv_read_options() -> dict[str, str]:
@@ -60,7 +87,7 @@ def exact_csv_read_options() -> dict[str, str]:
 
 def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV written by :func:`write_csv_new` or :func:`write_csv_per_key`."""
-    return spark.read.schema(schema).options(**exact_csv_read_options()).csv(path)
+    return restore_null_like_texts(spark.read.schema(schema).options(**exact_csv_read_options()).csv(path))
 
 
 def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None = None,
@@ -78,28 +105,27 @@ def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None
     whole.
     """
     dir_column = dir_column or f"dir_{key}"
-    keyed = df.withColumn(dir_column, F.col(key)).withColumn("_pos", F.monotonically_increasing_id())
+    keyed = mark_null_like_texts(df).withColumn(dir_column, F.col(key)).withColumn("_pos", F.monotonically_increasing_id())
     spread = (keyed.repartitionByRange(partitions, F.col(dir_column), F.col("_pos")) if partitions
               else keyed.repartitionByRange(F.col(dir_column), F.col("_pos")))
-    (spread.drop("_pos").write.mode(mode).options(**_LOSSLESS_CSV)
+    (spread.drop("_pos").write.mode(mode).options(**_LOSSLESS_CSV).option("maxRecordsPerFile", ROWS_PER_FILE)
      .partitionBy(dir_column).csv(path))
 
 
-# Output folders this process has written in the current run; only these may
-# be replaced.
-_WRITTEN_THIS_RUN: set[str] = set()
+def write_json_run(df: DataFrame, path: str) -> str:
+    """Write JSON lines to a new ``run=<id>`` folder under ``path`` and return that folder.
 
+    The latest run is the current export; nothing written earlier is removed.
+    """
+    target = f"{path.rstrip('/')}/run={new_run_id()}"
+    df.write.mode("errorifexists").json(target)
+    return target
 
-def write_json_replacing(df: DataFrame, path: str) -> None:
-    """Write JSON lines to ``path``, replacing output that this process wrote
-    there earlier in the same run.
 
-    A folder that existed before the run is never removed: writing to it
-    fails, and the caller picks a new location.
-    """
-    key = path.rstrip("/")
-    df.write.mode("overwrite" if key in _WRITTEN_THIS_RUN else "errorifexists").json(path)
-    _WRITTEN_THIS_RUN.add(key)
+def read_json_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read the most recent export that :func:`write_json_run` made under ``path``."""
+    runs = spark.read.schema("run string").json(path)
+    return read_json(spark, f"{path.rstrip('/')}/run={runs.agg(F.max('run')).first()[0]}", schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

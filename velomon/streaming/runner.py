@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velomon.sources.files import new_run_id
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -59,28 +61,19 @@ def _writer(stream: DataFrame, mode: str, checkpoint: str, name: str | None, onc
     return w
 
 
-def new_run_id() -> str:
-    """A run label that sorts by start time (nanoseconds since the epoch) and
-    is unique."""
-    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-
-
 def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
                        mode: str = "complete", name: str | None = None,
                        once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the full current result of ``stream`` as a parquet table.
 
     Complete (or update) mode has no file sink, so each micro-batch's result
-    is written through ``foreachBatch`` to ``out_path/run=<run id>``: batches
-    of one run replace that run's own folder, and a restarted query (which
-    recomputes the full result from its checkpointed state) starts a new run
-    folder instead of removing anything written before. Read the latest
-    result with :func:`read_result_table`.
+    is written through ``foreachBatch`` to a new folder ``out_path/run=<id>``.
+    The ids sort by time and a folder shows its files when it is complete, so
+    a reader always finds a whole result, also while a batch is written or
+    after a crash. Read the latest with :func:`read_result_table`.
     """
-    target = f"{out_path.rstrip('/')}/run={new_run_id()}"
-
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("errorifexists").parquet(f"{out_path.rstrip('/')}/run={new_run_id()}")
 
     return _start(stream, _writer(stream, mode, checkpoint, name, once).foreachBatch(write_batch),
                   state_partitions)
@@ -130,9 +123,10 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.2) -> None:
         pending = list(queries)
         while pending:
             for q in list(pending):
+                active = q.isActive  # asked first: a query that has ended keeps its error
                 if q.exception() is not None:
                     raise q.exception()
-                if not q.isActive:
+                if not active:
                     pending.remove(q)
             if pending:
                 time.sleep(poll_seconds)

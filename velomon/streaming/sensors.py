@@ -15,7 +15,7 @@ from velomon.operators.sensors import state_feed, with_state
 from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING
 from velomon.session import run_dir, use_utc
-from velomon.sources.files import exact_csv_read_options
+from velomon.sources.files import exact_csv_read_options, restore_null_like_texts
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import (
     default_state_partitions,
@@ -35,7 +35,8 @@ def reading_source(spark: SparkSession, path: str, fmt: str = "csv",
     as the publish job writes it (quotes doubled, null marked), or ``fmt``."""
     use_utc(spark)
     options = exact_csv_read_options() if fmt == "csv" else None
-    return file_stream(spark, path, fmt, RAW_READING, max_files_per_trigger, options=options)
+    stream = file_stream(spark, path, fmt, RAW_READING, max_files_per_trigger, options=options)
+    return restore_null_like_texts(stream) if fmt == "csv" else stream
 
 
 def _table_source(spark: SparkSession, table_dir: str) -> DataFrame:
