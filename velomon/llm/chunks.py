@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomon.llm.hashing import mix, slices, span_hashes, text_bytes
+from velomon.llm.hashing import mix, slices, small_batches, span_hashes, text_bytes
 from velomon.llm.keymatch import _runs, matching_keys, text_size
 from velomon.sources.tables import read_table
 
@@ -65,6 +65,7 @@ def repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     is a passage at any length. Null and empty texts have no bytes; rows without an id keep their
     text and lend nothing.
     """
+    small_batches(docs)
     docs = docs.select("doc_id", "text")
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

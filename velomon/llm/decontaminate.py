@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomon.llm.hashing import _PLACE, Words, mix, slices, text_bytes, words
+from velomon.llm.hashing import _PLACE, Words, mix, slices, small_batches, text_bytes, words
 from velomon.sources.tables import read_table
 
 #: Word positions that count. Items of fewer words than a mask spans use the last one.
@@ -117,6 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matching stretch. Words are split at ASCII white space and compared in lower case. Null and empty
     texts match nothing, and neither do items of fewer than four words.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1

@@ -8,9 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text bytes handled at once: temporaries are a few dozen times as large.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+BATCH_ROWS = 1000
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -50,6 +52,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(df: DataFrame) -> None:
+    """Let the session send at most ``BATCH_ROWS`` rows at once to Python: texts are large rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(df.sparkSession.conf.get(name))
+    if now <= 0 or now > BATCH_ROWS:
+        df.sparkSession.conf.set(name, BATCH_ROWS)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text, or one longer text."""
@@ -130,12 +140,14 @@ def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """``span_hashes`` of every run of ``width`` bytes, by where it starts."""
-    if len(data) < width:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * _powers(_INVERSE, len(sums) - width))
+    """``span_hashes`` of every run of ``width`` bytes, by where it starts; long data goes in pieces."""
+    out = np.zeros(max(0, len(data) - width + 1), np.uint64)
+    for begin in range(0, len(out), SLICE_BYTES):
+        piece = data[begin:begin + SLICE_BYTES + width - 1]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[piece] * _powers(_BASE, len(piece)), out=sums[1:])
+        out[begin:begin + SLICE_BYTES] = mix((sums[width:] - sums[:-width]) * _powers(_INVERSE, len(sums) - width))
+    return out
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

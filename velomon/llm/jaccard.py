@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomon.llm.graph import connected_components
-from velomon.llm.hashing import distinct_shingles, mix, slices
+from velomon.llm.hashing import distinct_shingles, mix, slices, small_batches
 from velomon.llm.keymatch import matching_keys, part_of, text_size
 from velomon.session import run_dir
 from velomon.sources.tables import read_table
@@ -139,6 +139,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     shingle is one shingle. Null and empty texts have none and link with nothing, and rows
     without an id stay alone with a null component. Rows that repeat an id are one document each.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     folder = run_dir(spark, "jaccard")
     docs = docs.select("doc_id", "text")

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velomon.llm.hashing import slices
+from velomon.llm.hashing import slices, small_batches
 from velomon.llm.keymatch import _runs
 from velomon.sources.tables import read_table
 
 #: Documents that the model is fitted on, about.
 SAMPLE_DOCUMENTS = 20_000
 CELL_BITS = 16
+#: Text bytes labelled at once: paths of many texts advance together.
+LABEL_BYTES = 1 << 20
 #: What a change of language costs, in log-likelihood, and what a word in a foreign script does.
 SWITCH, FOREIGN = 12.0, 40.0
 #: A script belongs to a language if so large a share of its letters use it.
@@ -156,12 +158,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
     columns in ``carry``. Null texts and texts without
     a letter are ``und`` with score 0, and so is any text if the model knows no language.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.names, UNDETERMINED], object)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=LABEL_BYTES):
             w = letter_words(batch.column("text").to_pylist())
             n, n_langs = batch.num_rows, len(model.names)
             letters, spans = np.zeros((n, n_langs + 1)), [[] for _ in range(n)]

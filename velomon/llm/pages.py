@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from velomon.llm.hashing import slices
+from velomon.llm.hashing import slices, small_batches
 from velomon.sources.tables import read_table
 
 #: Elements whose content is never text of the page, up to their end tag.
@@ -178,6 +178,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     inside a block becomes one space, and blocks are joined by one. Null and empty pages, and pages
     without an article, have an empty text.
     """
+    small_batches(pages)
     table = np.array(LABELLED_BLOCKS)
     tree = grow_tree(table[:, :-1], table[:, -1].astype(int))
 

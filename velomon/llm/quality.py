@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomon.llm.hashing import LOWER, slices, span_hashes, text_bytes, words
+from velomon.llm.hashing import LOWER, slices, small_batches, span_hashes, text_bytes, words
 from velomon.session import run_dir
 from velomon.sources.tables import read_table
 
@@ -102,6 +102,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     about that many. Labels other than 0 and 1 are ignored. Empty texts are scored like any other; if a
     class has fewer than two rows, every score is the share of ones.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     folder = run_dir(spark, "quality")
 

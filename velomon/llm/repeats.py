@@ -5,7 +5,7 @@ suffixes agree that far. Sorting all suffixes of a corpus needs many times its s
 difference cover picks which are compared first: sampled positions such that any two equal
 strings of ``length`` bytes have a sampled position at the same offset. The sample is the place of the
 smallest hash among the short strings inside each long one, so it depends on content alone and
-takes one position in fourteen rather than two in three.
+takes one position in ten rather than two in three.
 
 1. The sampled suffixes' first ``SEED`` bytes are named by hash and sorted; most occur in one
    document only, and no repeated string goes through them.
@@ -26,16 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velomon.llm.hashing import expand, mix, rolling_hashes, sliding_min, slices, text_bytes
-from velomon.llm.keymatch import COMMON, GROUP_KEYS, _runs, matching_keys, text_size
+from velomon.llm.hashing import expand, mix, rolling_hashes, sliding_min, slices, small_batches, text_bytes
+from velomon.llm.keymatch import COMMON, _runs, matching_keys, text_size
 from velomon.session import run_dir
 from velomon.sources.tables import read_table
 
-LENGTH, SEED = 50, 24
+LENGTH, SEED = 50, 32
 #: Text bytes for each sampled position.
-BYTES_PER_SAMPLE = 14
+BYTES_PER_SAMPLE = 10
 #: Bytes of covered text that a task gathers before it packs them.
-PACK_BYTES = 8_000_000
+PACK_BYTES = 6_000_000
+#: Covered suffixes that a group sorts at once.
+GROUP_SUFFIXES = 1_000_000
 
 _PACKED = "range int, salt int, owners binary, places binary, counts binary, data binary"
 _FOUND = "owner long, places array<int>, counts array<int>, masks array<int>"
@@ -45,6 +47,7 @@ def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     """Sampled positions of each text: row, key, and the first and number of suffixes covered.
 
     A suffix is covered by the smallest seed within its first ``length`` bytes, the first of equals.
+    Keys are hashed again, since smallest values would crowd the first key ranges.
     """
     seeds = rolling_hashes(data, SEED)
     n = len(data) - length + 1
@@ -62,7 +65,7 @@ def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     cover = cover[start]
     row = np.searchsorted(bounds, start, "right") - 1
     first = _runs(cover)
-    return row[first], seeds[cover[first]], start[first], np.diff(np.append(first, len(cover)))
+    return row[first], mix(seeds[cover[first]] + np.uint64(1)), start[first], np.diff(np.append(first, len(cover)))
 
 
 def _pack(owner, place, count, key, texts, length: int, ranges: int) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
 
     ``held`` has ``doc_id, text, keys``: the sampled keys that other documents have as well.
     """
-    ranges = int(n_suffixes // GROUP_KEYS) + 1
+    ranges = int(n_suffixes // GROUP_SUFFIXES) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, n = [], 0
@@ -172,6 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     documents. Null and empty texts have no bytes. Rows without an id
     keep their text and lend nothing; rows that repeat an id don't count against one another.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
     whole = docs.select("doc_id", "text", columns.alias("row"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomon.llm.hashing import slices
+from velomon.llm.hashing import slices, small_batches
 from velomon.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -82,6 +82,7 @@ def token_counts(docs: DataFrame, model_path: str) -> DataFrame:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counter.count(texts), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
+    small_batches(docs)
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return sized.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
