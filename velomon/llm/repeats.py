@@ -13,6 +13,8 @@ takes one position in ten rather than two in three.
    the names of their first ``length`` bytes are sorted in ranges, and neighbours with equal names
    are compared to find the smallest document.
 3. Each document drops the bytes of its suffixes that a smaller document has.
+
+A text that equals an earlier one whole is a copy: it goes by its digest and takes no part.
 """
 
 from __future__ import annotations
@@ -120,6 +122,7 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
             if not len(known):
                 continue
             hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+            hit &= keys.is_valid().to_numpy(zero_copy_only=False)[row]
             row, key, start, count = (x[hit] for x in (row, key, start, count))
             kept.append((batch.column("doc_id").to_numpy()[row], start - bounds[row], count, key, data[expand(start, count + length - 1)]))
             n += len(kept[-1][-1])
@@ -179,22 +182,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     spark = docs.sparkSession
     columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
     whole = docs.select("doc_id", "text", columns.alias("row"))
-    docs = docs.select("doc_id", "text")
     size = text_size(docs)
+    named = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("digest"))
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         row, key, _, _ = _samples(*text_bytes(batch.column("text")), length)
-        return batch.column("doc_id").to_numpy()[row], key
+        return batch.column("digest").to_numpy()[row], key
 
-    named = docs.where("doc_id is not null")
     folder = run_dir(spark, "repeats")
     matching_keys(named, keys, size / BYTES_PER_SAMPLE).write.parquet(f"{folder}/samples")
     shared = spark.read.parquet(f"{folder}/samples")
     n_shared = shared.agg(F.sum(F.size("keys"))).first()[0] or 0
-    per_doc = shared.groupBy(F.col("owner").alias("doc_id")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    found = _repeated_suffixes(docs.join(per_doc, "doc_id"), n_shared * BYTES_PER_SAMPLE, length)
+    same = named.select("doc_id", "digest", F.md5("text").alias("check"))
+    firsts = same.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"))
+    copies = same.join(firsts, ["digest", "check"]).where("doc_id > first_id").select("doc_id").distinct()
+    per_doc = (shared.groupBy(F.col("owner").alias("digest")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
+               .join(firsts, "digest").select(F.col("first_id").alias("doc_id"), "keys"))
+    found = _repeated_suffixes(whole.join(per_doc, "doc_id", "left"), n_shared * BYTES_PER_SAMPLE, length)
     flat = lambda name: F.flatten(F.collect_list(name)).alias(name)
-    found = found.groupBy(F.col("owner").alias("doc_id")).agg(flat("places"), flat("masks"))
+    found = found.groupBy(F.col("owner").alias("doc_id")).agg(flat("places"), flat("masks")).withColumn("copy", F.lit(False))
+    found = found.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -202,8 +209,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
             spans, kept = [], []
             for k, places in enumerate(batch.column("places")):
                 text = data[bounds[k]:bounds[k + 1]]
-                if places.is_valid:
-                    gone = _removed_spans(len(text), places.values.to_numpy(), batch.column("masks")[k].values.to_numpy().view(np.uint32), length)
+                if places.is_valid or batch.column("copy")[k].as_py() and len(text) >= length:
+                    gone = np.array([[0, len(text)]]) if not places.is_valid else _removed_spans(len(text), places.values.to_numpy(), batch.column("masks")[k].values.to_numpy().view(np.uint32), length)
                     stay = np.concatenate(([0], gone.reshape(-1), [len(text)])).reshape(-1, 2)
                     text = np.concatenate([text[a:b] for a, b in stay])
                     spans.append([{"start": a, "end": b} for a, b in gone.tolist()])
