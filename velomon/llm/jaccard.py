@@ -89,11 +89,14 @@ def _commonness(segments: DataFrame) -> np.ndarray:
 
 
 def _postings(segments: DataFrame, percent: int) -> DataFrame:
-    """``key, node, n, typical`` for the rarest shingles of each segment that may reach the similarity.
+    """``key, node, n, typical, size, room`` for the rarest shingles of each segment that may reach the similarity.
 
     Segments that reach it share one of these: a segment of ``n`` has to overlap in
     ``ceil(percent * n / 100)``, so all but that many, and one more, suffice. Shingles that no
-    other document has count as the rarest.
+    other document has count as the rarest. ``size`` is the segment's, and ``room``
+    has how many recurring shingles the document holds in each fragment; in this one, only those
+    from this shingle on, in an order that all segments keep. Two documents whose first common
+    shingle of the fragment this is share at most the smaller ``room`` of each fragment.
     """
     common = segments.sparkSession.sparkContext.broadcast(_commonness(segments))
 
@@ -105,10 +108,24 @@ def _postings(segments: DataFrame, percent: int) -> DataFrame:
             order = np.lexsort((key, common.value[key & ((1 << CELL_BITS) - 1)], row))
             place = np.arange(len(key)) - np.repeat(np.cumsum(held) - held, held)
             take = place < (size - -(-percent * size // 100) + 1 - (size - held))[row]
-            row, key = row[order][take], key[order][take]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *(batch.column(c).take(pa.array(row)) for c in ("node", "n", "typical"))], ["key", "node", "n", "typical"])
+            row, key, left = row[order][take], key[order][take], (held[row] - place)[take]
+            room = batch.column("known").flatten().to_numpy().reshape(len(size), -1)[row]
+            room[np.arange(len(row)), part_of(key.view(np.uint64), FRAGMENT_BITS)] = left
+            ends = pa.array(np.arange(0, room.size + 1, room.shape[1], dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), *(batch.column(c).take(pa.array(row)) for c in ("node", "n", "typical", "size")), pa.ListArray.from_arrays(ends, pa.array(room.reshape(-1)))],
+                ["key", "node", "n", "typical", "size", "room"])
+
+    return (segments.select("node", "n", "typical", "size", "known", "keys")
+            .mapInArrow(rarest, "key long, node long, n long, typical double, size long, room array<int>"))
+
 
-    return segments.select("node", "n", "typical", "size", "keys").mapInArrow(rarest, "key long, node long, n long, typical double")
+def _have_room(percent: int) -> str:
+    """Whether two postings of a shingle leave room for the similarity, in its fragment and in all."""
+    part = f"int(shiftrightunsigned(key, {64 - FRAGMENT_BITS}))"
+    shared = " + ".join(f"least(room[{k}], room_a[{k}])" for k in range(1 << FRAGMENT_BITS))
+    return (f"{100 + percent} * least(room[{part}], room_a[{part}]) >= {percent} * (size + size_a)"
+            f" and {100 + percent} * ({shared}) >= {percent} * (n + n_a)")
 
 
 def _may_link(percent: int) -> str:
@@ -156,12 +173,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
      .groupBy(F.col("owner").alias("node"), "part").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
      .write.parquet(f"{folder}/recurring"))
     recurring = spark.read.parquet(f"{folder}/recurring")
-    able = (recurring.groupBy("node").agg(F.sum(F.size("keys")).alias("known"))
-            .join(nodes, "node").where(F.expr(f"100 * known >= {percent} * n")))
+    in_part = lambda k: F.coalesce(F.sum(F.when(F.col("part") == k, F.size("keys"))), F.lit(0)).cast("int")
+    able = (recurring.groupBy("node").agg(F.sum(F.size("keys")).alias("n_known"), F.array(*map(in_part, range(1 << FRAGMENT_BITS))).alias("known"))
+            .join(nodes, "node").where(F.expr(f"100 * n_known >= {percent} * n")))
     able.write.parquet(f"{folder}/able")
     able = spark.read.parquet(f"{folder}/able")
     (recurring.join(able, "node")
-     .select(F.col("first_id").alias("node"), "part", "n", F.expr("sizes[part]").cast("long").alias("size"), (F.col("known") / F.col("n")).alias("typical"), "keys")
+     .select(F.col("first_id").alias("node"), "part", "n", F.expr("sizes[part]").cast("long").alias("size"), (F.col("n_known") / F.col("n")).alias("typical"), "known", "keys")
      .write.parquet(f"{folder}/segments"))
     segments = spark.read.parquet(f"{folder}/segments")
     _postings(segments, percent).write.parquet(f"{folder}/postings")
@@ -177,11 +195,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     read_links = lambda: spark.read.schema("a long, b long").parquet(f"{folder}/links")
     first = connected_components(read_links())
 
-    placed = postings.join(first, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+    placed = postings.join(first, "node", "left").select("key", "node", "n", "size", "room", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_ = placed.join(split, "key")
-    one = open_.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "component")))
-    rest = (one.join(open_, "key").where("node_a < node and component_a <> component").where(alike)
+    one = open_.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "size", "room", "component")))
+    rest = (one.join(open_, "key").where("node_a < node and component_a <> component").where(alike).where(_have_room(percent))
             .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
     signed = able.select(F.col("first_id").alias("b"), "n", "bits")
     rest = (rest.join(signed.toDF("a", "n_a", "bits_a"), "a").join(signed, "b").where(_may_link(percent)).select("a", "b"))
