@@ -89,6 +89,7 @@ CASES = {
     "station_hourly_net_flow": (trips.station_hourly_net_flow, trips.STATION_HOURLY_NET_FLOW_SQL),
     "landmark_daily_utilisation": (trips.landmark_daily_utilisation,
                                    trips.LANDMARK_DAILY_UTILISATION_SQL),
+    "station_dock_pressure": (trips.station_dock_pressure, trips.STATION_DOCK_PRESSURE_SQL),
     "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
     "sensor_gap_report": (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
 }

@@ -394,6 +394,54 @@ SELECT terminal, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS
 FROM moves WHERE terminal IS NOT NULL GROUP BY terminal, hour"""
 
 
+# Share of its docks that a half-full station gains or loses before it is full or empty.
+PRESSURE_THRESHOLD = 0.5
+
+
+def station_dock_pressure(spark: SparkSession, table_dir: str,
+                          threshold: float = PRESSURE_THRESHOLD) -> DataFrame:
+    """Per station and clock hour (UTC) with a departure or arrival: the net
+    change of bikes relative to the station's docks, to find stations that
+    run ``full`` or ``empty``.
+
+    Trips shrink to one row per (terminal, hour) before the stations join.
+    Terminals without a station are left out; a station without docks has no
+    pressure. Stations listed twice count once, with their larger dock count.
+    """
+    moves = _kept(spark, table_dir).select(F.expr(
+        "stack(2, startTerminal, date_trunc('HOUR', startDate), 1, 0, "
+        "endTerminal, date_trunc('HOUR', endDate), 0, 1) AS (station_id, hour_start, dep, arr)"))
+    flow = (moves.filter(F.col("station_id").isNotNull())
+            .groupBy("station_id", "hour_start")
+            .agg(F.sum("dep").cast("bigint").alias("departures"),
+                 F.sum("arr").cast("bigint").alias("arrivals")))
+    docks = (_stations(spark, table_dir).groupBy(F.col("id").alias("station_id"))
+             .agg(F.max("dockcount").alias("dockcount")))
+    net = F.col("arrivals") - F.col("departures")
+    pressure = F.when(F.col("dockcount") > 0, net / F.col("dockcount"))
+    return flow.join(sized_broadcast(docks), "station_id").select(
+        F.col("station_id").cast("bigint").alias("station_id"), "hour_start", "departures", "arrivals",
+        net.alias("net"), "dockcount", pressure.alias("pressure"),
+        F.when(pressure >= threshold, "full").when(pressure <= -threshold, "empty").alias("flag"))
+
+
+STATION_DOCK_PRESSURE_SQL = f"""WITH {KEPT_TRIPS_CTE},
+moves AS (
+  SELECT startTerminal AS station_id, date_trunc('hour', startDate) AS hour_start, 1 AS dep, 0 AS arr
+  FROM kept_trips
+  UNION ALL
+  SELECT endTerminal, date_trunc('hour', endDate), 0, 1 FROM kept_trips),
+flow AS (SELECT station_id, hour_start, CAST(sum(dep) AS BIGINT) AS departures,
+                CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+         FROM moves GROUP BY ALL),
+docks AS (SELECT id AS station_id, max(dockcount) AS dockcount FROM bike_stations GROUP BY id),
+pressed AS (SELECT *, CASE WHEN dockcount > 0 THEN net / dockcount END AS pressure
+            FROM flow JOIN docks USING (station_id))
+SELECT CAST(station_id AS BIGINT) AS station_id, hour_start, departures, arrivals, net, dockcount, pressure,
+       CASE WHEN pressure >= 0.5 THEN 'full' WHEN pressure <= -0.5 THEN 'empty' END AS flag
+FROM pressed"""
+
+
 def landmark_daily_utilisation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per start landmark and UTC start day: kept trips, docks installed at
     the landmark's stations, and trips per dock, to compare cities of
@@ -435,7 +483,9 @@ def bike_rebalancing_moves(spark: SparkSession, table_dir: str,
     spread over many tasks. Repeated copies of a trip are collapsed first,
     because a trip followed by its own copy is not a move. Rows: bikeNum, the
     id of the trip after the move, the terminals moved from and to, and the
-    idle seconds between the previous end and this start.
+    idle seconds between the previous end and this start. ``overlapping``
+    marks trips that start before the previous one ended: their records
+    contradict each other, so they show no move.
     """
     kept = (_kept(spark, table_dir)
             .select("bikeNum", "id", "startDate", "startTerminal", "endDate", "endTerminal")
@@ -448,7 +498,8 @@ def bike_rebalancing_moves(spark: SparkSession, table_dir: str,
     idle = (F.unix_micros("startDate") - F.unix_micros("prev_endDate")) / F.lit(1_000_000.0)
     return seq.filter(moved).select(
         "bikeNum", "id", F.col("prev_endTerminal").alias("from_terminal"),
-        F.col("startTerminal").alias("to_terminal"), idle.alias("idle_seconds"))
+        F.col("startTerminal").alias("to_terminal"), idle.alias("idle_seconds"),
+        (idle < 0).alias("overlapping"))
 
 
 BIKE_REBALANCING_MOVES_SQL = f"""WITH {KEPT_TRIPS_CTE},
@@ -458,6 +509,7 @@ seq AS (SELECT *, lag(endTerminal) OVER w AS prev_end, lag(endDate) OVER w AS pr
                row_number() OVER w AS rn
         FROM trips WINDOW w AS (PARTITION BY bikeNum ORDER BY startDate, id))
 SELECT bikeNum, id, prev_end AS from_terminal, startTerminal AS to_terminal,
-       (epoch_us(startDate) - epoch_us(prev_end_date)) / 1000000.0 AS idle_seconds
+       (epoch_us(startDate) - epoch_us(prev_end_date)) / 1000000.0 AS idle_seconds,
+       startDate < prev_end_date AS overlapping
 FROM seq WHERE rn > 1 AND prev_end IS NOT NULL AND startTerminal IS NOT NULL
   AND prev_end <> startTerminal"""
