@@ -139,6 +139,9 @@ FROM sensor_readings"""
 # per-bucket summary is ordered across a sensor's whole history.
 CHANGE_BUCKET_SECONDS = 60
 
+# Readings with an earlier time were sent in another unit than microseconds.
+EARLIEST_READING = "2000-01-01"
+
 
 def state_changes(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
     """Readings whose state value differs (null-safe) from the sensor's
@@ -182,6 +185,8 @@ def door_open_periods(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_S
     first door reading or one whose state differs from the previous reading's;
     the period ends at the next transition (``closed_at`` and ``closed_by``
     are null while the door is still open at the end of the data).
+    ``mistimed`` marks periods that start before ``EARLIEST_READING``: their
+    time is wrongly scaled, so their length says nothing.
     """
     s = with_state(readings.filter(F.col("sType") == F.lit("door"))).select(
         "sensor", "id", "sTimestamp", "sValue").dropDuplicates()
@@ -194,7 +199,8 @@ def door_open_periods(readings: DataFrame, bucket_seconds: int = CHANGE_BUCKET_S
     return nxt.filter(F.col("sValue") == F.lit("open")).select(
         "sensor", F.col("id").alias("open_id"), F.col("sTimestamp").alias("opened_at"),
         closed_at.alias("closed_at"), F.when(F.col("has_next"), F.col("next_sValue")).alias("closed_by"),
-        ((F.unix_micros(closed_at) - F.unix_micros("sTimestamp")) / F.lit(1_000_000.0)).alias("open_seconds"))
+        ((F.unix_micros(closed_at) - F.unix_micros("sTimestamp")) / F.lit(1_000_000.0)).alias("open_seconds"),
+        (F.col("sTimestamp") < F.lit(EARLIEST_READING).cast("timestamp")).alias("mistimed"))
 
 
 def sensor_door_open_durations(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -212,7 +218,8 @@ transitions AS (SELECT sensor, id, sTimestamp, sValue FROM seq
 nxt AS (SELECT *, lead(sTimestamp) OVER w2 AS closed_at, lead(sValue) OVER w2 AS closed_by
         FROM transitions WINDOW w2 AS (PARTITION BY sensor ORDER BY sTimestamp, id))
 SELECT sensor, id AS open_id, sTimestamp AS opened_at, closed_at, closed_by,
-       (epoch_us(closed_at) - epoch_us(sTimestamp)) / 1000000.0 AS open_seconds
+       (epoch_us(closed_at) - epoch_us(sTimestamp)) / 1000000.0 AS open_seconds,
+       sTimestamp < TIMESTAMP '{EARLIEST_READING}' AS mistimed
 FROM nxt WHERE sValue = 'open'"""
 
 
@@ -247,37 +254,55 @@ def sensor_reading_lateness(spark: SparkSession, table_dir: str) -> DataFrame:
     return reading_lateness_profile(read_table(spark, table_dir, "sensor_readings"))
 
 
-# Silence between two readings of one sensor that counts as a gap.
-GAP_SECONDS = 600
+# Silence between two readings of one sensor that counts as a gap: at least so
+# many seconds, and so many times the sensor's own mean interval.
+GAP_SECONDS, GAP_INTERVALS = 600, 5
 
 
 def reading_gaps(readings: DataFrame, min_gap_seconds: int = GAP_SECONDS,
+                 min_intervals: int = GAP_INTERVALS,
                  bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
-    """Silences longer than ``min_gap_seconds`` between consecutive readings of
-    a sensor, in (time, id) order: sensor, the id of the reading that ends the
-    gap, gap start and end times and its length in seconds. Copies are
-    collapsed first; the previous reading may lie many empty buckets back."""
+    """Unusual silences between consecutive readings of a sensor, in (time, id) order.
+
+    A silence counts when it is longer than ``min_gap_seconds`` and than
+    ``min_intervals`` times the sensor's mean interval, so a sensor that
+    reports rarely isn't taken for dead. Readings from before
+    ``EARLIEST_READING`` carry a wrongly scaled time: they take no part, and
+    ``mistimed_readings`` counts them per sensor. Copies are collapsed first;
+    the previous reading may lie many empty buckets back.
+    """
     s = with_state(readings).select("sensor", "id", "sTimestamp").dropDuplicates()
-    seq = with_neighbour(s, "sensor", "sTimestamp", "id", ["sTimestamp"], bucket_seconds)
+    timely = F.col("sTimestamp") >= F.lit(EARLIEST_READING).cast("timestamp")
+    micros = F.when(timely, F.unix_micros("sTimestamp"))
+    usual = s.groupBy("sensor").agg(
+        F.try_divide(F.max(micros) - F.min(micros), (F.count(micros) - 1) * F.lit(1_000_000.0)).alias("usual_seconds"),
+        F.count(F.when(~timely, 1)).alias("mistimed_readings"))
+    seq = with_neighbour(s.filter(timely), "sensor", "sTimestamp", "id", ["sTimestamp"], bucket_seconds)
     gap = (F.unix_micros("sTimestamp") - F.unix_micros("prev_sTimestamp")) / F.lit(1_000_000.0)
     return (seq.filter(F.col("has_prev")).withColumn("gap_seconds", gap)
             .filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+            .join(usual, "sensor").filter(F.col("gap_seconds") > min_intervals * F.col("usual_seconds"))
             .select("sensor", "id", F.col("prev_sTimestamp").alias("gap_start"),
-                    F.col("sTimestamp").alias("gap_end"), "gap_seconds"))
+                    F.col("sTimestamp").alias("gap_end"), "gap_seconds", "mistimed_readings"))
 
 
 def sensor_gap_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per sensor, silences of more than ten minutes between readings - a
-    sign of a dead or disconnected sensor."""
+    """Per sensor, silences far longer than its usual interval - a sign of a
+    dead or disconnected sensor."""
     return reading_gaps(_readings(spark, table_dir))
 
 
 SENSOR_GAP_REPORT_SQL = f"""WITH {READING_STATES_CTE},
-r AS (SELECT DISTINCT sensor, id, sTimestamp FROM states
-      WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL),
+r AS (SELECT DISTINCT sensor, id, sTimestamp, sTimestamp >= TIMESTAMP '{EARLIEST_READING}' AS timely
+      FROM states WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL),
+usual AS (SELECT sensor, count(*) FILTER (NOT timely) AS mistimed_readings,
+                 (max(epoch_us(sTimestamp)) FILTER (timely) - min(epoch_us(sTimestamp)) FILTER (timely))
+                 / (nullif(count(*) FILTER (timely) - 1, 0) * 1000000.0) AS usual_seconds
+          FROM r GROUP BY sensor),
 seq AS (SELECT *, lag(sTimestamp) OVER (PARTITION BY sensor ORDER BY sTimestamp, id) AS prev_ts
-        FROM r)
-SELECT sensor, id, prev_ts AS gap_start, sTimestamp AS gap_end,
-       (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
-FROM seq WHERE prev_ts IS NOT NULL
-  AND (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 > 600"""
+        FROM r WHERE timely),
+gaps AS (SELECT *, (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
+         FROM seq WHERE prev_ts IS NOT NULL)
+SELECT sensor, id, prev_ts AS gap_start, sTimestamp AS gap_end, gap_seconds, mistimed_readings
+FROM gaps JOIN usual USING (sensor)
+WHERE gap_seconds > {GAP_SECONDS} AND gap_seconds > {GAP_INTERVALS} * usual_seconds"""
