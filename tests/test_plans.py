@@ -131,3 +131,13 @@ def test_neighbour_windows_partition_by_key_and_bucket(spark, sf001):
     plan = plan_of(trips.bike_rebalancing_moves(spark, sf001))
     assert any("_bucket" in e and "bikeNum" in e
                for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan))
+
+
+def test_queries_leave_the_callers_views_alone(spark, sf001):
+    from velomon.plans import actions, trip_jobs
+
+    before = {t.name for t in spark.catalog.listTables()}
+    for query in (trip_jobs.join_by_station_name, trip_jobs.join_chained_views,
+                  trip_jobs.square_by_sql, trip_jobs.trip_distance_export, actions.action_count_by_parameter):
+        assert query(spark, sf001).count() > 0
+    assert {t.name for t in spark.catalog.listTables()} == before

@@ -15,7 +15,7 @@ from velomon.sources.tables import conform, read_table
 # Values are bound by name; Spark never splices them into the SQL text, so a
 # value holding quotes is matched literally.
 ACTION_COUNT_SQL = """
-SELECT count(*) AS n FROM door_actions
+SELECT count(*) AS n FROM {actions}
 WHERE action = :action
   AND time >= CAST(:day AS TIMESTAMP)
   AND time < CAST(date_add(:day, 1) AS TIMESTAMP)"""
@@ -25,8 +25,8 @@ def action_count_by_parameter(spark: SparkSession, table_dir: str, action: str =
                               day: dt.date = dt.date(2016, 10, 3)) -> DataFrame:
     """Rows whose action equals ``action`` exactly and whose time falls on UTC ``day``."""
     use_utc(spark)
-    conform(read_table(spark, table_dir, "door_actions"), ACTION, by="name").createOrReplaceTempView("door_actions")
-    return spark.sql(ACTION_COUNT_SQL, args={"action": action, "day": day})
+    actions = conform(read_table(spark, table_dir, "door_actions"), ACTION, by="name")
+    return spark.sql(ACTION_COUNT_SQL, args={"action": action, "day": day}, actions=actions)
 
 
 ACTION_COUNT_BY_PARAMETER_SQL = """SELECT count(*) AS n FROM door_actions

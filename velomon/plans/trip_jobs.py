@@ -134,12 +134,10 @@ def enriched_trips_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def join_by_station_name(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each trip with every station whose name equals its start station name."""
     trips, stations = _inputs(spark, table_dir)
-    trips.createOrReplaceTempView("bike_trips")
-    sized_broadcast(stations).createOrReplaceTempView("bike_stations")
     return spark.sql("""
         SELECT t.id, t.startStation, s.id AS station_id, s.landmark AS station_landmark
-        FROM bike_trips t, bike_stations s
-        WHERE t.startStation = s.name""")
+        FROM {trips} t, {stations} s
+        WHERE t.startStation = s.name""", trips=trips, stations=sized_broadcast(stations))
 
 
 JOIN_BY_STATION_NAME_SQL = """SELECT t.id, t.startStation, s.id AS station_id,
@@ -149,18 +147,17 @@ FROM bike_trips t JOIN bike_stations s ON t.startStation = s.name"""
 
 def join_chained_views(spark: SparkSession, table_dir: str) -> DataFrame:
     """Trips matched to stations by start name, then again by end name, through
-    a named view of the first match."""
+    a view of the first match."""
     trips, stations = _inputs(spark, table_dir)
-    trips.createOrReplaceTempView("bike_trips")
-    sized_broadcast(stations).createOrReplaceTempView("bike_stations")
-    spark.sql("""
+    stations = sized_broadcast(stations)
+    by_start_name = spark.sql("""
         SELECT t.id, t.endStation, s.id AS start_station_id
-        FROM bike_trips t, bike_stations s
-        WHERE t.startStation = s.name""").createOrReplaceTempView("trips_by_start_name")
+        FROM {trips} t, {stations} s
+        WHERE t.startStation = s.name""", trips=trips, stations=stations)
     return spark.sql("""
         SELECT v.id, v.start_station_id, e.id AS end_station_id
-        FROM trips_by_start_name v, bike_stations e
-        WHERE v.endStation = e.name""")
+        FROM {by_start_name} v, {stations} e
+        WHERE v.endStation = e.name""", by_start_name=by_start_name, stations=stations)
 
 
 JOIN_CHAINED_VIEWS_SQL = """SELECT t.id, s.id AS start_station_id, e.id AS end_station_id
@@ -180,15 +177,13 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
     use_utc(spark)
     typed = type_trips(trips)
     fn = register_haversine(spark)
-    typed.createOrReplaceTempView("typed_trips")
     side = sized_broadcast(type_stations(stations))
-    prefix_columns(side, "start_").createOrReplaceTempView("start_stations")
-    prefix_columns(side, "end_").createOrReplaceTempView("end_stations")
     dist = spark.sql(f"""
         SELECT t.id, {fn}(s.start_lat, s.start_lon, e.end_lat, e.end_lon) AS dist
-        FROM typed_trips t
-        LEFT JOIN start_stations s ON t.startTerminal = s.start_id
-        LEFT JOIN end_stations e ON t.endTerminal = e.end_id""")
+        FROM {{typed}} t
+        LEFT JOIN {{starts}} s ON t.startTerminal = s.start_id
+        LEFT JOIN {{ends}} e ON t.endTerminal = e.end_id""",
+        typed=typed, starts=prefix_columns(side, "start_"), ends=prefix_columns(side, "end_"))
     write_json_run(typed, out_path)
     return dist
 
@@ -229,8 +224,7 @@ def square_by_sql(spark: SparkSession, table_dir: str) -> DataFrame:
     """The same result through SQL text calling the registered function."""
     trips, _ = _inputs(spark, table_dir)
     name = register_square(spark)
-    trips.createOrReplaceTempView("bike_trips")
-    return spark.sql(f"SELECT id, duration, {name}(duration) AS duration_squared FROM bike_trips")
+    return spark.sql(f"SELECT id, duration, {name}(duration) AS duration_squared FROM {{trips}}", trips=trips)
 
 
 REGISTERED_SQUARE_FUNCTION_SQL = """SELECT id, duration,
