@@ -3,6 +3,8 @@
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def test_neighbours_of_a_small_table_are_exact(spark):
         assert np.allclose([found[k][1] for k in range(1, 6)], score[order])
 
 
+def test_neighbours_of_a_larger_table_are_found(spark, scratch):
+    x = np.random.default_rng(4).normal(size=(200_000, 64)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    path = str(scratch / "vectors.parquet")
+    pq.write_table(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(x.reshape(-1), 64).cast(pa.list_(pa.float32()))}), path, row_group_size=25_000)
+    asked = np.arange(0, len(x), 1000)
+    score = x[asked] @ x.T
+    score[np.arange(len(asked)), asked] = -1
+    true = {(int(q), int(i)) for q, near in zip(asked, np.argsort(-score, axis=1)[:, :5]) for i in near}
+    found = {(r.query_id, r.vec_id) for r in nearest(spark.read.parquet(path), F.col("vec_id") % 1000 == 0, 5).collect()}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
 def test_spliced_counts_equal_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)

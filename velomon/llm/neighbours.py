@@ -6,8 +6,8 @@ that are close in a projection are rows close together. A query is compared with
 it on every curve, and the best of all curves are ranked again by the exact cosine.
 
 Equal vectors are one row with their smallest ids, which are all that a ranking can name, so any
-number of copies takes one place on a curve. Windows have the same width on any table; more curves
-raise the recall on larger ones.
+number of copies takes one place on a curve. The more vectors there are, the more of them lie
+between two neighbours on a curve, so windows widen with the table to keep the recall.
 """
 
 from __future__ import annotations
@@ -25,18 +25,27 @@ from velomon.llm.hilbert import hilbert_positions
 from velomon.session import run_dir
 from velomon.sources.tables import read_table
 
-CURVES, WINDOW = 32, 384
+CURVES = 32
+#: Rows of a window on tables of up to ``WINDOW_VECTORS``, and the power of the size by which it grows.
+WINDOW, WINDOW_VECTORS, WINDOW_GROWTH = 384, 50_000, 0.85
 #: Directions of a curve's projection, and bits of its grid in each.
 DIRECTIONS, BITS = 8, 3
 #: Candidates that a window and a query keep beyond the neighbours asked for.
 SPARE = 4
-#: Rows that a task of an ordering holds.
-TASK_ROWS = 40_000
+#: Rows that a task of an ordering holds, and windows at least.
+TASK_ROWS, TASK_WINDOWS = 40_000, 8
+#: Scores that are held at once.
+SCORES = 1 << 23
 
 _PLACED = "id long, asked boolean, unit binary, curve int, key long"
 _FOUND = "query long, found long, score float, seam int, curve int, side int, id long, asked boolean, unit binary"
 
 
+def window_rows(vectors: int) -> int:
+    """Rows of a window that keep nine in ten true neighbours of evenly spread 64-dimensional vectors."""
+    return math.ceil(WINDOW * max(1.0, vectors / WINDOW_VECTORS) ** WINDOW_GROWTH)
+
+
 def _curve_keys(unit: np.ndarray, curve: int) -> np.ndarray:
     n_dims = unit.shape[1]
     random = np.random.default_rng([n_dims, curve])
@@ -80,6 +89,12 @@ def _best(query_ids, query_units, ids, units, keep: int) -> pa.RecordBatch:
         ["query", "found", "score", "seam", "curve", "side", "id", "asked", "unit"])
 
 
+def _compare(query_ids, query_units, ids, units, keep: int) -> Iterator[pa.RecordBatch]:
+    step = max(1, SCORES // len(ids))
+    for at in range(0, len(query_ids), step):
+        yield _best(query_ids[at:at + step], query_units[at:at + step], ids, units, keep)
+
+
 def _units(column) -> np.ndarray:
     values = column.to_pylist()
     return np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1)
@@ -98,8 +113,7 @@ def _search(window: int, keep: int):
             for at in range(0, len(ids), window):
                 query = at + np.flatnonzero(asked[at:at + window])
                 near = slice(max(0, at - window), at + 2 * window)
-                if len(query):
-                    yield _best(ids[query], units[query], ids[near], units[near], keep)
+                yield from _compare(ids[query], units[query], ids[near], units[near], keep)
             for side, seam, edge in ((0, part, slice(max(0, len(ids) - window), len(ids))), (1, part - 1, slice(0, window))):
                 if (end == len(curve)) if side == 0 else (begin == 0):
                     held = rows.slice(edge.start, edge.stop - edge.start)
@@ -115,21 +129,22 @@ def _across(keep: int):
     def across(rows: pa.Table) -> pa.Table:
         side, asked = rows.column("side").to_numpy(), rows.column("asked").to_numpy()
         ids, units = rows.column("id").to_numpy(), _units(rows.column("unit"))
-        found = [_best(ids[(side == a) & asked], units[(side == a) & asked], ids[side != a], units[side != a], keep)
-                 for a in (0, 1) if ((side == a) & asked).any() and (side != a).any()]
+        found = [x for a in (0, 1) if (side != a).any()
+                 for x in _compare(ids[(side == a) & asked], units[(side == a) & asked], ids[side != a], units[side != a], keep)]
         schema = pa.schema([("query", pa.int64()), ("found", pa.int64()), ("score", pa.float32())])
         return pa.Table.from_batches([x.select(["query", "found", "score"]) for x in found], schema)
     return across
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int, curves: int = CURVES, window: int = WINDOW) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int, curves: int = CURVES, window: int | None = None) -> DataFrame:
     """The ``k`` vectors found nearest to each query by cosine, itself left out.
 
     ``vectors`` has ``vec_id long, embedding array<float>``; other columns are ignored. Queries are the
     rows where ``is_query`` holds, candidates all rows. Returns ``query_id, rank, vec_id, score``, the
     nearest first and equal scores by smaller id. Vectors that are null, empty or zero or hold a
     null or a non-finite number take no part. Vectors of different lengths never meet. A query with
-    fewer than ``k`` candidates in its windows gets those.
+    fewer than ``k`` candidates in its windows gets those. Windows have ``window`` rows, by default as
+    many as the number of distinct vectors asks for.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "nearest")
@@ -144,7 +159,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, curves: int = CURVES,
      .withColumn("asked", F.col("asked").isNotNull()).write.parquet(f"{folder}/vectors"))
     known = spark.read.parquet(f"{folder}/vectors")
 
-    tasks = known.count() * curves // TASK_ROWS + 1
+    n_vectors = known.count()
+    window = window or window_rows(n_vectors)
+    tasks = n_vectors * curves // max(TASK_ROWS, TASK_WINDOWS * window) + 1
     keep = k + SPARE
     (known.select("id", "asked", "vector").mapInArrow(_place(curves), _PLACED)
      .repartitionByRange(tasks, "curve", "key", "id").sortWithinPartitions("curve", "key", "id")
