@@ -25,8 +25,14 @@ LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop texts without a letter and texts that are in no language for the most part."""
-    labels = label_languages(docs, train(docs), carry=tuple(docs.columns))
+    """Drop texts without a letter and texts that are in no language for the most part.
+
+    Where no row names its language, none can be told from another, and all texts with letters stay.
+    """
+    model = train(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labels = label_languages(docs, model, carry=tuple(docs.columns))
     return labels.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("row.*")
 
 
