@@ -188,6 +188,19 @@ def test_door_open_periods_across_buckets_match_brute_force(spark):
     assert [g[:2] for g in got] == [(1, 1), (1, 4), (1, 6), (1, 8), (2, 22)]
 
 
+def test_silence_of_a_sensor_with_few_readings_is_found(spark):
+    from velomon.plans.sensors import reading_gaps
+    from velomon.schemas import RAW_READING
+    base = 1476000000
+    # Made-up readings a minute apart: sensor 1 is silent once for a day, sensor 2 for a day and
+    # for an hour, and sensor 3 reports once an hour.
+    times = {1: [0, 60, 120, 86_520], 2: [0, 60, 120, 180, 240, 300, 86_700, 86_760, 90_360], 3: [0, 3600, 7200, 10_800]}
+    rows = [(k, sensor, "temp", str((base + t) * 1_000_000), "Double", "50")
+            for sensor, seconds in times.items() for k, t in enumerate(seconds)]
+    got = {(r.sensor, r.id, r.gap_seconds) for r in reading_gaps(spark.createDataFrame(rows, RAW_READING)).collect()}
+    assert got == {(1, 3, 86_400.0), (2, 6, 86_400.0), (2, 8, 3600.0)}
+
+
 def test_lateness_profile_matches_a_scan_in_file_order(spark, odd_dir, scratch):
     import pyarrow.parquet as pq
 

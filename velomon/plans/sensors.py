@@ -255,7 +255,7 @@ def sensor_reading_lateness(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 # Silence between two readings of one sensor that counts as a gap: at least so
-# many seconds, and so many times the sensor's own mean interval.
+# many seconds, and so many times the sensor's own median interval.
 GAP_SECONDS, GAP_INTERVALS = 600, 5
 
 
@@ -265,23 +265,22 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = GAP_SECONDS,
     """Unusual silences between consecutive readings of a sensor, in (time, id) order.
 
     A silence counts when it is longer than ``min_gap_seconds`` and than
-    ``min_intervals`` times the sensor's mean interval, so a sensor that
-    reports rarely isn't taken for dead. Readings from before
+    ``min_intervals`` times the sensor's median interval, so a sensor that
+    reports rarely isn't taken for dead, and long silences don't hide others. Readings from before
     ``EARLIEST_READING`` carry a wrongly scaled time: they take no part, and
     ``mistimed_readings`` counts them per sensor. Copies are collapsed first;
     the previous reading may lie many empty buckets back.
     """
     s = with_state(readings).select("sensor", "id", "sTimestamp").dropDuplicates()
     timely = F.col("sTimestamp") >= F.lit(EARLIEST_READING).cast("timestamp")
-    micros = F.when(timely, F.unix_micros("sTimestamp"))
-    usual = s.groupBy("sensor").agg(
-        F.try_divide(F.max(micros) - F.min(micros), (F.count(micros) - 1) * F.lit(1_000_000.0)).alias("usual_seconds"),
-        F.count(F.when(~timely, 1)).alias("mistimed_readings"))
+    mistimed = s.groupBy("sensor").agg(F.count(F.when(~timely, 1)).alias("mistimed_readings"))
     seq = with_neighbour(s.filter(timely), "sensor", "sTimestamp", "id", ["sTimestamp"], bucket_seconds)
     gap = (F.unix_micros("sTimestamp") - F.unix_micros("prev_sTimestamp")) / F.lit(1_000_000.0)
-    return (seq.filter(F.col("has_prev")).withColumn("gap_seconds", gap)
-            .filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+    gaps = seq.filter(F.col("has_prev")).withColumn("gap_seconds", gap)
+    usual = gaps.groupBy("sensor").agg(F.percentile_approx("gap_seconds", 0.5).alias("usual_seconds"))
+    return (gaps.filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
             .join(usual, "sensor").filter(F.col("gap_seconds") > min_intervals * F.col("usual_seconds"))
+            .join(mistimed, "sensor")
             .select("sensor", "id", F.col("prev_sTimestamp").alias("gap_start"),
                     F.col("sTimestamp").alias("gap_end"), "gap_seconds", "mistimed_readings"))
 
@@ -295,14 +294,12 @@ def sensor_gap_report(spark: SparkSession, table_dir: str) -> DataFrame:
 SENSOR_GAP_REPORT_SQL = f"""WITH {READING_STATES_CTE},
 r AS (SELECT DISTINCT sensor, id, sTimestamp, sTimestamp >= TIMESTAMP '{EARLIEST_READING}' AS timely
       FROM states WHERE sensor IS NOT NULL AND sTimestamp IS NOT NULL),
-usual AS (SELECT sensor, count(*) FILTER (NOT timely) AS mistimed_readings,
-                 (max(epoch_us(sTimestamp)) FILTER (timely) - min(epoch_us(sTimestamp)) FILTER (timely))
-                 / (nullif(count(*) FILTER (timely) - 1, 0) * 1000000.0) AS usual_seconds
-          FROM r GROUP BY sensor),
+mistimed AS (SELECT sensor, count(*) FILTER (NOT timely) AS mistimed_readings FROM r GROUP BY sensor),
 seq AS (SELECT *, lag(sTimestamp) OVER (PARTITION BY sensor ORDER BY sTimestamp, id) AS prev_ts
         FROM r WHERE timely),
 gaps AS (SELECT *, (epoch_us(sTimestamp) - epoch_us(prev_ts)) / 1000000.0 AS gap_seconds
-         FROM seq WHERE prev_ts IS NOT NULL)
+         FROM seq WHERE prev_ts IS NOT NULL),
+usual AS (SELECT sensor, quantile_disc(gap_seconds, 0.5) AS usual_seconds FROM gaps GROUP BY sensor)
 SELECT sensor, id, prev_ts AS gap_start, sTimestamp AS gap_end, gap_seconds, mistimed_readings
-FROM gaps JOIN usual USING (sensor)
+FROM gaps JOIN usual USING (sensor) JOIN mistimed USING (sensor)
 WHERE gap_seconds > {GAP_SECONDS} AND gap_seconds > {GAP_INTERVALS} * usual_seconds"""
