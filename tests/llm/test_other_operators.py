@@ -29,6 +29,15 @@ def test_article_without_its_surroundings(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and set(got) == {1, 2, 3, 4}
 
 
+def test_notices_go_from_a_page_without_telling_names(spark):
+    # A made-up page of plain elements only.
+    story = ["The old bridge", "A long first paragraph tells " + "in many words " * 10 + "what happened.", "Nobody was hurt at all.", "The second paragraph ends " + "the same story " * 9 + "here."]
+    page = ("<div><a href=a>Home</a></div><div>We keep small files on your device.</div><div><a href=b>All news</a></div>"
+            + "".join(f"<div>{t}</div>" for t in story) + "<div><a href=c>About this site</a></div><div>All rights reserved by us.</div>")
+    rows = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert extract_text(rows).first().text == " ".join(story)
+
+
 def test_neighbours_of_a_small_table_are_exact(spark):
     x = np.random.default_rng(3).normal(size=(300, 12)).astype(np.float32)
     x[200:230] = x[0]

@@ -129,7 +129,20 @@ LABELLED_BLOCKS = (
     (2, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0, 0), (1, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 0), (3, 0.9, 1, 1.0, 7, 0.0, 0, 0, 0, 0, 0), (10, 0.8, 4, 1.0, 60, 0.0, 0, 0, 0, 0, 0),
     (14, 0.7, 50, 0.0, 6, 1.0, 0, 0, 0, 0, 0), (7, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1, 0, 1), (50, 0.0, 7, 0.0, 80, 0.1, 0, 0, 0, 0, 1), (80, 0.1, 50, 0.0, 4, 0.0, 0, 0, 0, 0, 1),
     (4, 0.0, 80, 0.1, 35, 0.0, 0, 0, 0, 0, 1), (35, 0.0, 4, 0.0, 3, 1.0, 0, 0, 0, 0, 1), (20, 0.3, 35, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0, 1),
+    # Pages whose tags and names tell nothing: short texts beside links are notices and footers unless a long text follows.
+    (7, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 0), (12, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0, 0, 0), (16, 0.0, 4, 1.0, 5, 0.0, 0, 0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0, 0),
+    (9, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (20, 0.0, 6, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (6, 0.0, 5, 1.0, 8, 0.0, 0, 0, 0, 0, 0), (8, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0, 0),
+    (14, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0, 0), (4, 0.0, 3, 0.0, 2, 1.0, 0, 0, 0, 0, 0), (11, 0.0, 3, 1.0, 4, 1.0, 0, 0, 0, 0, 0), (3, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0, 0),
+    (8, 0.0, 2, 1.0, 40, 0.0, 0, 0, 0, 0, 1), (12, 0.0, 3, 1.0, 25, 0.0, 0, 0, 0, 0, 1), (5, 0.0, 1, 1.0, 60, 0.0, 0, 0, 1, 0, 1), (45, 0.0, 2, 1.0, 6, 0.0, 0, 0, 0, 0, 1),
+    (60, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0, 1), (50, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 1), (6, 0.0, 45, 0.0, 2, 1.0, 0, 0, 0, 0, 1), (9, 0.0, 30, 0.0, 5, 0.0, 0, 0, 0, 0, 1),
+    (7, 0.0, 9, 0.0, 8, 0.0, 0, 0, 0, 0, 1), (8, 0.0, 7, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (30, 0.0, 0, 0.0, 28, 0.0, 0, 0, 0, 0, 1), (10, 0.0, 0, 0.0, 35, 0.0, 0, 0, 0, 0, 1),
+    (2, 1.0, 7, 0.0, 3, 0.0, 0, 0, 0, 0, 0), (2, 1.0, 8, 0.0, 40, 0.0, 0, 0, 0, 0, 0), (4, 1.0, 60, 0.0, 8, 0.0, 0, 0, 0, 0, 0), (3, 1.0, 50, 0.0, 0, 0.0, 0, 0, 0, 0, 0),
+    (12, 1.0, 45, 0.0, 50, 0.0, 0, 0, 0, 0, 0), (40, 0.9, 30, 0.0, 45, 0.0, 0, 0, 0, 0, 0), (30, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0, 0, 0), (3, 0.0, 2, 1.0, 30, 0.0, 0, 0, 0, 0, 1),
+    (9, 0.0, 4, 0.0, 9, 0.0, 0, 0, 0, 0, 1), (6, 0.0, 6, 0.0, 3, 0.0, 0, 0, 0, 0, 1), (24, 0.0, 1, 0.0, 1, 0.0, 0, 0, 0, 0, 1), (4, 0.0, 4, 0.0, 14, 0.0, 0, 0, 0, 0, 1),
+    (10, 0.0, 2, 0.0, 11, 0.0, 0, 0, 0, 0, 1), (12, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (3, 0.0, 5, 0.0, 2, 0.0, 0, 0, 0, 0, 1), (2, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0, 0, 1),
 )
+#: Features that the tree splits by first: inside a surrounding part, and page with a marked article.
+FIRST_SPLITS = (6, 9)
 
 
 class Node(NamedTuple):
@@ -141,10 +154,16 @@ class Node(NamedTuple):
     no: Node | None = None
 
 
-def grow_tree(x: np.ndarray, label: np.ndarray) -> Node:
-    """A classification tree by Gini impurity, grown until its leaves are pure."""
+def grow_tree(x: np.ndarray, label: np.ndarray, first: tuple[int, ...] = ()) -> Node:
+    """A classification tree by Gini impurity, grown until its leaves are pure.
+
+    It splits by the yes-or-no features in ``first`` before any other.
+    """
     if len(set(label)) < 2:
         return Node(-1, 0.0, bool(label[0]))
+    if first:
+        low = x[:, first[0]] <= 0.5
+        return Node(first[0], 0.5, grow_tree(x[low], label[low], first[1:]), grow_tree(x[~low], label[~low], first[1:]))
     best = None
     for feature in range(x.shape[1]):
         values = np.unique(x[:, feature])
@@ -159,6 +178,12 @@ def grow_tree(x: np.ndarray, label: np.ndarray) -> Node:
     return Node(feature, float(limit), grow_tree(x[low], label[low]), grow_tree(x[~low], label[~low]))
 
 
+def page_tree() -> Node:
+    """The tree of the labelled blocks. Pages with and without a marked article are learned apart."""
+    table = np.array(LABELLED_BLOCKS)
+    return grow_tree(table[:, :-1], table[:, -1].astype(int), FIRST_SPLITS)
+
+
 def classify(tree: Node, x: np.ndarray) -> np.ndarray:
     if tree.feature < 0:
         return np.full(len(x), tree.yes)
@@ -179,8 +204,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     without an article, have an empty text.
     """
     small_batches(pages)
-    table = np.array(LABELLED_BLOCKS)
-    tree = grow_tree(table[:, :-1], table[:, -1].astype(int))
+    tree = page_tree()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
