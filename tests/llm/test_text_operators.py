@@ -80,6 +80,15 @@ def test_removed_repeats_equal_brute_force(docs, monkeypatch, common):
     assert {r.doc_id: r.kept_sha256 for r in remove_repeats(docs).collect()} == _without_repeats(_texts())
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    # Made-up texts; all but the first and the last share an id.
+    rng = random.Random(8)
+    first, other, third = ("".join(rng.choices("abcdefghij ", k=300)) for _ in range(3))
+    rows = [(1, first), (5, first), (5, other), (5, third + first[:90]), (None, first)]
+    got = [(r.doc_id, r.text) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(1, first), (5, ""), (5, other), (5, third), (None, first)], key=str)
+
+
 def test_chunks_find_copies_and_shared_passages_only(docs):
     texts = _texts()
     rows = {r.doc_id: r for r in repeated_passages(docs).collect()}

@@ -41,8 +41,8 @@ PACK_BYTES = 6_000_000
 #: Covered suffixes that a group sorts at once.
 GROUP_SUFFIXES = 1_000_000
 
-_PACKED = "range int, salt int, owners binary, places binary, counts binary, data binary"
-_FOUND = "owner long, places array<int>, counts array<int>, masks array<int>"
+_PACKED = "range int, salt int, owners binary, digests binary, places binary, counts binary, data binary"
+_FOUND = "owner long, digest long, places array<int>, counts array<int>, masks array<int>"
 
 
 def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -70,7 +70,7 @@ def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     return row[first], mix(seeds[cover[first]] + np.uint64(1)), start[first], np.diff(np.append(first, len(cover)))
 
 
-def _pack(owner, place, count, key, texts, length: int, ranges: int) -> Iterator[pa.RecordBatch]:
+def _pack(owner, digest, place, count, key, texts, length: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """One row per key range with its stretches of text; copies known to be later travel apart."""
     size = count + length - 1
     begin = np.cumsum(size) - size
@@ -93,22 +93,22 @@ def _pack(owner, place, count, key, texts, length: int, ranges: int) -> Iterator
             data = b"" if salt else texts[expand(begin[own], size[own])].tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(at[own[0]])], pa.int32()), pa.array([salt], pa.int32()),
-                 *(pa.array([x], pa.binary()) for x in (owner[own].tobytes(), place[own].astype(np.int32).tobytes(), count[own].astype(np.int8).tobytes(), data))],
-                ["range", "salt", "owners", "places", "counts", "data"])
+                 *(pa.array([x], pa.binary()) for x in (owner[own].tobytes(), digest[own].tobytes(), place[own].astype(np.int32).tobytes(), count[own].astype(np.int8).tobytes(), data))],
+                ["range", "salt", "owners", "digests", "places", "counts", "data"])
 
 
-def _found(owner, place, count, mask) -> pa.Table:
-    order = np.argsort(owner, kind="stable")
-    starts = _runs(owner[order])
+def _found(owner, digest, place, count, mask) -> pa.Table:
+    order = np.lexsort((digest, owner))
+    starts = np.union1d(_runs(owner[order]), _runs(digest[order]))
     offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
     lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.uint32).view(np.int32))) for x in (place, count, mask)]
-    return pa.table([pa.array(owner[order][starts]), *lists], ["owner", "places", "counts", "masks"])
+    return pa.table([pa.array(owner[order][starts]), pa.array(digest[order][starts]), *lists], ["owner", "digest", "places", "counts", "masks"])
 
 
 def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataFrame:
-    """Per document, stretches of suffixes and bit masks of those that a smaller document has.
+    """Per document and text, stretches of suffixes and bit masks of those that a smaller document has.
 
-    ``held`` has ``doc_id, text, keys``: the sampled keys that other documents have as well.
+    ``held`` has ``doc_id, digest, text, keys``: the sampled keys that other documents have as well.
     """
     ranges = int(n_suffixes // GROUP_SUFFIXES) + 1
 
@@ -124,7 +124,7 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
             hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
             hit &= keys.is_valid().to_numpy(zero_copy_only=False)[row]
             row, key, start, count = (x[hit] for x in (row, key, start, count))
-            kept.append((batch.column("doc_id").to_numpy()[row], start - bounds[row], count, key, data[expand(start, count + length - 1)]))
+            kept.append((batch.column("doc_id").fill_null(0).to_numpy()[row], batch.column("digest").to_numpy()[row], start - bounds[row], count, key, data[expand(start, count + length - 1)]))
             n += len(kept[-1][-1])
             if n >= PACK_BYTES:
                 yield from _pack(*map(np.concatenate, zip(*kept)), length, ranges)
@@ -133,12 +133,12 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
             yield from _pack(*map(np.concatenate, zip(*kept)), length, ranges)
 
     def compare(packed: pa.Table) -> pa.Table:
-        owner, place, count, data = (
+        owner, digest, place, count, data = (
             np.frombuffer(b"".join(packed.column(name).to_pylist()), kind)
-            for name, kind in (("owners", np.int64), ("places", np.int32), ("counts", np.int8), ("data", np.uint8)))
+            for name, kind in (("owners", np.int64), ("digests", np.int64), ("places", np.int32), ("counts", np.int8), ("data", np.uint8)))
         count = count.astype(np.int64)
         if packed.column("salt")[0].as_py():
-            return _found(owner, place, count, (1 << count) - 1)
+            return _found(owner, digest, place, count, (1 << count) - 1)
         size = count + length - 1
         name = rolling_hashes(data, length)[expand(np.cumsum(size) - size, count)]
         stretch = np.repeat(np.arange(len(count)), count)
@@ -151,7 +151,7 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
         bit = np.arange(len(later)) - np.repeat(np.cumsum(count) - count, count)
         mask = np.add.reduceat(later << bit, np.cumsum(count) - count)
         some = mask > 0
-        return _found(owner[some], place[some], count[some], mask[some])
+        return _found(owner[some], digest[some], place[some], count[some], mask[some])
 
     return held.mapInArrow(pack, _PACKED).groupBy("range", "salt").applyInArrow(compare, _FOUND)
 
@@ -176,14 +176,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     character that a cut divides, the rest goes too), ``kept_sha256`` of the remaining bytes, and
     the struct ``row`` of the columns in ``carry``. Strings are judged on the input and never cross
     documents. Null and empty texts have no bytes. Rows without an id
-    keep their text and lend nothing; rows that repeat an id don't count against one another.
+    keep their text and lend nothing; rows that repeat an id don't count against one another, and
+    each loses only what its own text repeats.
     """
     small_batches(docs)
     spark = docs.sparkSession
     columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
-    whole = docs.select("doc_id", "text", columns.alias("row"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text", columns.alias("row"))
     size = text_size(docs)
-    named = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    named = whole.where("doc_id is not null and text is not null").select("doc_id", "text", "digest")
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         row, key, _, _ = _samples(*text_bytes(batch.column("text")), length)
@@ -195,12 +196,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     n_shared = shared.agg(F.sum(F.size("keys"))).first()[0] or 0
     same = named.select("doc_id", "digest", F.md5("text").alias("check"))
     firsts = same.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"))
-    copies = same.join(firsts, ["digest", "check"]).where("doc_id > first_id").select("doc_id").distinct()
+    copies = same.join(firsts, ["digest", "check"]).where("doc_id > first_id").select("doc_id", "digest").distinct()
     per_doc = (shared.groupBy(F.col("owner").alias("digest")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
-               .join(firsts, "digest").select(F.col("first_id").alias("doc_id"), "keys"))
-    found = _repeated_suffixes(whole.join(per_doc, "doc_id", "left"), n_shared * BYTES_PER_SAMPLE, length)
+               .join(firsts, "digest").select(F.col("first_id").alias("doc_id"), "digest", "keys"))
+    found = _repeated_suffixes(whole.join(per_doc, ["doc_id", "digest"], "left"), n_shared * BYTES_PER_SAMPLE, length)
     flat = lambda name: F.flatten(F.collect_list(name)).alias(name)
-    found = found.groupBy(F.col("owner").alias("doc_id")).agg(flat("places"), flat("masks")).withColumn("copy", F.lit(False))
+    found = found.groupBy(F.col("owner").alias("doc_id"), "digest").agg(flat("places"), flat("masks")).withColumn("copy", F.lit(False))
     found = found.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
 
     schema = (StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, text string, kept_sha256 string")
               .add(whole.schema["row"]))
-    return whole.join(found, "doc_id", "left").mapInArrow(cut, schema)
+    return whole.join(found, ["doc_id", "digest"], "left").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
