@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, table_dir)`` with the columns of ``documents`` and returns those
 that it keeps; the last returns the mixture. ``run`` writes each stage's result as Parquet to the
 shared folder and reads it back for the next, so a lost executor never costs an earlier stage.
-Documents are known by ``doc_id``: rows that share one stay or go together, and rows without one
-pass all stages but the mixture, which leaves them out.
+Documents are known by ``doc_id``: rows of a source that share one stay or go together. Rows without
+one are never taken for copies or leaks, and enter the mixture like any other.
 """
 
 from __future__ import annotations
@@ -58,9 +58,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents as often as their source's target asks for, shuffled within their ``shard``."""
-    copies = mix_sources(docs).select("doc_id", "shards").dropDuplicates(["doc_id"])
-    dealt = docs.join(copies, "doc_id").select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
-    return dealt.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "copy"))
+    dealt = mix_sources(docs, carry=tuple(docs.columns)).select("row.*", F.posexplode("shards").alias("copy", "shard"))
+    return dealt.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), "copy"))
 
 
 STAGES = [

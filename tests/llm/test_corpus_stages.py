@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
-from corpus_pipeline import keep_languages
+from collections import Counter
+
+from corpus_pipeline import keep_languages, mix
+from velomon.llm.mixing import mix_sources
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -11,3 +14,15 @@ def test_texts_stay_where_no_language_is_known(spark):
     kept = keep_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[4]}
+
+
+def test_mixture_takes_documents_without_an_id(spark):
+    rows = [(i if i % 3 else None, f"text {i} " * (1 + i % 5), "xa", "abc"[i % 2], 9) for i in range(120)]
+    docs = spark.createDataFrame(rows, DOCS)
+    copies = {r.row.text: r.copies for r in mix_sources(docs, carry=("text",)).collect()}
+    mixed = mix(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "copy", "shard"]
+    mixed = mixed.collect()
+    assert Counter(r.text for r in mixed) == Counter(copies) and {tuple(r)[:5] for r in mixed} <= set(rows)
+    size = {has_id: sum(len(r.text.split()) for r in mixed if (r.doc_id is not None) == has_id) for has_id in (True, False)}
+    assert size[False] > 0.2 * size[True]

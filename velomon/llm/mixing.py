@@ -76,22 +76,25 @@ def _fit(block: pd.DataFrame) -> pd.DataFrame:
         least = block["size"].where(~taken).to_numpy().astype(float)
         at = int(np.nanargmin(least))
         taken[at] = least[at] < 2 * room
-    return block.loc[taken, ["source_no", "doc_id"]]
+    return block.loc[taken, ["source_no", "block", "order"]]
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters the mix, and in which shards.
 
     ``docs`` has ``doc_id long, text, source string``; other columns are ignored. Sources in code
     point order, null last, weigh ``weights`` in turn and share the size of the whole corpus in
     words, each up to three times its own size. Returns ``doc_id, size, source_size, target,
-    copies`` and ``shards``, one per copy. Null and empty texts have size 0 and enter as their
-    block does. Rows that repeat an id are taken alike. Reruns give the same mix.
+    copies``, ``shards``, one per copy, and with ``carry`` the struct ``row`` of its columns. Null and
+    empty texts have size 0 and enter as their block does. Rows of a source that repeat an id are
+    taken alike; rows without one are known by their text. Reruns give the same mix.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "mix")
-    (docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
-     .write.parquet(f"{folder}/sizes"))
+    measured = docs.select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text"))).alias("order"), *([F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row")] if carry else []))
+    measured.drop("row").write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
     rows = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     rows.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -100,9 +103,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     sources = spark.createDataFrame(
         [(r.source, i, r.size, float(t), w, float(t) - w * r.size, r.n // BLOCK_DOCUMENTS + 1) for i, (r, t, w) in enumerate(zip(rows, targets, whole))],
         "source string, source_no int, source_size long, target double, whole int, rest double, n_blocks long")
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    placed = (sized.withColumnRenamed("source", "own").join(F.broadcast(sources), F.col("own").eqNullSafe(F.col("source")))
-              .withColumn("order", order).withColumn("block", F.pmod("order", "n_blocks")))
+
+    def place(rows: DataFrame) -> DataFrame:
+        return (rows.withColumnRenamed("source", "own").join(F.broadcast(sources), F.col("own").eqNullSafe(F.col("source")))
+                .withColumn("block", F.pmod("order", "n_blocks")))
+
+    placed = place(sized)
 
     block_order = Window.partitionBy("source_no", "turn").orderBy(F.xxhash64(F.lit(seed), "turn", "block"), "block")
     blocks = (placed.groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("block_size"))
@@ -127,11 +133,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
              .groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "shard", "inside"))).alias("turns")))
     edges = blocks.where("turn = whole and before + block_size > rest").select("source_no", "block", (F.col("rest") - F.col("before")).alias("room"))
     fitted = (placed.select("source_no", "block", "doc_id", "size", "order").join(edges, ["source_no", "block"])
-              .groupBy("source_no").applyInPandas(_fit, "source_no int, doc_id long").distinct().withColumn("fits", F.lit(True)))
-    taken = F.filter("turns", lambda t: (t.turn < F.col("whole")) | t.inside | F.col("fits").isNotNull())
-    chosen = (placed.join(dealt, ["source_no", "block"], "left").join(fitted, ["source_no", "doc_id"], "left")
+              .groupBy("source_no").applyInPandas(_fit, "source_no int, block long, order long")
+              .groupBy("source_no", "block").agg(F.collect_set("order").alias("fits")))
+    taken = F.filter("turns", lambda t: (t.turn < F.col("whole")) | t.inside | F.coalesce(F.array_contains("fits", F.col("order")), F.lit(False)))
+    chosen = (place(measured if carry else sized).join(dealt.join(fitted, ["source_no", "block"], "left"), ["source_no", "block"], "left")
               .withColumn("shards", F.coalesce(F.transform(taken, lambda t: t.shard), F.array().cast("array<int>"))))
-    return chosen.select("doc_id", "size", "source_size", "target", F.size("shards").alias("copies"), "shards")
+    return chosen.select("doc_id", "size", "source_size", "target", F.size("shards").alias("copies"), "shards", *(["row"] if carry else []))
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
