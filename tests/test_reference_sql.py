@@ -4,7 +4,7 @@ on realistic tables and on tables full of nulls, repeats and odd text."""
 import pytest
 
 from tests.helpers import assert_same, duck
-from velomon.plans import actions, people, sensors, stations, tokens, trip_jobs, trips
+from velomon.plans import actions, fleet, people, sensors, stations, tokens, trip_jobs, trips
 from velomon.streaming import actions as action_streams
 from velomon.streaming import sensors as sensor_streams
 
@@ -91,6 +91,8 @@ CASES = {
                                    trips.LANDMARK_DAILY_UTILISATION_SQL),
     "station_dock_pressure": (trips.station_dock_pressure, trips.STATION_DOCK_PRESSURE_SQL),
     "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
+    "melting_incidents": (sensors.melting_incidents, sensors.MELTING_INCIDENTS_SQL),
+    "fleet_peak_use": (fleet.fleet_peak_use, fleet.FLEET_PEAK_USE_SQL),
     "sensor_gap_report": (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
 }
 

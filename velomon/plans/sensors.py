@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velomon.functions.expressions import temperature_state, value_type_tag
 from velomon.operators.counting import window_counts
+from velomon.operators.ordered import order_rows, with_latest, with_previous
 from velomon.operators.quarantine import write_split
 from velomon.operators.sensors import state_nodes, with_state
 from velomon.operators.sequences import running_max_before, with_neighbour
@@ -303,3 +304,43 @@ usual AS (SELECT sensor, quantile_disc(gap_seconds, 0.5) AS usual_seconds FROM g
 SELECT sensor, id, prev_ts AS gap_start, sTimestamp AS gap_end, gap_seconds, mistimed_readings
 FROM gaps JOIN usual USING (sensor) JOIN mistimed USING (sensor)
 WHERE gap_seconds > {GAP_SECONDS} AND gap_seconds > {GAP_INTERVALS} * usual_seconds"""
+
+
+# Melting readings of a sensor that lie at most so far apart belong to one incident.
+QUIET_SECONDS = 30 * 60
+
+
+def incidents(events: DataFrame, quiet_seconds: int = QUIET_SECONDS, chunks: int | None = None) -> DataFrame:
+    """Gather ``events`` (``sensor``, ``sTimestamp``) into one row per incident.
+
+    An event continues the incident of the sensor's event before it when at most ``quiet_seconds``
+    lie between them. An incident may last any time and span many tasks: its start
+    is carried along the ordered events, and then it is an ordinary aggregate.
+    """
+    # Events of one moment are one row, so a burst doesn't fill a chunk.
+    moments = events.groupBy("sensor", "sTimestamp").agg(F.count(F.lit(1)).alias("n"))
+    seq = with_previous(order_rows(moments, "sensor", "sTimestamp", chunks=chunks), "before", "sensor", "sTimestamp")
+    quiet = F.unix_micros("sTimestamp") - F.unix_micros("before.sTimestamp") > quiet_seconds * 1_000_000
+    begins = F.col("before").isNull() | (F.col("before.sensor") != F.col("sensor")) | quiet
+    seq = with_latest(seq, "started_at", F.when(begins, F.col("sTimestamp")))
+    return seq.rows.groupBy("sensor", "started_at").agg(
+        F.max("sTimestamp").alias("ended_at"), F.sum("n").alias("readings"))
+
+
+def melting_incidents(spark: SparkSession, table_dir: str, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
+    """Each sensor's melting readings gathered into incidents, so that staff get
+    one alert per incident. Copies of a reading count once."""
+    melting = (with_state(_readings(spark, table_dir).filter(F.col("sType") == F.lit("temp")))
+               .filter((F.col("sValue") == F.lit("melting")) & F.col("sensor").isNotNull() & F.col("sTimestamp").isNotNull()))
+    return incidents(melting.select("id", "sensor", "sTimestamp").dropDuplicates(["id"]), quiet_seconds)
+
+
+MELTING_INCIDENTS_SQL = f"""WITH {READING_STATES_CTE},
+melting AS (SELECT DISTINCT id, sensor, sTimestamp FROM states
+            WHERE sType = 'temp' AND sValue = 'melting' AND sensor IS NOT NULL AND sTimestamp IS NOT NULL),
+marked AS (SELECT *, coalesce(epoch_us(sTimestamp) - epoch_us(lag(sTimestamp) OVER w) > {QUIET_SECONDS} * 1000000, true) AS begins
+           FROM melting WINDOW w AS (PARTITION BY sensor ORDER BY sTimestamp, id)),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY sensor ORDER BY sTimestamp, id ROWS UNBOUNDED PRECEDING) AS incident
+             FROM marked)
+SELECT sensor, min(sTimestamp) AS started_at, max(sTimestamp) AS ended_at, count(*) AS readings
+FROM numbered GROUP BY sensor, incident"""
