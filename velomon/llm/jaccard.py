@@ -198,11 +198,10 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     placed = postings.join(first, "node", "left").select("key", "node", "n", "size", "room", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     open_ = placed.join(split, "key")
-    one = open_.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "size", "room", "component")))
+    open_ = open_.join(able.select(F.col("first_id").alias("node"), "bits"), "node")
+    one = open_.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "size", "room", "component", "bits")))
     rest = (one.join(open_, "key").where("node_a < node and component_a <> component").where(alike).where(_have_room(percent))
-            .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
-    signed = able.select(F.col("first_id").alias("b"), "n", "bits")
-    rest = (rest.join(signed.toDF("a", "n_a", "bits_a"), "a").join(signed, "b").where(_may_link(percent)).select("a", "b"))
+            .where(_may_link(percent)).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct())
     _linked(rest, segments, percent).write.parquet(f"{folder}/links/step=2")
 
     groups = connected_components(read_links())
