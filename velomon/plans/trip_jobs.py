@@ -31,6 +31,7 @@ from velomon.plans.trips import DEMAND_CITY, DEMAND_DAY
 from velomon.schemas import TRIP_COLUMNS
 from velomon.session import run_dir, use_utc
 from velomon.sources.files import read_json_latest, write_json_run
+from velomon.sources.history import load_history, read_history
 from velomon.sources.tables import read_table
 
 TOP_ROUTES = 10
@@ -262,6 +263,25 @@ def trip_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
                                     F.col("endDate_typed").alias("endDate"), "valid")
 
 
+# ---------------------------------------------------------------- lasting history
+
+HISTORY_SCHEMA = f"{TYPED_TRIP_SCHEMA}, start_day date"
+
+
+def trip_history_job(export: DataFrame, history: str) -> int:
+    """Add one raw trip export to the trip history at ``history``, each trip once, and
+    return the history's new version. Exports may overlap or come again."""
+    use_utc(export.sparkSession)
+    typed = type_trips(export.select(*TRIP_COLUMNS))
+    return load_history(typed.withColumn("start_day", F.to_date("startDate")), history)
+
+
+def read_trip_history(spark: SparkSession, history: str) -> DataFrame:
+    """All typed trips of the history at ``history``."""
+    use_utc(spark)
+    return read_history(spark, history, HISTORY_SCHEMA)
+
+
 TRIP_DEMAND_REPORT_SQL = f"""WITH {ENRICHED_TRIPS_CTE}
 SELECT startTerminal, endTerminal, count(*) AS count FROM enriched
 WHERE CAST(startDate AS DATE) = DATE '2014-08-31'
