@@ -16,7 +16,7 @@ from velomon.llm.jaccard import near_copy_groups
 from velomon.llm.languages import label_languages, train
 from velomon.llm.mixing import ShardTree, mix_sources, source_targets
 from velomon.llm.quality import score_quality
-from velomon.llm.repeats import remove_repeats
+from velomon.llm.repeats import _tell_apart, remove_repeats
 
 DOCS = "doc_id long, text string, source string, keys string, node string"
 
@@ -80,6 +80,18 @@ def test_removed_repeats_equal_brute_force(docs, monkeypatch, common):
     assert {r.doc_id: r.kept_sha256 for r in remove_repeats(docs).collect()} == _without_repeats(_texts())
 
 
+@pytest.mark.parametrize("length", [1, 20, 33, 64, 100])
+def test_repeats_of_any_length(docs, length):
+    got = {r.doc_id: r.kept_sha256 for r in remove_repeats(docs, length).collect()}
+    assert got == _without_repeats(_texts(), length)
+
+
+def test_different_strings_with_one_hash_are_told_apart():
+    data = np.frombuffer(b"abcabdabcabd", np.uint8)
+    name = _tell_apart(np.zeros(4, np.uint64), np.array([0, 3, 6, 9]), data, 3)
+    assert name[0] == name[2] != name[1] == name[3]
+
+
 def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     # Made-up texts; all but the first and the last share an id.
     rng = random.Random(8)

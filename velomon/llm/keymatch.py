@@ -26,6 +26,7 @@ COMMON = 8
 
 _PACKED = "range int, salt int, owners binary, counts binary, keys binary"
 _MATCHED = "owner long, part int, keys array<long>"
+_EACH = "owner long, key long"
 
 #: Gives owners and their keys for a slice of the documents.
 KeyMaker = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -85,15 +86,27 @@ def by_owner(owner: np.ndarray, key: np.ndarray, part_bits: int) -> pa.Table:
                      "keys": pa.ListArray.from_arrays(offsets, pa.array(key.view(np.int64)))})
 
 
+def one_by_one(owner: np.ndarray, key: np.ndarray) -> pa.Table:
+    """One row per owner and key."""
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    if len(key):
+        fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))
+        owner, key = owner[fresh], key[fresh]
+    return pa.table({"owner": pa.array(owner.astype(np.int64)), "key": pa.array(key.view(np.int64))})
+
+
 def matching_keys(df: DataFrame, make_keys: KeyMaker, n_keys: float, later_only: bool = False,
-                  part_bits: int = 0) -> DataFrame:
+                  part_bits: int | None = 0) -> DataFrame:
     """Per owner, the keys that another owner has as well (several rows per owner).
 
     ``n_keys`` is about how many keys there are. With ``later_only``, an owner gets only the
     keys that also occur under a smaller owner. With ``part_bits``, a row's keys share that many
-    top bits, which are its ``part``.
+    top bits, which are its ``part``. Without any (None), each match is a row ``owner, key``: their number
+    follows the matches alone, while rows of many keys multiply with the ranges that an owner's keys lie in.
     """
     ranges = range_count(n_keys)
+    rows = one_by_one if part_bits is None else lambda owner, key: by_owner(owner, key, part_bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -111,16 +124,16 @@ def matching_keys(df: DataFrame, make_keys: KeyMaker, n_keys: float, later_only:
         key = read("keys", np.uint64)
         owner = np.repeat(read("owners", np.int64), read("counts", np.int32))
         if packed.column("salt")[0].as_py():
-            return by_owner(owner, key, part_bits)
+            return rows(owner, key)
         order = np.argsort(key)
         key, owner = key[order], owner[order]
         starts = _runs(key)
         sizes = np.diff(np.append(starts, len(key)))
         least = np.repeat(np.minimum.reduceat(owner, starts), sizes)
         keep = owner > least if later_only else least != np.repeat(np.maximum.reduceat(owner, starts), sizes)
-        return by_owner(owner[keep], key[keep], part_bits)
+        return rows(owner[keep], key[keep])
 
-    return df.mapInArrow(pack, _PACKED).groupBy("range", "salt").applyInArrow(match, _MATCHED)
+    return df.mapInArrow(pack, _PACKED).groupBy("range", "salt").applyInArrow(match, _EACH if part_bits is None else _MATCHED)
 
 
 def text_size(df: DataFrame, text: str = "text") -> int:

@@ -7,7 +7,7 @@ strings of ``length`` bytes have a sampled position at the same offset. The samp
 smallest hash among the short strings inside each long one, so it depends on content alone and
 takes one position in ten rather than two in three.
 
-1. The sampled suffixes' first ``SEED`` bytes are named by hash and sorted; most occur in one
+1. The sampled suffixes' first bytes (``SEED`` for the usual length) are named by hash and sorted; most occur in one
    document only, and no repeated string goes through them.
 2. Around each sampled suffix that recurs, the remaining suffixes that it covers are merged in:
    the names of their first ``length`` bytes are sorted in ranges, and neighbours with equal names
@@ -42,7 +42,12 @@ PACK_BYTES = 6_000_000
 GROUP_SUFFIXES = 1_000_000
 
 _PACKED = "range int, salt int, owners binary, digests binary, places binary, counts binary, data binary"
-_FOUND = "owner long, digest long, places array<int>, counts array<int>, masks array<int>"
+_FOUND = "owner long, digest long, place int, mask int"
+
+
+def _seed_size(length: int) -> int:
+    """Bytes that name a sampled suffix: it covers 32 suffixes at most, one for each bit of a mask."""
+    return max(min(SEED, length), length - 31)
 
 
 def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -51,13 +56,14 @@ def _samples(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     A suffix is covered by the smallest seed within its first ``length`` bytes, the first of equals.
     Keys are hashed again, since smallest values would crowd the first key ranges.
     """
-    seeds = rolling_hashes(data, SEED)
+    size = _seed_size(length)
+    seeds = rolling_hashes(data, size)
     n = len(data) - length + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
         return none, np.zeros(0, np.uint64), none, none
     low = np.uint64(0xFFFFFFFF)
-    cover = (sliding_min((seeds & ~low) | np.arange(len(seeds), dtype=np.uint64), length - SEED + 1) & low).astype(np.int64)
+    cover = (sliding_min((seeds & ~low) | np.arange(len(seeds), dtype=np.uint64), length - size + 1) & low).astype(np.int64)
     whole = np.zeros(n + 1, np.int32)
     sizes = np.diff(bounds)
     fits = sizes >= length
@@ -97,12 +103,20 @@ def _pack(owner, digest, place, count, key, texts, length: int, ranges: int) ->
                 ["range", "salt", "owners", "digests", "places", "counts", "data"])
 
 
-def _found(owner, digest, place, count, mask) -> pa.Table:
-    order = np.lexsort((digest, owner))
-    starts = np.union1d(_runs(owner[order]), _runs(digest[order]))
-    offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.uint32).view(np.int32))) for x in (place, count, mask)]
-    return pa.table([pa.array(owner[order][starts]), pa.array(digest[order][starts]), *lists], ["owner", "digest", "places", "counts", "masks"])
+def _found(owner, digest, place, mask) -> pa.Table:
+    return pa.table([pa.array(owner), pa.array(digest), pa.array(place), pa.array(mask.astype(np.uint32).view(np.int32))], ["owner", "digest", "place", "mask"])
+
+
+def _tell_apart(name: np.ndarray, place: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """Sorted hashes of strings, changed where different strings have the same one; ``place`` says where each begins."""
+    starts = _runs(name)
+    first = np.repeat(starts, np.diff(np.append(starts, len(name))))
+    again = np.flatnonzero(first != np.arange(len(name)))
+    views = np.lib.stride_tricks.sliding_window_view(data, length) if len(data) >= length else data[:0, None]
+    for part in np.array_split(again, len(again) * length // PACK_BYTES + 1):
+        if (views[place[part]] != views[place[first[part]]]).any():
+            return np.unique([views[k].tobytes() for k in place], return_inverse=True)[1]
+    return name
 
 
 def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataFrame:
@@ -138,12 +152,17 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
             for name, kind in (("owners", np.int64), ("digests", np.int64), ("places", np.int32), ("counts", np.int8), ("data", np.uint8)))
         count = count.astype(np.int64)
         if packed.column("salt")[0].as_py():
-            return _found(owner, digest, place, count, (1 << count) - 1)
+            return _found(owner, digest, place, (1 << count) - 1)
         size = count + length - 1
-        name = rolling_hashes(data, length)[expand(np.cumsum(size) - size, count)]
+        start = expand(np.cumsum(size) - size, count)
+        name = rolling_hashes(data, length)[start]
         stretch = np.repeat(np.arange(len(count)), count)
         order = np.argsort(name)
-        name, who = name[order], owner[stretch[order]]
+        name = _tell_apart(name[order], start[order], data, length)
+        if (name[1:] < name[:-1]).any():
+            again = np.argsort(name, kind="stable")
+            name, order = name[again], order[again]
+        who = owner[stretch[order]]
         starts = _runs(name)
         least = np.repeat(np.minimum.reduceat(who, starts), np.diff(np.append(starts, len(name))))
         later = np.zeros(len(name), np.int64)
@@ -151,7 +170,7 @@ def _repeated_suffixes(held: DataFrame, n_suffixes: float, length: int) -> DataF
         bit = np.arange(len(later)) - np.repeat(np.cumsum(count) - count, count)
         mask = np.add.reduceat(later << bit, np.cumsum(count) - count)
         some = mask > 0
-        return _found(owner[some], digest[some], place[some], count[some], mask[some])
+        return _found(owner[some], digest[some], place[some], mask[some])
 
     return held.mapInArrow(pack, _PACKED).groupBy("range", "salt").applyInArrow(compare, _FOUND)
 
@@ -179,6 +198,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     keep their text and lend nothing; rows that repeat an id don't count against one another, and
     each loses only what its own text repeats.
     """
+    if length < 1:
+        raise ValueError("length must be at least 1")
     small_batches(docs)
     spark = docs.sparkSession
     columns = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.struct(F.lit(0).alias("none"))
@@ -191,17 +212,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         return batch.column("digest").to_numpy()[row], key
 
     folder = run_dir(spark, "repeats")
-    matching_keys(named, keys, size / BYTES_PER_SAMPLE).write.parquet(f"{folder}/samples")
+    matching_keys(named, keys, size / BYTES_PER_SAMPLE, part_bits=None).write.parquet(f"{folder}/samples")
     shared = spark.read.parquet(f"{folder}/samples")
-    n_shared = shared.agg(F.sum(F.size("keys"))).first()[0] or 0
+    n_shared = shared.count()
     same = named.select("doc_id", "digest", F.md5("text").alias("check"))
     firsts = same.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id"))
     copies = same.join(firsts, ["digest", "check"]).where("doc_id > first_id").select("doc_id", "digest").distinct()
-    per_doc = (shared.groupBy(F.col("owner").alias("digest")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    per_doc = (shared.groupBy(F.col("owner").alias("digest")).agg(F.collect_list("key").alias("keys"))
                .join(firsts, "digest").select(F.col("first_id").alias("doc_id"), "digest", "keys"))
     found = _repeated_suffixes(whole.join(per_doc, ["doc_id", "digest"], "left"), n_shared * BYTES_PER_SAMPLE, length)
-    flat = lambda name: F.flatten(F.collect_list(name)).alias(name)
-    found = found.groupBy(F.col("owner").alias("doc_id"), "digest").agg(flat("places"), flat("masks")).withColumn("copy", F.lit(False))
+    both = F.collect_list(F.struct("place", "mask"))
+    found = found.groupBy(F.col("owner").alias("doc_id"), "digest").agg(both["place"].alias("places"), both["mask"].alias("masks")).withColumn("copy", F.lit(False))
     found = found.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
