@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import assert_same, duck
 from velomon.plans import actions, fleet, people, sensors, stations, tokens, trip_jobs, trips
 from velomon.streaming import actions as action_streams
-from velomon.streaming import sensors as sensor_streams
+from velomon.streaming import console, sensors as sensor_streams
 
 CASES = {
     "trips_per_start_time": (trips.trips_per_start_time, trips.TRIPS_PER_START_TIME_SQL),
@@ -91,6 +91,7 @@ CASES = {
                                    trips.LANDMARK_DAILY_UTILISATION_SQL),
     "station_dock_pressure": (trips.station_dock_pressure, trips.STATION_DOCK_PRESSURE_SQL),
     "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
+    "action_console_reports": (console.action_console_reports, console.ACTION_CONSOLE_REPORTS_SQL),
     "melting_incidents": (sensors.melting_incidents, sensors.MELTING_INCIDENTS_SQL),
     "fleet_peak_use": (fleet.fleet_peak_use, fleet.FLEET_PEAK_USE_SQL),
     "sensor_gap_report": (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),

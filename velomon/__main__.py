@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from velomon.session import build_session
 
 
-def _stream_args(p):
+# Jobs whose result can also be watched on the console; action-console-reports prints all other counts.
+WATCHABLE = ("close-action-counts", "running-close-count", "action-counts-watermarked",
+             "sensor-state-window-report", "door-state-counts", "stream-state-feed")
+
+
+def _stream_args(p, watchable=False):
     p.add_argument("--input", required=True, help="folder (or glob) the files arrive in")
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", help="checkpoint folder (default: OUTPUT/_checkpoint)")
     p.add_argument("--once", action="store_true", help="process available files, then stop")
-    p.add_argument("--console", action="store_true",
-                   help="also print each batch's result on the console")
+    if watchable:
+        p.add_argument("--console", action="store_true",
+                       help="also print each batch's result on the console")
 
 
 def main(argv=None) -> int:
@@ -69,10 +75,14 @@ def main(argv=None) -> int:
     p.add_argument("--input", required=True, help="readings parquet")
     p.add_argument("--output", required=True)
 
-    for name in ("action-window-report", "close-action-counts", "open-close-fan-out",
-                 "running-close-count", "action-counts-watermarked",
-                 "sensor-state-window-report", "door-state-counts", "stream-state-feed"):
-        _stream_args(sub.add_parser(name, help="stream job"))
+    p = sub.add_parser("trip-history-load", help="add a trip export to a lasting history")
+    p.add_argument("--trips", required=True, help="trip CSV with a header")
+    p.add_argument("--history", required=True, help="folder of the history; made by the first load")
+
+    _stream_args(sub.add_parser("action-console-reports", help="print sorted counts of all door actions, and "
+                                                               "those of close and open actions, after every batch"))
+    for name in ("action-window-report", "open-close-fan-out", *WATCHABLE):
+        _stream_args(sub.add_parser(name, help="stream job"), name in WATCHABLE)
 
     args = ap.parse_args(argv)
     spark = build_session(f"velomon-{args.job}")
@@ -105,6 +115,10 @@ def main(argv=None) -> int:
         from velomon.plans.sensors import reading_ingest_job
         reading_ingest_job(read_csv_exact(spark, args.input, RAW_READING), args.typed,
                            args.quarantine, args.strict)
+    elif job == "trip-history-load":
+        from velomon.plans.trip_jobs import trip_history_job
+        version = trip_history_job(read_csv(spark, args.trips, RAW_TRIP), args.history)
+        print(f"history is at version {version}")
     elif job == "people-gap-cleaning":
         from velomon.plans.people import gap_cleaning_job
         gap_cleaning_job(spark, args.input, args.output)
@@ -123,50 +137,37 @@ def main(argv=None) -> int:
 def _run_stream(spark, args) -> None:
     from velomon.streaming import actions as A
     from velomon.streaming import sensors as S
-    from velomon.streaming.runner import run_to_end, start_console
+    from velomon.streaming.console import action_reports_job
+    from velomon.streaming.runner import await_all, start_console
 
     ckpt = args.checkpoint or f"{args.output.rstrip('/')}/_checkpoint"
     out = f"{args.output.rstrip('/')}/result"
     job = args.job
-    if args.console:
-        _start_console_view(spark, args, ckpt, A, S, start_console)
-    if job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed"):
-        source = S.reading_source(spark, args.input)
-        start = {"sensor-state-window-report": S.state_window_job,
-                 "door-state-counts": S.door_state_job,
-                 "stream-state-feed": S.state_feed_job}[job]
-        run_to_end(start(spark, source, out, ckpt, once=args.once))
-        return
-    source = A.action_source(spark, args.input)
+    of_sensors = job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed")
+    source = (S.reading_source if of_sensors else A.action_source)(spark, args.input)
+    if job == "action-console-reports":
+        return action_reports_job(source, out, ckpt, once=args.once)
     if job == "open-close-fan-out":
-        A.fan_out_job(spark, source, out, ckpt, once=args.once)
-        return
-    start = {"action-window-report": A.action_window_report_job,
+        return A.fan_out_job(spark, source, out, ckpt, once=args.once)
+    start = {"sensor-state-window-report": S.state_window_job,
+             "door-state-counts": S.door_state_job,
+             "stream-state-feed": S.state_feed_job,
+             "action-window-report": A.action_window_report_job,
              "close-action-counts": A.close_counts_job,
              "running-close-count": A.running_close_count_job,
              "action-counts-watermarked": A.watermarked_counts_job}[job]
-    run_to_end(start(spark, source, out, ckpt, once=args.once))
-
-
-def _start_console_view(spark, args, ckpt, A, S, start_console) -> None:
-    """A second query over the same source that prints each batch's result."""
-    job = args.job
-    if job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed"):
-        src = S.reading_source(spark, args.input)
-        view = {"sensor-state-window-report": S.state_window_counts,
-                "door-state-counts": S.door_state_window_counts}.get(job)
-        stream, mode = (view(src), "complete") if view else (S.state_feed(src), "append")
-    else:
-        src = A.action_source(spark, args.input)
-        if job == "action-counts-watermarked":
-            stream, mode = A.action_window_counts(src.withWatermark("time", A.LATENESS)), "append"
-        elif job == "running-close-count":
-            stream, mode = A.close_actions(src).groupBy("action").count(), "complete"
-        elif job == "close-action-counts":
-            stream, mode = A.action_window_counts(A.close_actions(src)), "complete"
-        else:
-            stream, mode = A.action_window_counts(src), "complete"
-    start_console(stream, f"{ckpt}-console", mode, once=args.once)
+    queries = [start(spark, source, out, ckpt, once=args.once)]
+    if job in WATCHABLE and args.console:
+        view, mode = {
+            "sensor-state-window-report": (S.state_window_counts, "complete"),
+            "door-state-counts": (S.door_state_window_counts, "complete"),
+            "stream-state-feed": (S.state_feed, "append"),
+            "close-action-counts": (lambda df: A.action_window_counts(A.close_actions(df)), "complete"),
+            "running-close-count": (lambda df: A.close_actions(df).groupBy("action").count(), "complete"),
+            "action-counts-watermarked": (lambda df: A.action_window_counts(df.withWatermark("time", A.LATENESS)), "append"),
+        }[job]
+        queries.append(start_console(view(source), f"{ckpt}-console", mode, once=args.once))
+    await_all(queries)
 
 
 if __name__ == "__main__":

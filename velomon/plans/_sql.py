@@ -47,6 +47,9 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * 6371000.0 * atan2(sqrt({a}), sqrt(1 - {a})))"
 
 
+# Start of the 3-minute window that an action's time lies in.
+ACTION_WINDOW = "time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')"
+
 # Readings with their time (epoch-microsecond text cut to milliseconds toward
 # zero), state name and state value by the sensor-type rules.
 READING_STATES_CTE = r"""parsed AS (

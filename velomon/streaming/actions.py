@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomon.operators.counting import window_counts
+from velomon.plans._sql import ACTION_WINDOW
 from velomon.schemas import ACTION
 from velomon.session import run_dir, use_utc
 from velomon.sources.streams import file_stream, table_stream
@@ -37,7 +38,8 @@ def action_source(spark: SparkSession, path: str, fmt: str = "json",
     return file_stream(spark, path, fmt, ACTION, max_files_per_trigger)
 
 
-def _table_source(spark: SparkSession, table_dir: str) -> DataFrame:
+def table_actions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The door_actions table as a stream."""
     use_utc(spark)
     return table_stream(spark, table_dir, "door_actions", ACTION)
 
@@ -73,15 +75,13 @@ def action_window_report_job(spark: SparkSession, source: DataFrame, out_path: s
 def action_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Door actions per spelling and 3-minute window end, by time then action."""
     base = run_dir(spark, "action-report")
-    source = _table_source(spark, table_dir)
+    source = table_actions(spark, table_dir)
     run_to_end(action_window_report_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                         state_partitions=default_state_partitions(spark)))
     return read_result_table(spark, f"{base}/out").orderBy("time", F.col("action").asc_nulls_first())
 
 
-ACTION_WINDOW_REPORT_SQL = """SELECT action,
-       time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')
-         + INTERVAL 3 MINUTE AS time,
+ACTION_WINDOW_REPORT_SQL = f"""SELECT action, {ACTION_WINDOW} + INTERVAL 3 MINUTE AS time,
        count(*) AS count
 FROM door_actions WHERE time IS NOT NULL GROUP BY 1, 2 ORDER BY time, action NULLS FIRST"""
 
@@ -101,16 +101,14 @@ def close_counts_job(spark: SparkSession, source: DataFrame, out_path: str, chec
 def close_action_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Close actions in any letter case per spelling and 3-minute window."""
     base = run_dir(spark, "close-counts")
-    source = _table_source(spark, table_dir)
+    source = table_actions(spark, table_dir)
     run_to_end(close_counts_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                 state_partitions=default_state_partitions(spark)))
     return read_result_table(spark, f"{base}/out")
 
 
-_WINDOW_SQL = ("time_bucket(INTERVAL 3 MINUTE, (time AT TIME ZONE 'UTC'), TIMESTAMP '1970-01-01')")
-
-CLOSE_ACTION_WINDOW_COUNTS_SQL = f"""SELECT action, {_WINDOW_SQL} AS window_start,
-       {_WINDOW_SQL} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
+CLOSE_ACTION_WINDOW_COUNTS_SQL = f"""SELECT action, {ACTION_WINDOW} AS window_start,
+       {ACTION_WINDOW} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
 FROM door_actions WHERE time IS NOT NULL AND lower(action) = 'close' GROUP BY 1, 2, 3"""
 
 
@@ -144,7 +142,7 @@ def fan_out_job(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint
 def open_close_fan_out(spark: SparkSession, table_dir: str) -> DataFrame:
     """Exact 'close' and 'open' counts per 3-minute window from two concurrent queries."""
     base = run_dir(spark, "fan-out")
-    fan_out_job(spark, _table_source(spark, table_dir), f"{base}/out", f"{base}/ckpt",
+    fan_out_job(spark, table_actions(spark, table_dir), f"{base}/out", f"{base}/ckpt",
                 state_partitions=default_state_partitions(spark))
     return read_branches(spark, f"{base}/out")
 
@@ -159,8 +157,8 @@ def read_branches(spark: SparkSession, out_dir: str, branches=BRANCHES) -> DataF
     return out
 
 
-OPEN_CLOSE_FAN_OUT_SQL = f"""SELECT action AS branch, {_WINDOW_SQL} AS window_start,
-       {_WINDOW_SQL} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
+OPEN_CLOSE_FAN_OUT_SQL = f"""SELECT action AS branch, {ACTION_WINDOW} AS window_start,
+       {ACTION_WINDOW} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
 FROM door_actions WHERE time IS NOT NULL AND action IN ('close', 'open') GROUP BY 1, 2, 3"""
 
 
@@ -179,7 +177,7 @@ def running_close_count_job(spark: SparkSession, source: DataFrame, out_path: st
 def stream_running_action_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running count of close actions per spelling, null times included."""
     base = run_dir(spark, "running-count")
-    run_to_end(running_close_count_job(spark, _table_source(spark, table_dir),
+    run_to_end(running_close_count_job(spark, table_actions(spark, table_dir),
                                        f"{base}/out", f"{base}/ckpt",
                                        state_partitions=default_state_partitions(spark)))
     return read_result_table(spark, f"{base}/out")
@@ -195,14 +193,14 @@ def stream_counts_memory_table(spark: SparkSession, table_dir: str) -> DataFrame
     """Per-action window counts exposed as a named in-memory table, queried by SQL."""
     base = run_dir(spark, "memory-counts")
     name = unique_name("action_window_counts")
-    counts = action_window_counts(_table_source(spark, table_dir))
+    counts = action_window_counts(table_actions(spark, table_dir))
     run_to_end(start_memory_table(counts, name, f"{base}/ckpt",
                                   state_partitions=default_state_partitions(spark)))
     return spark.sql(f"SELECT action, window_start, window_end, count FROM {name}")
 
 
-STREAM_COUNTS_MEMORY_TABLE_SQL = f"""SELECT action, {_WINDOW_SQL} AS window_start,
-       {_WINDOW_SQL} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
+STREAM_COUNTS_MEMORY_TABLE_SQL = f"""SELECT action, {ACTION_WINDOW} AS window_start,
+       {ACTION_WINDOW} + INTERVAL 3 MINUTE AS window_end, count(*) AS count
 FROM door_actions WHERE time IS NOT NULL GROUP BY 1, 2, 3"""
 
 
@@ -222,7 +220,7 @@ def watermarked_counts_job(spark: SparkSession, source: DataFrame, out_path: str
 def action_counts_watermarked(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-window door-action counts with a 10-minute lateness bound."""
     base = run_dir(spark, "watermarked")
-    run_to_end(watermarked_counts_job(spark, _table_source(spark, table_dir),
+    run_to_end(watermarked_counts_job(spark, table_actions(spark, table_dir),
                                       f"{base}/out", f"{base}/ckpt",
                                       state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")

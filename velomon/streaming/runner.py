@@ -61,6 +61,13 @@ def _writer(stream: DataFrame, mode: str, checkpoint: str, name: str | None, onc
     return w
 
 
+def start_batches(stream: DataFrame, handle, checkpoint: str, mode: str = "complete",
+                  name: str | None = None, once: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Call ``handle(batch, number)`` with the result of each micro-batch."""
+    return _start(stream, _writer(stream, mode, checkpoint, name, once).foreachBatch(handle), state_partitions)
+
+
 def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
                        mode: str = "complete", name: str | None = None,
                        once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
@@ -75,8 +82,7 @@ def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
     def write_batch(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{out_path.rstrip('/')}/run={new_run_id()}")
 
-    return _start(stream, _writer(stream, mode, checkpoint, name, once).foreachBatch(write_batch),
-                  state_partitions)
+    return start_batches(stream, write_batch, checkpoint, mode, name, once, state_partitions)
 
 
 def read_result_table(spark: SparkSession, out_path: str) -> DataFrame:
