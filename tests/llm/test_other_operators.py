@@ -1,6 +1,7 @@
 """Page texts, nearest neighbours and token counts on small made-up rows."""
 
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velomon.llm.neighbours import nearest
-from velomon.llm.pages import extract_text
+from velomon.llm.pages import extract_text, main_text, page_tree
 from velomon.llm.tokens import MODEL_FILE, TokenCounter, token_counts
 
 # A made-up page with each part that isn't the article.
@@ -38,6 +39,35 @@ def test_notices_go_from_a_page_without_telling_names(spark):
     assert extract_text(rows).first().text == " ".join(story)
 
 
+LONG = "Some words of a long paragraph " * 4
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="layout has-sidebar"><article><p>{LONG}</article></div>', LONG),
+    (f'<div class="sidebar-layout"><article><p>{LONG}</article><article>Another story</article></div>', LONG),
+    (f'<div id="content" class="content ad-free"><p>{LONG}</div>', LONG),
+    (f"<article><p>{LONG}<ul><li><a href=a>One</a><li><a href=b>Two more</a><li><a href=c>Three</a></ul><p>{LONG}</article>", LONG * 2),
+    (f"<article><p>{LONG}<p>See <a href=a>this</a>.<p>{LONG}</article>", f"{LONG}See this. {LONG}"),
+    (f"<article><p>{LONG}</article><script>var cut = 'off", LONG),
+])
+def test_words_and_links_outweigh_names(spark, page, text):
+    # Made-up pages whose class names mislead, or whose article holds a list of links.
+    rows = spark.createDataFrame([(1, "u", page, "clash")], "page_id long, url string, html string, text string")
+    assert extract_text(rows).first().text == text.strip()
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "</b></div>", "<script ", '<a "', "<!--", "<li><p>"])
+def test_broken_pages_take_linear_time(part):
+    began = time.perf_counter()
+    for end in ("", ">"):
+        main_text(part * (1_000_000 // len(part)) + end, page_tree())
+    assert time.perf_counter() - began < 20
+
+
+def test_no_pages(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_neighbours_of_a_small_table_are_exact(spark):
     x = np.random.default_rng(3).normal(size=(300, 12)).astype(np.float32)
     x[200:230] = x[0]

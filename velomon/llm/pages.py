@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from velomon.llm.hashing import slices, small_batches
 from velomon.sources.tables import read_table
 
 #: Elements whose content is never text of the page, up to their end tag.
-_OPAQUE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+_OPAQUE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*+(?:\Z|>.*?(?:</\1\s*>|\Z))", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -35,6 +36,8 @@ _AROUND_NAMES = frozenset(
     "popup promo promoted promotion recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription tags toolbar widget widgets".split())
 _ARTICLE_NAMES = frozenset("article post entry story main content".split())
+#: Words that turn a name into a remark on something else, as in "has-sidebar" or "ad-free".
+_REMARKS = frozenset("has have no non not with without free off hide hidden".split())
 
 
 class Block(NamedTuple):
@@ -46,11 +49,24 @@ class Block(NamedTuple):
     heading: bool
 
 
+def _part_names(attributes: str) -> set[str]:
+    """Words of the names that say what an element is."""
+    names = (name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
+    words = (set(re.split(r"[^a-z]+", name)) for name in names)
+    return set().union(*(w for w in words if not w & _REMARKS))
+
+
 def text_blocks(page: str) -> list[Block]:
-    """Texts between block-level tags, in page order. Unclosed and stray tags are tolerated."""
+    """Texts between block-level tags, in page order. Unclosed and stray tags are tolerated.
+
+    The first article element of a page is taken for its article also where names of an element around it
+    sound like a surrounding part. Later ones in such parts are comments or teasers.
+    """
     page = _OPAQUE.sub(" ", page)
     blocks: list[Block] = []
     open_: list[tuple[str, bool, bool]] = []  # name, around, article
+    n_open: Counter[str] = Counter()
+    article_seen = False
     parts: list[str] = []
     linked = links = 0
     heading = False
@@ -65,7 +81,8 @@ def text_blocks(page: str) -> list[Block]:
         linked = 0
 
     at = 0
-    for tag in _TAG.finditer(page):
+    # Behind the last ">" no tag ends; looking for an end from each "<" there would take quadratic time.
+    for tag in _TAG.finditer(page, 0, page.rfind(">") + 1):
         piece = page[at:tag.start()]
         at = tag.end()
         if piece:
@@ -85,17 +102,20 @@ def text_blocks(page: str) -> list[Block]:
             continue
         heading = not end and name in ("h1", "h2", "h3", "h4", "h5", "h6")
         if end:
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), None)
-            if depth is not None:
-                del open_[depth:]
+            while n_open[name]:
+                closed = open_.pop()[0]
+                n_open[closed] -= 1
+                if closed == name:
+                    break
             continue
-        while open_ and open_[-1][0] == "p":
-            open_.pop()
-        if name == "li" and open_ and open_[-1][0] == "li":
-            open_.pop()
+        while open_ and (open_[-1][0] == "p" or name == open_[-1][0] == "li"):
+            n_open[open_.pop()[0]] -= 1
         around, article = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
+        if name == "article" and not article_seen:
+            article_seen = True
+            around = any(outer in _AROUND for outer, _, _ in open_)
         if attributes:
-            named = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            named = _part_names(attributes)
             around |= bool(_HIDDEN.search(attributes)) or name not in ("html", "body", "main", "article") and bool(
                 (named & _AROUND_NAMES) - ({"header"} if named & _ARTICLE_NAMES else set()))
         else:
@@ -103,6 +123,7 @@ def text_blocks(page: str) -> list[Block]:
         around |= name in _AROUND and not (name == "header" and article)
         article |= name in ("article", "main") or bool(named & _ARTICLE_NAMES)
         open_.append((name, around, article))
+        n_open[name] += 1
     parts.append(page[at:])
     close_block()
     return blocks
@@ -129,6 +150,11 @@ LABELLED_BLOCKS = (
     (2, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0, 0), (1, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 0), (3, 0.9, 1, 1.0, 7, 0.0, 0, 0, 0, 0, 0), (10, 0.8, 4, 1.0, 60, 0.0, 0, 0, 0, 0, 0),
     (14, 0.7, 50, 0.0, 6, 1.0, 0, 0, 0, 0, 0), (7, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1, 0, 1), (50, 0.0, 7, 0.0, 80, 0.1, 0, 0, 0, 0, 1), (80, 0.1, 50, 0.0, 4, 0.0, 0, 0, 0, 0, 1),
     (4, 0.0, 80, 0.1, 35, 0.0, 0, 0, 0, 0, 1), (35, 0.0, 4, 0.0, 3, 1.0, 0, 0, 0, 0, 1), (20, 0.3, 35, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0, 1),
+    # Lists of links inside an article lead to other pages; a single link between paragraphs belongs to the article.
+    (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0, 1, 0), (3, 1.0, 40, 0.0, 2, 1.0, 0, 1, 0, 1, 0), (2, 1.0, 3, 1.0, 45, 0.0, 0, 1, 0, 1, 0), (1, 1.0, 1, 1.0, 0, 0.0, 0, 1, 0, 1, 0),
+    (6, 1.0, 5, 1.0, 7, 1.0, 0, 1, 0, 1, 0), (4, 1.0, 20, 0.0, 6, 1.0, 0, 1, 0, 1, 0), (9, 0.9, 4, 1.0, 60, 0.0, 0, 1, 0, 1, 0), (5, 1.0, 35, 0.0, 28, 0.0, 0, 1, 0, 1, 1),
+    (40, 0.0, 3, 1.0, 30, 0.0, 0, 1, 0, 1, 1), (45, 0.0, 30, 0.0, 2, 1.0, 0, 1, 0, 1, 1), (5, 0.0, 20, 0.0, 3, 1.0, 0, 1, 0, 1, 1), (9, 0.0, 2, 1.0, 50, 0.0, 0, 1, 0, 1, 1),
+    (70, 0.2, 4, 1.0, 5, 1.0, 0, 1, 0, 1, 1), (3, 0.0, 6, 1.0, 9, 1.0, 0, 1, 1, 1, 1), (15, 0.3, 1, 1.0, 0, 0.0, 0, 1, 0, 1, 1), (1, 0.0, 9, 1.0, 2, 1.0, 0, 1, 0, 1, 1),
     # Pages whose tags and names tell nothing: short texts beside links are notices and footers unless a long text follows.
     (7, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 0), (12, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0, 0, 0), (16, 0.0, 4, 1.0, 5, 0.0, 0, 0, 0, 0, 0), (5, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0, 0),
     (9, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (20, 0.0, 6, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (6, 0.0, 5, 1.0, 8, 0.0, 0, 0, 0, 0, 0), (8, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0, 0),
@@ -141,7 +167,8 @@ LABELLED_BLOCKS = (
     (9, 0.0, 4, 0.0, 9, 0.0, 0, 0, 0, 0, 1), (6, 0.0, 6, 0.0, 3, 0.0, 0, 0, 0, 0, 1), (24, 0.0, 1, 0.0, 1, 0.0, 0, 0, 0, 0, 1), (4, 0.0, 4, 0.0, 14, 0.0, 0, 0, 0, 0, 1),
     (10, 0.0, 2, 0.0, 11, 0.0, 0, 0, 0, 0, 1), (12, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (3, 0.0, 5, 0.0, 2, 0.0, 0, 0, 0, 0, 1), (2, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0, 0, 1),
 )
-#: Features that the tree splits by first: inside a surrounding part, and page with a marked article.
+#: Yes-or-no features that the tree splits by first, since their meaning is certain: inside a surrounding
+#: part, and page with a marked article. Words and links of a block and its neighbours decide the rest.
 FIRST_SPLITS = (6, 9)
 
 
@@ -179,7 +206,7 @@ def grow_tree(x: np.ndarray, label: np.ndarray, first: tuple[int, ...] = ()) ->
 
 
 def page_tree() -> Node:
-    """The tree of the labelled blocks. Pages with and without a marked article are learned apart."""
+    """The tree of the labelled blocks."""
     table = np.array(LABELLED_BLOCKS)
     return grow_tree(table[:, :-1], table[:, -1].astype(int), FIRST_SPLITS)
 
