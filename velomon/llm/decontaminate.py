@@ -30,6 +30,8 @@ MISMATCH = 3
 #: Benchmark text that is sent to the executors at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 16_000_000
 _FILTER_BITS = 22
+#: Matching seeds, and lines of an item along a text, that are handled at once.
+PIECE = 1 << 20
 
 
 def _seeds(w: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -49,40 +51,76 @@ def _lower_words(column: pa.Array) -> Words:
     return words(*text_bytes(pc.utf8_lower(column)))
 
 
+def _follows_equal(at: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Whether the window one word before has the same seed, as in runs of a repeated word."""
+    return np.concatenate((np.zeros(min(1, len(at)), bool), (at[1:] == at[:-1] + 1) & (value[1:] == value[:-1])))
+
+
 class SeedTable:
     """The benchmark's words, and its seeds by mask, each with the word that it starts at."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], least_words: int = len(SHORT_MASK)):
         self.item_ids = np.array(item_ids, np.int64)
         w = _lower_words(pa.array(texts, pa.string()))
         self.words, self.length = w.hash, np.bincount(w.row, minlength=len(texts))
         self.first = np.cumsum(self.length) - self.length
         self.row, self.seeds = w.row, {}
-        for mask in (*MASKS, SHORT_MASK):
+        for mask in (*MASKS, *("1" * n for n in range(least_words, len(SHORT_MASK))), SHORT_MASK):
             at, value = _seeds(w, mask)
-            if mask == SHORT_MASK:
-                short = self.length[w.row[at]] < len(MASKS[0])
+            if mask not in MASKS:
+                size = self.length[w.row[at]]
+                short = size < len(MASKS[0]) if mask == SHORT_MASK else size == len(mask)
                 at, value = at[short], value[short]
-            order = np.argsort(value, kind="stable")
+            later = _follows_equal(at, value)
+            order = np.lexsort((later, value))
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-            self.seeds[mask] = value[order], at[order], seen
+            self.seeds[mask] = value[order], at[order], np.concatenate(([0], np.cumsum(~later[order]))), seen
+
+    def _lines(self, w: Words) -> np.ndarray:
+        """Rows of text, item and the word at which the item would begin so that they share a seed.
+
+        Seeds of a repeated word match everywhere. Where the seeds before match as well, they give the same
+        line, so in a run of equal seeds only those at its start are paired with all of the other side.
+        """
+        lines = [np.zeros(0, np.int64)]
+        width = len(w.row) + len(self.words) + 1
+        for mask, (known, place, fresh, seen) in self.seeds.items():
+            if not len(known):
+                continue
+            at, value = _seeds(w, mask)
+            later = _follows_equal(at, value)
+            maybe = seen[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
+            at, value, later = at[maybe], value[maybe], later[maybe]
+            low, high = np.searchsorted(known, value, "left"), np.searchsorted(known, value, "right")
+            hits = np.where(later, fresh[high] - fresh[low], high - low)
+            total = np.cumsum(hits)
+            begin = 0
+            while begin < len(hits):
+                end = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + PIECE, "right")))
+                n = hits[begin:end]
+                which = np.repeat(low[begin:end] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                item = self.row[place[which]]
+                from_, row = np.repeat(at[begin:end], n), np.repeat(w.row[at[begin:end]], n)
+                start = from_ - (place[which] - self.first[item]) + len(self.words)
+                lines.append(np.unique((row * len(self.item_ids) + item) * width + start))
+                begin = end
+        found = np.unique(np.concatenate(lines))
+        text_item, start = found // width, found % width - len(self.words)
+        return np.column_stack((text_item // len(self.item_ids), text_item % len(self.item_ids), start))
 
     def leaks(self, w: Words) -> tuple[np.ndarray, ...]:
         """Row, item, first word, words and equal words of the best stretch of each row and item."""
-        found = []
-        for mask, (known, place, seen) in self.seeds.items():
-            if len(known):
-                at, value = _seeds(w, mask)
-                maybe = seen[(value >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)]
-                at, value = at[maybe], value[maybe]
-                low, high = np.searchsorted(known, value, "left"), np.searchsorted(known, value, "right")
-                hits = high - low
-                which = np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
-                item = self.row[place[which]]
-                found.append(np.column_stack((item, np.repeat(at, hits) - (place[which] - self.first[item]), np.repeat(w.row[at], hits))))
-        lines = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
-        item, begin, row = lines.T
+        lines = self._lines(w)
+        row, item, begin, span, score, equal = (np.concatenate(x) for x in zip(*(
+            self._stretches(w, *lines[at:at + PIECE].T) for at in range(0, len(lines) + 1, PIECE))))
+        order = np.lexsort((begin, -score, item, row))
+        first = np.concatenate(([True], (np.diff(row[order]) != 0) | (np.diff(item[order]) != 0)))[:len(order)]
+        leak = order[first]
+        return row[leak], self.item_ids[item[leak]], begin[leak] - np.searchsorted(w.row, row[leak]), span[leak], equal[leak]
+
+    def _stretches(self, w: Words, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The best stretch of each line that is long enough: row, item, first word, words, score and equal words."""
         size = self.length[item]
         order = np.argsort(-size, kind="stable")
         item, begin, row, size = (x[order] for x in (item, begin, row, size))
@@ -102,20 +140,17 @@ class SeedTable:
             best[better], best_start[better], best_end[better], best_equal[better] = now[better], start[better], k + 1, equal[better]
         span = best_end - best_start
         leak = np.flatnonzero((best > 0) & (span >= np.minimum(MIN_WORDS, size)))
-        leak = leak[np.lexsort((begin[leak], -best[leak], item[leak], row[leak]))]
-        first = np.concatenate(([True], (np.diff(row[leak]) != 0) | (np.diff(item[leak]) != 0)))[:len(leak)]
-        leak = leak[first]
-        text_start = np.searchsorted(w.row, row[leak])
-        return row[leak], self.item_ids[item[leak]], begin[leak] + best_start[leak] - text_start, span[leak], best_equal[leak]
+        return row[leak], item[leak], begin[leak] + best_start[leak], span[leak], best[leak], best_equal[leak]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = len(SHORT_MASK)) -> DataFrame:
     """Documents that hold a passage of a benchmark item, one row per document and item.
 
     ``docs`` has ``doc_id long, text``, ``benchmark`` has ``item_id long, text``; other columns are
     ignored. Returns ``doc_id, item_id, first_word`` (from 0), ``n_words`` and ``n_equal`` of the longest
     matching stretch. Words are split at ASCII white space and compared in lower case. Null and empty
-    texts match nothing, and neither do items of fewer than four words.
+    texts match nothing, and neither do items of fewer than ``least_words``: by default four, since shorter ones are
+    everyday phrases. Texts and items that repeat a word endlessly take time in proportion to both lengths.
     """
     small_batches(docs)
     spark = docs.sparkSession
@@ -124,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def one_pass(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().orderBy("item_id", "text").collect()
-        table = spark.sparkContext.broadcast(SeedTable([r.item_id for r in rows], [r.text for r in rows]))
+        table = spark.sparkContext.broadcast(SeedTable([r.item_id for r in rows], [r.text for r in rows], least_words))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
