@@ -157,6 +157,16 @@ def test_languages_and_spans(spark):
     assert {r.lang_pred for r in label_languages(odd, train(learn.limit(0))).collect()} == {"und"}
 
 
+def test_hundreds_of_languages_and_rare_letters(spark):
+    # Made-up languages of two words each, and letters beyond the first 65,536 characters.
+    learn = [(k, f"{chr(97 + k % 26) * 3}{chr(97 + k // 26) * 3} {chr(97 + k // 26) * 4}{chr(97 + k % 26) * 2} " * 9, f"l{k:03}") for k in range(300)]
+    learn += [(400, "\U00010330\U00010331\U00010332 " * 20, "got")]
+    model = train(spark.createDataFrame([(*r, 1) for r in learn], "doc_id long, text string, lang string, score int"))
+    odd = learn[250:] + [(500, "\U0001D400\U0001D401", None)]
+    got = {r.doc_id: r.lang_pred for r in label_languages(spark.createDataFrame(odd, "doc_id long, text string, lang string"), model).collect()}
+    assert all(got[i] == lang for i, _, lang in learn[250:]) and got[500] != "und"
+
+
 def test_quality_separates_classes_and_bears_missing_labels(spark, docs):
     good = [(i, "Some plain words follow one another here. " * (3 + i % 9), 1) for i in range(40)]
     bad = [(100 + i, "$$$ ### BUY %%% 777 " * (3 + i % 9), 0) for i in range(40)]

@@ -37,10 +37,12 @@ SCRIPT_STARTS = [0x0000, 0x0370, 0x0400, 0x0530, 0x0590, 0x0600, 0x0700, 0x0900,
 SCRIPTS = [1, 2, 3, 0, 4, 5, 0, 6, 0, 7, 0, 8, 0, 1, 2, 0, 9, 0, 10, 0, 8, 0, 10, 0]
 N_SCRIPTS = 11
 
-_CHARS = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(1 << 16)]
+#: Code points from here on are Han characters or no letters.
+_LATER_HAN, _NO_LETTERS = 0x20000, 0x33480
+_CHARS = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(_LATER_HAN)]
 _IS_LETTER = np.array([c.isalpha() for c in _CHARS])
 _LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in _CHARS], np.uint32)
-_SCRIPT = np.array(SCRIPTS)[np.searchsorted(SCRIPT_STARTS, np.arange(1 << 16), "right") - 1]
+_SCRIPT = np.array(SCRIPTS)[np.searchsorted(SCRIPT_STARTS, np.arange(_LATER_HAN), "right") - 1]
 
 
 class LetterWords(NamedTuple):
@@ -59,8 +61,8 @@ def letter_words(texts: list[str | None]) -> LetterWords:
     texts = [t or "" for t in texts]
     code = np.frombuffer(" ".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     begin = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    known = np.minimum(code, 0xFFFF)
-    letter = np.where(code > 0xFFFF, (code >= 0x20000) & (code < 0x33480), _IS_LETTER[known])
+    known = np.minimum(code, _LATER_HAN - 1)
+    letter = np.where(code >= _LATER_HAN, code < _NO_LETTERS, _IS_LETTER[known])
     at = np.flatnonzero(letter)
     if not len(at):
         none = np.zeros(0, np.int64)
@@ -70,7 +72,7 @@ def letter_words(texts: list[str | None]) -> LetterWords:
     mixed = (padded[at] * np.uint64(0x9E3779B1) + padded[at + 1] * np.uint64(0x85EBCA6B5) + padded[at + 2] * np.uint64(0xC2B2AE3D27)) * np.uint64(0x9E3779B97F4A7C15)
     first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     row = np.searchsorted(begin, at[first], "right") - 1
-    script = np.where(code[at] > 0xFFFF, 10, _SCRIPT[known[at]])
+    script = np.where(code[at] >= _LATER_HAN, 10, _SCRIPT[known[at]])
     return LetterWords(row, first, np.diff(np.append(first, len(at))), (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64), script, at[first] - begin[row])
 
 
@@ -83,13 +85,14 @@ class LanguageModel(NamedTuple):
 def train(docs: DataFrame) -> LanguageModel:
     """Fit trigram and script frequencies on ``text`` and non-null ``lang`` of ``docs``.
 
-    All rows are used up to ``SAMPLE_DOCUMENTS``; of more, a fixed random sample of about that many,
-    drawn by their text's digest.
+    Each language has an equal part of ``SAMPLE_DOCUMENTS``. One with more rows than that is drawn from at
+    random, row by row, and one with fewer gives all of them, so none is left out.
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = SAMPLE_DOCUMENTS / max(1, labelled.select("lang").count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, SAMPLE_DOCUMENTS / len(sizes) / n) for lang, n in sizes.items()}
+    if any(share < 1 for share in shares.values()):
+        labelled = labelled.sampleBy("lang", shares, seed=5)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -127,9 +130,9 @@ def _best_path(row: np.ndarray, scores: np.ndarray, switch: float) -> np.ndarray
     order = np.argsort(-sizes, kind="stable")
     heads, sizes = heads[order], sizes[order]
     alive = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
-    back = np.empty(scores.shape, np.uint8)
+    back = np.empty(scores.shape, np.uint16)
     state = scores[heads]
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.uint16)
     final = np.empty(scores.shape, np.float32)
     final[heads] = state
     for step in range(1, sizes[0]):
