@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from velomon.session import run_dir
 
+#: Rounds, of which each at least halves a path; links that need more are an error.
+ROUNDS = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for each node of ``links (a long, b long)`` but the components' smallest.
@@ -18,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark, folder, before = links.sparkSession, run_dir(links.sparkSession, "components"), None
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    for turn in range(64):
+    for turn in range(ROUNDS):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         wide = (both.join(least, "u").where("v > u")
@@ -31,4 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError(f"components weren't complete after {ROUNDS} rounds")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ SHINGLE_WORDS, PERCENT = 5, 75
 FRAGMENT_BITS = 3
 #: Cells of the table of shingle frequencies, which only orders shingles from rare to common.
 CELL_BITS = 18
+#: Groups in which tasks' tables are summed before all are.
+COUNT_SHARES = 1000
 #: Bits of the signature that rules out most pairs below the similarity before their sets are read.
 SIGNATURE_BITS = 1024
 #: Bytes of text for each distinct shingle, to size the work.
@@ -73,15 +76,17 @@ def _commonness(segments: DataFrame) -> np.ndarray:
         for batch in batches:
             keys = batch.column("keys").flatten().to_numpy()
             cells += np.bincount(keys & ((1 << CELL_BITS) - 1), minlength=len(cells))
+        share = TaskContext.get().partitionId() % COUNT_SHARES
         for k, block in enumerate(cells.reshape(64, -1)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([block.tolist()])], ["block", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([share], pa.int32()), pa.array([block.tolist()])], ["block", "share", "cells"])
 
     def add(table: pa.Table) -> pa.Table:
-        blocks = table.column("cells").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-        return pa.table({"block": table.column("block")[:1], "cells": pa.array([blocks.sum(0).tolist()])})
+        total = sum(batch.column("cells").flatten().to_numpy().reshape(batch.num_rows, -1).sum(0) for batch in table.to_batches())
+        return pa.table({"block": table.column("block")[:1], "share": table.column("share")[:1], "cells": pa.array([total.tolist()])})
 
-    schema = "block int, cells array<long>"
-    rows = segments.select("keys").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect()
+    schema = "block int, share int, cells array<long>"
+    # Tasks are summed in shares first, so no group gathers a table from each of them.
+    rows = segments.select("keys").mapInArrow(count, schema).groupBy("block", "share").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema).collect()
     cells = np.zeros((64, (1 << CELL_BITS) // 64))
     for row in rows:
         cells[row.block] = row.cells
