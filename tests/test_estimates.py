@@ -272,3 +272,23 @@ def test_reading_lateness_per_type_matches_a_scan_in_file_order(spark, odd_dir):
         assert (got[k].readings, got[k].late_readings) == (n, late), k
         if worst is not None:
             assert abs(got[k].max_lateness_seconds - worst) < 1e-6
+
+
+def test_bikes_in_spans_within_five_percent(spark, sf001, scratch):
+    kept = trips._kept(spark, sf001).where("bikeNum is not null").select("bikeNum", "startDate")
+    ridden = {}
+    for r in kept.collect():
+        ridden.setdefault(r.startDate.date(), set()).add(r.bikeNum)
+    rows = trips.bikes_in_use_by_span(spark, sf001).collect()
+    assert {r.day for r in rows} == ridden.keys() and len(rows) == len(ridden)
+    for r in rows:
+        for n, found in zip(trips.SPANS, (r.bikes_1, r.bikes_7, r.bikes_28)):
+            exact = len(set().union(*(ridden.get(r.day - dt.timedelta(k), ()) for k in range(n))))
+            assert abs(found - exact) <= 0.05 * exact
+    # Summaries of one day at a time, some of them added twice, answer the same.
+    path = str(scratch / "summaries")
+    first = F.col("startDate") < F.lit(str(min(ridden) + dt.timedelta(90))).cast("timestamp")
+    for part in (first, ~first, first):
+        trips.add_bike_summaries(kept.where(part), path)
+    again = {r.day: r for r in trips.bikes_in_spans(spark.read.parquet(path)).collect()}
+    assert all(abs(again[r.day].bikes_28 - r.bikes_28) <= 0.01 * r.bikes_28 for r in rows)

@@ -10,7 +10,7 @@ from velomon.plans.sensors import publish_job, reading_ingest_job
 from velomon.plans.stations import landmark_report_job, station_ingest_job
 from velomon.plans.trip_jobs import TYPED_TRIP_SCHEMA, distance_export_job, trip_ingest_job
 from velomon.schemas import PERSON, RAW_READING, RAW_STATION, RAW_TRIP
-from velomon.sources.files import read_csv_exact, read_json_latest, write_csv_new
+from velomon.sources.files import read_csv_exact, read_json, write_csv_new
 
 # Made-up names that stress CSV quoting: commas, quotes, outer spaces,
 # backslashes, non-ASCII letters in composed and decomposed form, empty text.
@@ -73,19 +73,20 @@ def test_json_export_replaces_target_and_reads_back(spark, scratch):
         dist = distance_export_job(spark, trips, stations, out)
     d = {r.id: r.dist for r in dist.collect()}
     assert d[1] == pytest.approx(66681.541, abs=1e-3) and d[2] is None
-    typed = {r.id: r for r in read_json_latest(spark, out, TYPED_TRIP_SCHEMA).collect()}
+    typed = {r.id: r for r in read_json(spark, out, TYPED_TRIP_SCHEMA).collect()}
     assert len(typed) == 2 and typed[1].startDate == dt.datetime(2014, 8, 31, 22, 31)
     assert typed[2].startDate is None and typed[2].endTerminal == 99
-    inferred = read_json_latest(spark, out)
+    inferred = read_json(spark, out)
     assert dict(inferred.dtypes)["startDate"] == "string"
     assert dict(inferred.dtypes)["id"] == "bigint"
     assert inferred.filter("id = 1").first().startDate == "2014-08-31T22:31:00.000Z"
-    # What a folder held before stays.
+    assert spark.read.json(out).count() == 2
+    # A folder with other files is refused, and they stay.
     existing = scratch / "existing"
     existing.mkdir()
     (existing / "keep.txt").write_text("earlier output")
-    distance_export_job(spark, trips, stations, str(existing))
-    assert read_json_latest(spark, str(existing)).count() == 2
+    with pytest.raises(FileExistsError):
+        distance_export_job(spark, trips, stations, str(existing))
     assert (existing / "keep.txt").read_text() == "earlier output"
 
 

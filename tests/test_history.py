@@ -26,11 +26,14 @@ def day_rows(*ids):
     [range(30)], [range(20), range(10, 30)], [range(10, 30), range(20), range(10, 30)], [[], range(30), []],
     [[k, k, k - 1 if k else k] for k in range(0, 30, 2)] + [range(1, 30, 2)],
 ])
-def test_any_loads_give_one_history(spark, scratch, loads):
+@pytest.mark.parametrize("merge", [True, False])
+def test_any_loads_give_one_history(spark, scratch, loads, merge):
     path = str(scratch / "history")
     assert read_history(spark, path, SCHEMA).count() == 0
     for ids in loads:
-        load_history(spark.createDataFrame(day_rows(*ids), SCHEMA), path)
+        load_history(spark.createDataFrame(day_rows(*ids), SCHEMA), path, merge=merge)
+    if not merge:
+        assert load_history(spark.createDataFrame(day_rows(3, 4), SCHEMA), path, merge=False) == latest_version(spark, path)
     assert rows_of(read_history(spark, path, SCHEMA)) == sorted(day_rows(*range(30)), key=str)
 
 

@@ -92,6 +92,8 @@ CASES = {
     "station_dock_pressure": (trips.station_dock_pressure, trips.STATION_DOCK_PRESSURE_SQL),
     "bike_rebalancing_moves": (trips.bike_rebalancing_moves, trips.BIKE_REBALANCING_MOVES_SQL),
     "action_console_reports": (console.action_console_reports, console.ACTION_CONSOLE_REPORTS_SQL),
+    "trip_demand_subtotals": (trips.trip_demand_subtotals, trips.TRIP_DEMAND_SUBTOTALS_SQL),
+    "sensor_reading_history": (sensor_streams.sensor_reading_history, sensor_streams.SENSOR_READING_HISTORY_SQL),
     "melting_incidents": (sensors.melting_incidents, sensors.MELTING_INCIDENTS_SQL),
     "fleet_peak_use": (fleet.fleet_peak_use, fleet.FLEET_PEAK_USE_SQL),
     "sensor_gap_report": (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),

@@ -213,3 +213,10 @@ def test_typing_and_rules_run_without_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert all(v is not None for v in out.first())
+
+
+def test_texts_that_end_in_a_line_break_are_no_values(spark):
+    # Made-up texts that would be valid without their last character.
+    row = spark.createDataFrame([("1476000000000000\n", "8/31/2014 22:31\n", "8/6/2013\n")], "ts string, minute string, day string").select(
+        epoch_micros_to_millis_ts("ts"), parse_us_minute("minute"), parse_us_date("day")).first()
+    assert tuple(row) == (None, None, None)

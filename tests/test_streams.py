@@ -236,3 +236,26 @@ class EndsBetweenChecks:
 def test_await_all_reports_a_failure_between_its_checks():
     with pytest.raises(RuntimeError, match="failed late"):
         await_all([EndsBetweenChecks()])
+
+
+def test_reading_history_takes_each_reading_once(spark, scratch):
+    # Made-up readings; copies come in the same batch, in a later one and after a restart.
+    base = 1476000000000000
+    reading = lambda k: (k, k % 3, "temp", None if k % 4 == 0 else str(base + k * 40_000_000_000), "Double", "100" if k % 2 else " ")
+    src, out, ck = scratch / "in", str(scratch / "history"), str(scratch / "ck")
+    src.mkdir()
+
+    def arrive(name, *ids):
+        spark.createDataFrame([reading(k) for k in ids], RAW_READING).coalesce(1).write.parquet(str(scratch / name))
+        next((scratch / name).glob("part-*")).rename(src / f"{name}.parquet")
+
+    run = lambda: run_to_end(S.reading_history_job(S.reading_source(spark, str(src), "parquet"), out, ck))
+    arrive("a", 1, 2, 2, 3, 4)
+    arrive("b", 3, 4, 5, 6)
+    run()
+    arrive("c", 1, 6, 7, 8)
+    run()
+    got = S.read_reading_history(spark, out).collect()
+    assert sorted(r.id for r in got) == list(range(1, 9))
+    assert {r.id: r.evValue for r in got} == {k: reading(k)[5] for k in range(1, 9)}
+    assert all((r.day is None) == (r.id % 4 == 0) for r in got)

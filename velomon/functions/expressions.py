@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 # Mean Earth radius in metres used for great-circle distances.
 EARTH_RADIUS_M = 6371000.0
 
+# The patterns end in \z, since $ also matches before a line break at the end.
 # Month/day/four-digit-year text, with optional leading zeros, and the same
 # followed by hour:minute. Anything else (ISO layout, two-digit years, day
 # first, trailing text) is not a date of these files.
-US_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-US_MINUTE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+US_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+US_MINUTE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 US_DATE_FORMAT = "M/d/yyyy"
 US_MINUTE_FORMAT = "M/d/yyyy H:mm"
 
 # Decimal integer text, as epoch microseconds are written.
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # A number in decimal or exponent form, or NaN / infinity, after trimming.
-NUMBER_RE = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)$"
+NUMBER_RE = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
 OUTER_SPACE_RE = r"^\s+|\s+$"
 
 

@@ -90,8 +90,10 @@ def reading_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the typed and the quarantine table, and flag each reading with its time and state."""
     folder = run_dir(spark, "reading-ingest")
     reading_ingest_job(_readings(spark, table_dir), f"{folder}/typed", f"{folder}/quarantine")
-    return flag_readings(_readings(spark, table_dir)).select(
-        "id", "sensor", F.col("sTimestamp").alias("evTs_time"), "sValue", "valid")
+    typed = spark.read.parquet(f"{folder}/typed").select(
+        "id", "sensor", F.col("evTs").alias("evTs_time"), "sValue", F.lit(True).alias("valid"))
+    bad = flag_readings(spark.read.parquet(f"{folder}/quarantine"))
+    return typed.unionByName(bad.select("id", "sensor", F.col("sTimestamp").alias("evTs_time"), "sValue", "valid"))
 
 
 def publish_job(spark: SparkSession, readings: DataFrame, out_dir: str,

@@ -170,8 +170,9 @@ def station_ingest_validation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the typed and the quarantine table, and flag each station with its installation date."""
     folder = run_dir(spark, "station-ingest")
     station_ingest_job(_stations(spark, table_dir), f"{folder}/typed", f"{folder}/quarantine")
-    return flag_stations(_stations(spark, table_dir)).select(
-        "id", F.col("installation_typed").alias("installation"), "valid")
+    typed = spark.read.parquet(f"{folder}/typed").select("id", "installation", F.lit(True).alias("valid"))
+    bad = flag_stations(spark.read.parquet(f"{folder}/quarantine"))
+    return typed.unionByName(bad.select("id", F.col("installation_typed").alias("installation"), "valid"))
 
 
 STATION_INGEST_VALIDATION_SQL = f"""WITH {TYPED_STATIONS_CTE}

@@ -30,7 +30,7 @@ from velomon.plans._sql import ENRICHED_TRIPS_CTE, TYPED_TRIPS_CTE
 from velomon.plans.trips import DEMAND_CITY, DEMAND_DAY
 from velomon.schemas import TRIP_COLUMNS
 from velomon.session import run_dir, use_utc
-from velomon.sources.files import read_json_latest, write_json_run
+from velomon.sources.files import read_json, replace_json
 from velomon.sources.history import load_history, read_history
 from velomon.sources.tables import read_table
 
@@ -173,7 +173,7 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
                         out_path: str) -> DataFrame:
     """Type trips, compute each trip's distance through the SQL function
     registered by name, and write the typed trips as JSON lines to
-    a new run folder under ``out_path``, which becomes the current export.
+    ``out_path``, in place of the last export there.
     Returns the per-trip distances (not part of the export)."""
     use_utc(spark)
     typed = type_trips(trips)
@@ -185,7 +185,7 @@ def distance_export_job(spark: SparkSession, trips: DataFrame, stations: DataFra
         LEFT JOIN {{starts}} s ON t.startTerminal = s.start_id
         LEFT JOIN {{ends}} e ON t.endTerminal = e.end_id""",
         typed=typed, starts=prefix_columns(side, "start_"), ends=prefix_columns(side, "end_"))
-    write_json_run(typed, out_path)
+    replace_json(typed, out_path)
     return dist
 
 
@@ -200,7 +200,7 @@ def trip_distance_export(spark: SparkSession, table_dir: str) -> DataFrame:
     path = run_dir(spark, "trip-export")
     distances = distance_export_job(spark, trips, stations, path)
     distances.write.parquet(run_dir(spark, "trip-distances"))
-    return read_json_latest(spark, path, TYPED_TRIP_SCHEMA)
+    return read_json(spark, path, TYPED_TRIP_SCHEMA)
 
 
 def trip_json_readback(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def trip_json_readback(spark: SparkSession, table_dir: str) -> DataFrame:
     trips, stations = _inputs(spark, table_dir)
     path = run_dir(spark, "trip-export")
     distance_export_job(spark, trips, stations, path)
-    return read_json_latest(spark, path)
+    return read_json(spark, path)
 
 
 # ---------------------------------------------------------------- registered function
@@ -255,12 +255,14 @@ def trip_ingest_job(trips: DataFrame, typed_path: str, quarantine_path: str,
 
 
 def trip_ingest_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write the typed and the quarantine table, and flag every trip row with its typed dates."""
+    """Write the typed and the quarantine table, and flag every trip row of both with its typed dates."""
     trips, _ = _inputs(spark, table_dir)
     folder = run_dir(spark, "trip-ingest")
     trip_ingest_job(trips, f"{folder}/typed", f"{folder}/quarantine")
-    return flag_trips(trips).select("id", F.col("startDate_typed").alias("startDate"),
-                                    F.col("endDate_typed").alias("endDate"), "valid")
+    typed = spark.read.parquet(f"{folder}/typed").select("id", "startDate", "endDate", F.lit(True).alias("valid"))
+    bad = flag_trips(spark.read.parquet(f"{folder}/quarantine"))
+    return typed.unionByName(bad.select("id", F.col("startDate_typed").alias("startDate"),
+                                        F.col("endDate_typed").alias("endDate"), "valid"))
 
 
 # ---------------------------------------------------------------- lasting history

@@ -25,7 +25,7 @@ from velomon.operators.trips import (
     type_trips,
 )
 from velomon.plans._sql import ENRICHED_TRIPS_CTE, KEPT_TRIPS_CTE, TYPED_TRIPS_CTE, haversine_sql
-from velomon.session import use_utc
+from velomon.session import run_dir, use_utc
 from velomon.sources.tables import read_table
 
 DEMAND_DAY = "2014-08-31"
@@ -513,3 +513,75 @@ SELECT bikeNum, id, prev_end AS from_terminal, startTerminal AS to_terminal,
        startDate < prev_end_date AS overlapping
 FROM seq WHERE rn > 1 AND prev_end IS NOT NULL AND startTerminal IS NOT NULL
   AND prev_end <> startTerminal"""
+
+
+# ---------------------------------------------------------------- demand with subtotals
+
+# What each level of the report groups by.
+SUBTOTAL_LEVELS = {"station_day": ("landmark", "terminal", "day"), "station": ("landmark", "terminal"),
+                   "landmark_day": ("landmark", "day"), "landmark": ("landmark",), "day": ("day",), "total": ()}
+
+
+def trip_demand_subtotals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips and riding time per station and day, with subtotals per station,
+    landmark and day and a grand total.
+
+    Trips shrink to one row per (terminal, day) inside each task before stations join; the six levels are
+    then one pass of grouping sets over that small table. ``level`` tells a null landmark or terminal
+    from a subtotal.
+    """
+    per_day = (_kept(spark, table_dir).groupBy(F.col("startTerminal").alias("terminal"), F.to_date("startDate").alias("day"))
+               .agg(F.count(F.lit(1)).alias("trips"), F.sum("duration").alias("riding_time")))
+    stations = _stations(spark, table_dir).select(F.col("id").alias("station_id"), "landmark")
+    base = per_day.join(sized_broadcast(stations), F.col("terminal") == F.col("station_id"), "left")
+    sets = ", ".join(f"({', '.join(columns)})" for columns in SUBTOTAL_LEVELS.values())
+    # grouping_id has a bit for each column that a row's level leaves out.
+    level = F.element_at(F.create_map(*(F.lit(x) for name, columns in SUBTOTAL_LEVELS.items() for x in (
+        sum(bit for column, bit in (("landmark", 4), ("terminal", 2), ("day", 1)) if column not in columns), name))), F.col("gid").cast("int"))
+    report = spark.sql(f"""
+        SELECT grouping_id(landmark, terminal, day) AS gid, landmark, terminal, day,
+               sum(trips) AS trips, sum(riding_time) AS riding_time
+        FROM {{base}} GROUP BY landmark, terminal, day GROUPING SETS ({sets})""", base=base)
+    return report.filter(F.col("trips") > 0).select(level.alias("level"), "landmark", "terminal", "day", "trips", "riding_time")
+
+
+TRIP_DEMAND_SUBTOTALS_SQL = f"""WITH {ENRICHED_TRIPS_CTE},
+trips AS (SELECT start_landmark AS landmark, startTerminal AS terminal, CAST(startDate AS DATE) AS day, duration FROM enriched)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS level, " + ", ".join(c if c in columns else f"NULL AS {c}" for c in ("landmark", "terminal", "day"))
+    + ", count(*) AS trips, CAST(sum(duration) AS BIGINT) AS riding_time FROM trips"
+    + (f" GROUP BY {', '.join(columns)}" if columns else " HAVING count(*) > 0")
+    for name, columns in SUBTOTAL_LEVELS.items())
+
+
+# ---------------------------------------------------------------- bikes in use over any span
+
+SPANS = (1, 7, 28)
+
+
+def add_bike_summaries(trips: DataFrame, path: str) -> None:
+    """Add one small sketch of the bikes ridden on each start day of ``trips`` to the
+    summaries at ``path``. Earlier trips aren't read. Adding the same trips again changes no answer, since
+    the union of equal sketches is the same sketch."""
+    ridden = trips.filter(F.col("bikeNum").isNotNull())
+    (ridden.groupBy(F.to_date("startDate").alias("day")).agg(F.hll_sketch_agg("bikeNum", 14).alias("bikes"))
+     .coalesce(1).write.mode("append").parquet(path))
+
+
+def bikes_in_spans(summaries: DataFrame, spans=SPANS) -> DataFrame:
+    """For each summarised day, the estimated number of different bikes ridden in the
+    ``spans`` of days that end with it, from the summaries alone."""
+    days = summaries.select("day").distinct()
+    result = days
+    for n in spans:
+        reach = summaries.select(F.explode(F.sequence("day", F.date_add("day", n - 1))).alias("day"), "bikes")
+        counted = reach.groupBy("day").agg(F.hll_sketch_estimate(F.hll_union_agg("bikes")).cast("double").alias(f"bikes_{n}"))
+        result = result.join(counted, "day")
+    return result
+
+
+def bikes_in_use_by_span(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many different bikes were ridden in the 1, 7 and 28 days ending with each day."""
+    path = run_dir(spark, "bike-summaries")
+    add_bike_summaries(_kept(spark, table_dir), path)
+    return bikes_in_spans(spark.read.parquet(path))

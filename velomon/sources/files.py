@@ -112,20 +112,29 @@ def write_csv_per_key(df: DataFrame, key: str, path: str, dir_column: str | None
      .partitionBy(dir_column).csv(path))
 
 
-def write_json_run(df: DataFrame, path: str) -> str:
-    """Write JSON lines to a new ``run=<id>`` folder under ``path`` and return that folder.
+def replace_json(df: DataFrame, path: str) -> None:
+    """Write JSON lines to the folder ``path`` in place of the export that this function wrote there before.
 
-    The latest run is the current export; nothing written earlier is removed.
+    Any reader of the folder finds the files of one export. The new one is written aside first, so the
+    old one stays if that fails; then files are moved, during which readers may miss some. Nothing is
+    deleted: files of earlier exports go to folders whose names start with an underscore, which readers skip.
+    A folder with files from elsewhere is refused.
     """
-    target = f"{path.rstrip('/')}/run={new_run_id()}"
-    df.write.mode("errorifexists").json(target)
-    return target
-
-
-def read_json_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read the most recent export that :func:`write_json_run` made under ``path``."""
-    runs = spark.read.schema("run string").json(path)
-    return read_json(spark, f"{path.rstrip('/')}/run={runs.agg(F.max('run')).first()[0]}", schema)
+    spark, path, run = df.sparkSession, path.rstrip("/"), new_run_id()
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    listed = [s.getPath().getName() for s in files.listStatus(at(path))] if files.exists(at(path)) else []
+    shown = [name for name in listed if not name.startswith(("_", "."))]
+    if shown and not any(name.startswith("_export-") for name in listed):
+        raise FileExistsError(f"{path} holds files that are no export of this job")
+    df.write.mode("errorifexists").json(f"{path}/_export-{run}")
+    fresh = [s.getPath().getName() for s in files.listStatus(at(f"{path}/_export-{run}"))]
+    files.mkdirs(at(f"{path}/_replaced-{run}"))
+    moves = [(f"{path}/{name}", f"{path}/_replaced-{run}/{name}") for name in shown]
+    moves += [(f"{path}/_export-{run}/{name}", f"{path}/{name}") for name in fresh if not name.startswith(("_", "."))]
+    for source, target in moves:
+        if not files.rename(at(source), at(target)):
+            raise OSError(f"could not move {source} to {target}")
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

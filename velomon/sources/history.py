@@ -2,10 +2,10 @@
 
 Layout of a history folder::
 
-    rows/load=<id>/<day column>=<day>/   rows of one day, as one load left them
-    versions/version=<n>/                one small list: which load holds each day
+    rows/load=<id>/<day column>=<day>/   rows of one day that one load wrote
+    versions/version=<n>/                one small list: which loads hold each day
 
-A load merges only the days that it touches, writes them to a folder of its own and then publishes a
+A load reads only the days that it touches, writes to a folder of its own and then publishes a
 new list. The list is one file that appears when it is complete, so readers see either
 the history before the load or the one after it, also when a load fails halfway. Loading the same
 rows again gives the same history. Nothing is removed; earlier versions stay readable.
@@ -25,7 +25,8 @@ from velomon.sources.files import new_run_id
 #: How Spark names the folder of rows without a day.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-Days = dict[dt.date | None, str]
+#: The loads that hold each day's rows.
+Days = dict[dt.date | None, list[str]]
 
 
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,14 +45,17 @@ def latest_version(spark: SparkSession, path: str) -> int:
 
 
 def _days(spark: SparkSession, path: str, version: int) -> Days:
-    """Which load holds each day; a row per day, so it fits the driver."""
-    return {r.day: r.load for r in _versions(spark, path).where(F.col("version") == version).collect()} if version else {}
+    """A version's list; it has a few rows per day, so it fits the driver."""
+    days: Days = {}
+    for row in _versions(spark, path).where(F.col("version") == version).collect() if version else ():
+        days.setdefault(row.day, []).append(row.load)
+    return days
 
 
 def _read_days(spark: SparkSession, path: str, schema: StructType, day: str, days: Days) -> DataFrame:
     if not days:
         return spark.createDataFrame([], schema)
-    folders = [f"{path}/rows/load={load}/{day}={NO_DAY if at is None else at}" for at, load in days.items()]
+    folders = [f"{path}/rows/load={load}/{day}={NO_DAY if at is None else at}" for at, loads in days.items() for load in loads]
     return spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(*folders).select(*schema.names)
 
 
@@ -64,25 +68,34 @@ def read_history(spark: SparkSession, path: str, schema: str | StructType, day:
     return _read_days(spark, path, schema, day, _days(spark, path, version))
 
 
-def load_history(rows: DataFrame, path: str, key: str = "id", day: str = "start_day") -> int:
+def load_history(rows: DataFrame, path: str, key: str = "id", day: str = "start_day", merge: bool = True) -> int:
     """Add ``rows`` to the history at ``path`` and return its new version.
 
     Rows that are equal in ``key`` are copies, so they have the same ``day``; one of them is kept. Rows without a
-    day are kept too. Only days that ``rows`` has are read and written again. Another load that
-    publishes in the meantime makes this one fail, and the history keeps the other's result.
+    day are kept too. With ``merge``, the days that ``rows`` has are written anew in one piece. Without it, only
+    rows that the history lacks are written, beside the earlier ones: that suits small, frequent loads, since they read
+    no more than the keys of their days. A later load with ``merge`` joins the pieces.
+
+    Another load that publishes in the meantime makes this one fail, and the history keeps the other's result.
     """
     spark, path = rows.sparkSession, path.rstrip("/")
     version = latest_version(spark, path)
     days = _days(spark, path, version)
     touched = [r[0] for r in rows.select(day).distinct().collect()]
-    if not touched:
-        return version
     before = _read_days(spark, path, rows.schema, day, {at: days[at] for at in touched if at in days})
+    fresh = before.unionByName(rows) if merge else rows.join(before.select(key), key, "left_anti").select(rows.columns)
     load = new_run_id()
     # Ranges of day and key: a day has few files, and a day with a large share of the rows has several.
-    (before.unionByName(rows).dropDuplicates([key]).repartitionByRange(day, key)
-     .write.partitionBy(day).parquet(f"{path}/rows/load={load}"))
-    listed = [(at, load) for at in touched] + [(at, old) for at, old in days.items() if at not in touched]
+    fresh.dropDuplicates([key]).repartitionByRange(day, key).write.partitionBy(day).parquet(f"{path}/rows/load={load}")
+    written = touched
+    if not merge:
+        found = spark.read.schema(rows.schema).parquet(f"{path}/rows/load={load}")
+        written = [r[0] for r in found.select(day).distinct().collect()]
+    if not written:
+        return version
+    for at in written:
+        days[at] = [load] if merge else [*days.get(at, []), load]
+    listed = [(at, held) for at, loads in days.items() for held in loads]
     (spark.createDataFrame(listed, "day date, load string").coalesce(1)
      .write.mode("errorifexists").parquet(f"{path}/versions/version={version + 1}"))
     return version + 1

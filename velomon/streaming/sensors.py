@@ -16,12 +16,14 @@ from velomon.plans._sql import READING_STATES_CTE
 from velomon.schemas import RAW_READING
 from velomon.session import run_dir, use_utc
 from velomon.sources.files import exact_csv_read_options, restore_null_like_texts
+from velomon.sources.history import load_history, read_history
 from velomon.sources.streams import file_stream, table_stream
 from velomon.streaming.runner import (
     default_state_partitions,
     read_result_table,
     run_to_end,
     start_append_files,
+    start_batches,
     start_result_table,
     unique_name,
 )
@@ -124,3 +126,45 @@ FROM states WHERE sTimestamp IS NOT NULL AND sType = 'door' GROUP BY 1, 2, 3"""
 
 STREAM_STATE_FEED_SQL = f"""WITH {READING_STATES_CTE}
 SELECT 'vending' AS nodeType, sName, sValue, sTimestamp FROM states"""
+
+
+# ---------------------------------------------------------------- lasting history
+
+READING_HISTORY = ("id bigint, sensor int, sType string, sTimestamp timestamp, evValueType string, "
+                   "evValue string, sValue string, day date")
+
+
+def reading_history_job(source: DataFrame, history: str, checkpoint: str, once: bool = True):
+    """Add each reading of the feed to the history at ``history``, kept by day, once.
+
+    A copy has the day of the first one, so a batch is compared with the ids of its own days only. No
+    state is held between batches: the history itself tells what has come before, however long
+    ago, also when a restart repeats a batch.
+    """
+    def add(batch: DataFrame, _epoch: int) -> None:
+        typed = with_state(batch).withColumn("day", F.to_date("sTimestamp")).select(
+            "id", "sensor", "sType", "sTimestamp", "evValueType", "evValue", "sValue", "day").persist()
+        try:
+            load_history(typed, history, day="day", merge=False)
+        finally:
+            typed.unpersist()
+
+    return start_batches(source, add, checkpoint, "append", unique_name("reading_history"), once)
+
+
+def read_reading_history(spark: SparkSession, history: str) -> DataFrame:
+    """All readings of the history at ``history``."""
+    use_utc(spark)
+    return read_history(spark, history, READING_HISTORY, "day")
+
+
+def sensor_reading_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every reading of the sensor feed once, typed, from a history kept by day."""
+    base = run_dir(spark, "reading-history")
+    run_to_end(reading_history_job(_table_source(spark, table_dir), f"{base}/history", f"{base}/ckpt"))
+    return read_reading_history(spark, f"{base}/history")
+
+
+SENSOR_READING_HISTORY_SQL = f"""WITH {READING_STATES_CTE}
+SELECT DISTINCT id, sensor, sType, sTimestamp, evValueType, evValue, sValue, CAST(sTimestamp AS DATE) AS day
+FROM states"""
