@@ -81,7 +81,7 @@ def main(argv=None) -> int:
 
     _stream_args(sub.add_parser("action-console-reports", help="print sorted counts of all door actions, and "
                                                                "those of close and open actions, after every batch"))
-    for name in ("action-window-report", "open-close-fan-out", "reading-history", *WATCHABLE):
+    for name in ("action-window-report", "open-close-fan-out", "reading-history", "door-open-alerts", *WATCHABLE):
         _stream_args(sub.add_parser(name, help="stream job"), name in WATCHABLE)
 
     args = ap.parse_args(argv)
@@ -143,12 +143,15 @@ def _run_stream(spark, args) -> None:
     ckpt = args.checkpoint or f"{args.output.rstrip('/')}/_checkpoint"
     out = f"{args.output.rstrip('/')}/result"
     job = args.job
-    of_sensors = job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed", "reading-history")
+    of_sensors = job in ("sensor-state-window-report", "door-state-counts", "stream-state-feed", "reading-history", "door-open-alerts")
     source = (S.reading_source if of_sensors else A.action_source)(spark, args.input)
     if job == "action-console-reports":
         return action_reports_job(source, out, ckpt, once=args.once)
     if job == "reading-history":
         return await_all([S.reading_history_job(source, out, ckpt, once=args.once)])
+    if job == "door-open-alerts":
+        from velomon.streaming.doors import door_alerts_job
+        return await_all([door_alerts_job(source, out, ckpt, once=args.once)])
     if job == "open-close-fan-out":
         return A.fan_out_job(spark, source, out, ckpt, once=args.once)
     start = {"sensor-state-window-report": S.state_window_job,

@@ -60,12 +60,34 @@ def _read_days(spark: SparkSession, path: str, schema: StructType, day: str, day
 
 
 def read_history(spark: SparkSession, path: str, schema: str | StructType, day: str = "start_day",
-                 version: int | None = None) -> DataFrame:
-    """The history as the latest load left it, or an earlier ``version``; ``schema`` includes the ``day`` column."""
+                 version: int | None = None, only: list[dt.date | None] | None = None) -> DataFrame:
+    """The history as the latest load left it, or an earlier ``version``; ``schema`` includes the ``day`` column.
+
+    With ``only``, nothing but these days is read."""
     path = path.rstrip("/")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     version = latest_version(spark, path) if version is None else version
-    return _read_days(spark, path, schema, day, _days(spark, path, version))
+    days = _days(spark, path, version)
+    return _read_days(spark, path, schema, day, days if only is None else {at: days[at] for at in only if at in days})
+
+
+def replace_days(rows: DataFrame, path: str, day: str) -> int:
+    """Put ``rows`` in place of what the history has for their days, and return its new version.
+
+    For tables that are computed anew for a whole day.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    version, load = latest_version(spark, path), new_run_id()
+    rows.repartitionByRange(day).write.partitionBy(day).parquet(f"{path}/rows/load={load}")
+    written = [r[0] for r in spark.read.schema(rows.schema).parquet(f"{path}/rows/load={load}").select(day).distinct().collect()]
+    return _publish(spark, path, version, _days(spark, path, version) | {at: [load] for at in written}) if written else version
+
+
+def _publish(spark: SparkSession, path: str, version: int, days: Days) -> int:
+    listed = [(at, held) for at, loads in days.items() for held in loads]
+    (spark.createDataFrame(listed, "day date, load string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{path}/versions/version={version + 1}"))
+    return version + 1
 
 
 def load_history(rows: DataFrame, path: str, key: str = "id", day: str = "start_day", merge: bool = True) -> int:
@@ -95,7 +117,4 @@ def load_history(rows: DataFrame, path: str, key: str = "id", day: str = "start_
         return version
     for at in written:
         days[at] = [load] if merge else [*days.get(at, []), load]
-    listed = [(at, held) for at, loads in days.items() for held in loads]
-    (spark.createDataFrame(listed, "day date, load string").coalesce(1)
-     .write.mode("errorifexists").parquet(f"{path}/versions/version={version + 1}"))
-    return version + 1
+    return _publish(spark, path, version, days)

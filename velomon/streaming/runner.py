@@ -86,9 +86,12 @@ def start_result_table(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_result_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The most recent run's result written by :func:`start_result_table`."""
+    """The most recent run's result written by :func:`start_result_table`.
+
+    The run is told from the folders' names, so an empty result is found as well.
+    """
     runs = spark.read.parquet(out_path)
-    latest = runs.agg(F.max("run")).first()[0]
+    latest = max(file.rsplit("/run=", 1)[1].split("/")[0] for file in runs.inputFiles())
     return runs.filter(F.col("run") == F.lit(latest)).drop("run")
 
 

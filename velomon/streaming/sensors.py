@@ -41,7 +41,8 @@ def reading_source(spark: SparkSession, path: str, fmt: str = "csv",
     return restore_null_like_texts(stream) if fmt == "csv" else stream
 
 
-def _table_source(spark: SparkSession, table_dir: str) -> DataFrame:
+def table_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The sensor_readings table as a stream."""
     use_utc(spark)
     return table_stream(spark, table_dir, "sensor_readings", RAW_READING)
 
@@ -72,7 +73,7 @@ def state_window_job(spark: SparkSession, source: DataFrame, out_path: str, chec
 def sensor_state_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sensor states per 5-second window from the reading stream."""
     base = run_dir(spark, "state-windows")
-    source = _table_source(spark, table_dir)
+    source = table_readings(spark, table_dir)
     run_to_end(state_window_job(spark, source, f"{base}/out", f"{base}/ckpt",
                                 state_partitions=default_state_partitions(spark)))
     return read_result_table(spark, f"{base}/out")
@@ -89,7 +90,7 @@ def door_state_job(spark: SparkSession, source: DataFrame, out_path: str, checkp
 def door_state_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Door sensor states per 5-second window from the reading stream."""
     base = run_dir(spark, "door-states")
-    source = _table_source(spark, table_dir)
+    source = table_readings(spark, table_dir)
     run_to_end(door_state_job(spark, source, f"{base}/out", f"{base}/ckpt",
                               state_partitions=default_state_partitions(spark)))
     return read_result_table(spark, f"{base}/out")
@@ -106,7 +107,7 @@ def state_feed_job(spark: SparkSession, source: DataFrame, out_path: str, checkp
 def stream_state_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The append-only state feed of all readings, read back from its files."""
     base = run_dir(spark, "state-feed")
-    source = _table_source(spark, table_dir)
+    source = table_readings(spark, table_dir)
     run_to_end(state_feed_job(spark, source, f"{base}/out", f"{base}/ckpt",
                               state_partitions=default_state_partitions(spark)))
     return spark.read.parquet(f"{base}/out")
@@ -161,7 +162,7 @@ def read_reading_history(spark: SparkSession, history: str) -> DataFrame:
 def sensor_reading_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every reading of the sensor feed once, typed, from a history kept by day."""
     base = run_dir(spark, "reading-history")
-    run_to_end(reading_history_job(_table_source(spark, table_dir), f"{base}/history", f"{base}/ckpt"))
+    run_to_end(reading_history_job(table_readings(spark, table_dir), f"{base}/history", f"{base}/ckpt"))
     return read_reading_history(spark, f"{base}/history")
 
 
