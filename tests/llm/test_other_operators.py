@@ -84,6 +84,13 @@ def test_neighbours_of_a_small_table_are_exact(spark):
         assert np.allclose([found[k][1] for k in range(1, 6)], score[order])
 
 
+def test_of_equally_near_vectors_the_smaller_ids_are_named(spark):
+    # Made-up vectors of one direction and lengths that are powers of two, so that all scores are exactly equal.
+    rows = [(i, [2.0 ** (i % 9), 2.0 ** (i % 9 + 1), 0.0]) for i in range(40, 0, -1)] + [(50, [0.0, 0.0, 1.0])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 40, 5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_neighbours_of_a_larger_table_are_found(spark, scratch):
     x = np.random.default_rng(4).normal(size=(200_000, 64)).astype(np.float32)
     x /= np.linalg.norm(x, axis=1, keepdims=True)

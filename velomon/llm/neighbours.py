@@ -36,6 +36,8 @@ SPARE = 4
 TASK_ROWS, TASK_WINDOWS = 40_000, 8
 #: Scores that are held at once.
 SCORES = 1 << 23
+#: Scores of candidates count as equal if they are within one over this, since they are rounded; smaller ids go first then.
+SAME_SCORE = 1_000_000
 
 _PLACED = "id long, asked boolean, unit binary, curve int, key long"
 _FOUND = "query long, found long, score float, seam int, curve int, side int, id long, asked boolean, unit binary"
@@ -77,10 +79,14 @@ def _place(curves: int):
 
 def _best(query_ids, query_units, ids, units, keep: int) -> pa.RecordBatch:
     """The ``keep`` most similar other rows of each query, with their scores."""
+    order = np.argsort(ids)
+    ids, units = ids[order], units[order]
     scores = query_units @ units.T
     scores[query_ids[:, None] == ids[None, :]] = -np.inf
     keep = min(keep, len(ids))
-    top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+    # One number per candidate: how far its score is from the best possible, then its place by id.
+    far = np.rint((2 - np.maximum(scores, -2)) * SAME_SCORE).astype(np.int64) << 32
+    top = np.argpartition(far + np.arange(len(ids)), keep - 1, axis=1)[:, :keep]
     score = np.take_along_axis(scores, top, 1).reshape(-1)
     query, found, real = np.repeat(query_ids, keep), ids[top].reshape(-1), score > -np.inf
     n = int(real.sum())
@@ -170,7 +176,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, curves: int = CURVES,
     seams = (found.where("seam is not null").select("seam", "curve", "side", "id", "asked", "unit")
              .groupBy("seam", "curve").applyInArrow(_across(keep), "query long, found long, score float"))
     pairs = found.where("seam is null").select("query", "found", "score").union(seams).groupBy("query", "found").agg(F.max("score").alias("score"))
-    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))
+    best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(F.round(F.col("score") * SAME_SCORE)), "found"))
     pairs = (pairs.withColumn("place", best).where(F.col("place") <= keep).select("query", "found")
              .union(known.where("asked").select("id", "id")))
 
