@@ -4,7 +4,7 @@ on realistic tables and on tables full of nulls, repeats and odd text."""
 import pytest
 
 from tests.helpers import assert_same, duck
-from velomon.plans import actions, fleet, people, sensors, stations, tokens, trip_jobs, trips
+from velomon.plans import actions, fleet, people, profile, sensors, stations, tokens, trip_jobs, trips
 from velomon.streaming import actions as action_streams
 from velomon.streaming import console, doors, sensors as sensor_streams
 
@@ -94,6 +94,7 @@ CASES = {
     "action_console_reports": (console.action_console_reports, console.ACTION_CONSOLE_REPORTS_SQL),
     "trip_demand_subtotals": (trips.trip_demand_subtotals, trips.TRIP_DEMAND_SUBTOTALS_SQL),
     "sensor_reading_history": (sensor_streams.sensor_reading_history, sensor_streams.SENSOR_READING_HISTORY_SQL),
+    "trip_export_profile": (profile.trip_export_profile, profile.TRIP_EXPORT_PROFILE_SQL),
     "door_open_alerts": (doors.door_open_alerts, doors.DOOR_OPEN_ALERTS_SQL),
     "melting_incidents": (sensors.melting_incidents, sensors.MELTING_INCIDENTS_SQL),
     "fleet_peak_use": (fleet.fleet_peak_use, fleet.FLEET_PEAK_USE_SQL),

@@ -61,3 +61,13 @@ def with_latest(table: OrderedRows, name: str, value: Column) -> OrderedRows:
     so_far = Window.partitionBy("chunk").orderBy(*table.order).rowsBetween(Window.unboundedPreceding, 0)
     rows = _join_carried(table, value).withColumn(name, F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col("carried")))
     return table._replace(rows=rows.drop("carried"))
+
+
+def with_total(table: OrderedRows, name: str, value: Column) -> OrderedRows:
+    """Add ``name``: the sum of ``value`` over this row and all before it, whatever their key."""
+    so_far = Window.partitionBy("chunk").orderBy(*table.order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = table.rows.groupBy("chunk").agg(F.sum(value).alias("sum"))
+    carried = sums.select("chunk", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("carried"))
+    rows = table.rows.join(F.broadcast(carried), "chunk").withColumn(name, F.sum(value).over(so_far) + F.col("carried"))
+    return table._replace(rows=rows.drop("carried"))
