@@ -6,7 +6,7 @@ import random
 from velomon.schemas import RAW_READING
 from velomon.streaming.doors import door_alerts_job
 from velomon.streaming.runner import read_result_table, run_to_end
-from velomon.streaming.sensors import reading_source
+from velomon.streaming.sensors import reading_source, table_readings
 
 START = dt.datetime(2020, 1, 1, 20, 0, tzinfo=dt.timezone.utc)
 
@@ -74,3 +74,12 @@ def test_batches_and_order_do_not_matter(spark, scratch):
     micros = lambda t: None if t is None else int(t.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert found[0] == found[1]
     assert [(s, micros(a), micros(b)) for s, a, b in found[0]] == sorted(want)
+
+
+def test_table_of_small_files_renews_alerts_once(spark, scratch):
+    # Made-up readings: a door left open, in four files.
+    rows = [reading(1, 1, 0, "open"), reading(2, 1, 40, "close"), reading(3, 2, 50, "open"), reading(4, 2, 55, "close")]
+    spark.createDataFrame(rows, RAW_READING).repartition(4, "id").write.option("maxRecordsPerFile", 1).parquet(str(scratch / "sensor_readings.parquet"))
+    run_to_end(door_alerts_job(table_readings(spark, str(scratch)), str(scratch / "out"), str(scratch / "ck")))
+    assert len(list((scratch / "out/alerts").glob("run=*"))) == 1
+    assert [r.closed_at for r in read_result_table(spark, str(scratch / "out/alerts")).collect()] == [minute(40)]
