@@ -78,3 +78,16 @@ def test_trip_exports_in_any_order(spark, odd_dir, scratch):
         found.append(rows_of(read_trip_history(spark, str(scratch / name))))
     assert found[0] == found[1]
     assert len(found[0]) == trips.select("id").distinct().count() == len({r[0] for r in found[0]})
+
+
+def test_load_sends_no_keys_to_the_driver(spark, scratch):
+    path = str(scratch / "history")
+    rows = spark.createDataFrame(day_rows(*range(9)), SCHEMA)
+    load_history(rows, path, merge=False)
+    # A broadcast gathers its rows on the driver first; none is possible here.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        load_history(spark.createDataFrame(day_rows(*range(5, 15)), SCHEMA), path, merge=False)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert rows_of(read_history(spark, path, SCHEMA)) == sorted(day_rows(*range(15)), key=str)

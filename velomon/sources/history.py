@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,10 +105,15 @@ def load_history(rows: DataFrame, path: str, key: str = "id", day: str = "start_
     days = _days(spark, path, version)
     touched = [r[0] for r in rows.select(day).distinct().collect()]
     before = _read_days(spark, path, rows.schema, day, {at: days[at] for at in touched if at in days})
-    fresh = before.unionByName(rows) if merge else rows.join(before.select(key), key, "left_anti").select(rows.columns)
+    held = (before if merge else before.select(day, key)).withColumn("_held", F.lit(True))
+    # Ranges of day and key: a day has few files, and a day with a large share of the rows has several. Copies
+    # meet in them as well, so rows move once, and of the history only keys do.
+    ranges = rows.withColumn("_held", F.lit(False)).unionByName(held, allowMissingColumns=True).repartitionByRange(day, key)
+    copies = Window.partitionBy(day, key).orderBy(F.col("_held").desc())
+    fresh = ranges.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1)
+    fresh = fresh if merge else fresh.filter(~F.col("_held"))
     load = new_run_id()
-    # Ranges of day and key: a day has few files, and a day with a large share of the rows has several.
-    fresh.dropDuplicates([key]).repartitionByRange(day, key).write.partitionBy(day).parquet(f"{path}/rows/load={load}")
+    fresh.select(rows.columns).write.partitionBy(day).parquet(f"{path}/rows/load={load}")
     written = touched
     if not merge:
         found = spark.read.schema(rows.schema).parquet(f"{path}/rows/load={load}")
