@@ -12,7 +12,7 @@ from velomon.plans.sensors import publish_job
 from velomon.schemas import RAW_READING
 from velomon.streaming import actions as A
 from velomon.streaming import sensors as S
-from velomon.streaming.runner import await_all, read_result_table, run_to_end
+from velomon.streaming.runner import await_all, read_result_table, run_to_end, start_memory_table
 
 T = dt.datetime
 
@@ -259,3 +259,11 @@ def test_reading_history_takes_each_reading_once(spark, scratch):
     assert sorted(r.id for r in got) == list(range(1, 9))
     assert {r.id: r.evValue for r in got} == {k: reading(k)[5] for k in range(1, 9)}
     assert all((r.day is None) == (r.id % 4 == 0) for r in got)
+
+
+def test_memory_table_is_renewed_once_for_many_small_files(spark, scratch):
+    spark.sql("SELECT timestamp_seconds(id * 60) AS time, 'open' AS action FROM range(0, 20, 1, 4)").write.parquet(str(scratch / "door_actions.parquet"))
+    query = start_memory_table(A.action_window_counts(A.table_actions(spark, str(scratch))), "counts_of_small_files", str(scratch / "ck"))
+    run_to_end(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [20]
+    assert spark.table("counts_of_small_files").count() == 7
