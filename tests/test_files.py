@@ -81,6 +81,7 @@ def test_json_export_replaces_target_and_reads_back(spark, scratch):
     assert dict(inferred.dtypes)["id"] == "bigint"
     assert inferred.filter("id = 1").first().startDate == "2014-08-31T22:31:00.000Z"
     assert spark.read.json(out).count() == 2
+    assert {p.suffix for p in (scratch / "json").glob("part-*")} == {".gz"}
     # A folder with other files is refused, and they stay.
     existing = scratch / "existing"
     existing.mkdir()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Marker for null in CSV written by these jobs (the usual "\N" of text dumps).
 CSV_NULL = "\\N"
-# Rows of one published file: files with quoted line breaks can't be split.
+# Rows of one published file: compressed files and those with quoted line breaks can't be split.
 ROWS_PER_FILE = 1_000_000
 
 _LOSSLESS_CSV = {
@@ -118,7 +118,8 @@ def replace_json(df: DataFrame, path: str) -> None:
     Any reader of the folder finds the files of one export. The new one is written aside first, so the
     old one stays if that fails; then files are moved, during which readers may miss some. Nothing is
     deleted: files of earlier exports go to folders whose names start with an underscore, which readers skip.
-    A folder with files from elsewhere is refused.
+    A folder with files from elsewhere is refused. Files are compressed, as names and column labels repeat in every
+    line, and hold a bounded number of rows, as a compressed file is read by one task.
     """
     spark, path, run = df.sparkSession, path.rstrip("/"), new_run_id()
     at = spark._jvm.org.apache.hadoop.fs.Path
@@ -127,7 +128,8 @@ def replace_json(df: DataFrame, path: str) -> None:
     shown = [name for name in listed if not name.startswith(("_", "."))]
     if shown and not any(name.startswith("_export-") for name in listed):
         raise FileExistsError(f"{path} holds files that are no export of this job")
-    df.write.mode("errorifexists").json(f"{path}/_export-{run}")
+    (df.write.mode("errorifexists").option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .json(f"{path}/_export-{run}"))
     fresh = [s.getPath().getName() for s in files.listStatus(at(f"{path}/_export-{run}"))]
     files.mkdirs(at(f"{path}/_replaced-{run}"))
     moves = [(f"{path}/{name}", f"{path}/_replaced-{run}/{name}") for name in shown]
