@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velomon.plans.trip_jobs import read_trip_history, trip_history_job
+from velomon.schemas import RAW_TRIP
 from velomon.sources.history import latest_version, load_history, read_history
 from velomon.sources.tables import read_table
 
@@ -93,9 +94,11 @@ def test_load_sends_no_keys_to_the_driver(spark, scratch):
     assert rows_of(read_history(spark, path, SCHEMA)) == sorted(day_rows(*range(15)), key=str)
 
 
-def test_overlapping_trip_export_writes_only_new_trips(spark, odd_dir, scratch):
-    trips, path = read_table(spark, odd_dir, "bike_trips"), str(scratch / "history")
-    trip_history_job(trips.where("id % 3 > 0"), path)
-    trip_history_job(trips, path)
+def test_overlapping_trip_export_writes_only_new_trips(spark, scratch):
+    # Made-up trips; the second export repeats the first one and has two copies of trip 8.
+    trip = lambda k: (k, 60, "8/31/2014 22:31" if k % 4 else "unknown", "A", 1, "8/31/2014 22:40", "B", 2, 7, "Customer", None)
+    for ids in (range(6), [*range(9), 8]):
+        trip_history_job(spark.createDataFrame([trip(k) for k in ids], RAW_TRIP), str(scratch / "history"))
     second = sorted((scratch / "history/rows").iterdir())[1]
-    assert spark.read.parquet(str(second)).count() == trips.where("id % 3 = 0").select("id").distinct().count()
+    assert sorted(r.id for r in spark.read.parquet(str(second)).collect()) == [6, 7, 8]
+    assert sorted(r.id for r in read_trip_history(spark, str(scratch / "history")).collect()) == list(range(9))
