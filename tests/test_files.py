@@ -10,6 +10,7 @@ from velomon.plans.sensors import publish_job, reading_ingest_job
 from velomon.plans.stations import landmark_report_job, station_ingest_job
 from velomon.plans.trip_jobs import TYPED_TRIP_SCHEMA, distance_export_job, trip_ingest_job
 from velomon.schemas import PERSON, RAW_READING, RAW_STATION, RAW_TRIP
+from velomon.sources import files
 from velomon.sources.files import read_csv_exact, read_json, write_csv_new
 
 # Made-up names that stress CSV quoting: commas, quotes, outer spaces,
@@ -163,3 +164,10 @@ def test_strict_ingest_with_one_null_field_commits_nothing(spark, scratch, sourc
         with pytest.raises(Exception, match="invalid row"):
             job(rows, str(target / "typed"), str(target / "bad"), strict=True)
         assert not (target / "typed" / "_SUCCESS").exists() and not (target / "bad").exists()
+
+
+def test_json_export_reads_back_from_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    files.replace_json(spark.range(0, 35, 1, 1), str(scratch / "json"))
+    assert len(list((scratch / "json").glob("part-*.json.gz"))) == 4
+    assert sorted(r.id for r in read_json(spark, str(scratch / "json")).collect()) == list(range(35))
