@@ -96,8 +96,8 @@ def repeated_passages(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "spans", "kept"])
 
-    later = matching_keys(docs.where("doc_id is not null"), keys, text_size(docs) / MEAN_CHUNK, later_only=True)
-    per_doc = later.groupBy(F.col("owner").alias("doc_id")).agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    later = matching_keys(docs.where("doc_id is not null"), keys, text_size(docs) / MEAN_CHUNK, later_only=True, part_bits=None)
+    per_doc = later.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("key").alias("keys"))
     return docs.join(per_doc, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
