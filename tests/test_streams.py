@@ -267,3 +267,18 @@ def test_memory_table_is_renewed_once_for_many_small_files(spark, scratch):
     run_to_end(query)
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [20]
     assert spark.table("counts_of_small_files").count() == 7
+
+
+def test_memory_table_keeps_its_rows_off_the_driver(spark, scratch):
+    source = scratch / "door_actions.parquet"
+    act = "SELECT timestamp_seconds(id * 60) AS time, 'open' AS action FROM range({}, {}, 1, 1)"
+    spark.sql(act.format(0, 6)).write.parquet(str(source))
+    run = lambda: run_to_end(start_memory_table(A.action_window_counts(A.table_actions(spark, str(scratch))), "counts_in_memory", str(scratch / "ck")))
+    run()
+    assert spark.table("counts_in_memory").count() == 2
+    spark.sql(act.format(3, 9)).write.mode("append").parquet(str(source))
+    run()
+    table = spark.table("counts_in_memory")
+    assert sorted(r["count"] for r in table.collect()) == [3, 3, 6]
+    assert spark.catalog.isCached("counts_in_memory")
+    spark.catalog.dropTempView("counts_in_memory")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velomon.session import run_dir
 from velomon.sources.files import new_run_id
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -110,10 +111,22 @@ def start_append_files(stream: DataFrame, out_path: str, checkpoint: str,
 def start_memory_table(stream: DataFrame, name: str, checkpoint: str,
                        mode: str = "complete", once: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
-    """Expose the result as an in-memory table called ``name`` (small results only:
-    the memory sink keeps its rows on the driver)."""
-    return _start(stream, _writer(stream, mode, checkpoint, name, once).format("memory"),
-                  state_partitions)
+    """Expose the result as an in-memory table called ``name`` that SQL can query.
+
+    Its rows stay on the executors. Each micro-batch writes its result to the shared folder, and the
+    table keeps it in memory once it is read. In complete mode the table holds the latest result, otherwise
+    all rows since this start. Drop the view ``name`` to free the memory.
+    """
+    spark, schema, path = stream.sparkSession, stream.schema, run_dir(stream.sparkSession, "memory-table")
+
+    def renew_table(batch: DataFrame, number: int) -> None:
+        batch.write.parquet(f"{path}/{number}")
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{path}/{number}" if mode == "complete" else path)
+        rows.createOrReplaceTempView(name)
+        spark.catalog.cacheTable(name)
+
+    spark.createDataFrame([], schema).createOrReplaceTempView(name)
+    return start_batches(stream, renew_table, checkpoint, mode, name, once, state_partitions)
 
 
 def start_console(stream: DataFrame, checkpoint: str, mode: str = "complete",
