@@ -5,7 +5,10 @@ import random
 
 import pytest
 
+from velomon import session
+from velomon.plans import stock
 from velomon.plans.stock import daily_stock, station_bike_stock
+from velomon.schemas import RAW_STATION, RAW_TRIP
 
 START = dt.datetime(2020, 1, 1)
 TRIP = "id bigint, startDate timestamp, startTerminal int, endDate timestamp, endTerminal int, bikeNum int"
@@ -54,3 +57,17 @@ def test_stock_of_all_stations(spark, odd_dir):
     for r in rows:
         assert 0 <= r.min_bikes <= r.max_bikes and 0 <= r.empty_minutes <= 1440
         assert (r.empty_minutes > 0) == (r.min_bikes == 0) and (r.full_minutes is None or 0 <= r.full_minutes <= 1440)
+
+
+def test_stock_of_more_trips_runs_in_more_tasks(spark, scratch, monkeypatch):
+    # Made-up trips of one bike between two stations.
+    trips = [(k, 60, f"1/1/2020 {k // 4}:{k % 4 * 15:02d}", "A", 1, f"1/1/2020 {k // 4}:{k % 4 * 15 + 5:02d}", "B", 2, 7, "Customer", "1") for k in range(80)]
+    spark.createDataFrame(trips, RAW_TRIP).write.parquet(str(scratch / "bike_trips.parquet"))
+    spark.createDataFrame([(2, "B", 37.0, -122.0, 1, None, None)], RAW_STATION).write.parquet(str(scratch / "bike_stations.parquet"))
+    partitions, tasks, plain = "spark.sql.shuffle.partitions", [], stock.daily_stock
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(stock, "daily_stock", lambda *given: tasks.append(int(spark.conf.get(partitions))) or plain(*given))
+    before = spark.conf.get(partitions)
+    found = {r.terminal: (r.min_bikes, r.max_bikes, r.empty_minutes, r.full_minutes) for r in station_bike_stock(spark, str(scratch)).collect()}
+    assert tasks == [16] and spark.conf.get(partitions) == before
+    assert found == {1: (0, 0, 1440, None), 2: (0, 1, 400, 1040)}

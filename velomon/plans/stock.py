@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velomon.operators.joins import sized_broadcast
 from velomon.operators.ordered import order_rows, with_latest, with_previous, with_total
 from velomon.operators.trips import kept_trips
-from velomon.session import use_utc
+from velomon.session import run_dir, sized_shuffles, use_utc
 from velomon.sources.tables import read_table
 
 
@@ -23,7 +23,8 @@ def stock_changes(trips: DataFrame, chunks: int | None = None) -> DataFrame:
     events = (trips.filter(F.col("bikeNum").isNotNull()).select("bikeNum", F.explode(F.array(
         F.struct(F.col("startDate").alias("minute"), under_way.cast("int").alias("out"), F.lit(None).cast("struct<id:bigint,terminal:int>").alias("ended")),
         F.struct(F.col("endDate").alias("minute"), (-under_way.cast("int")).alias("out"), F.struct("id", F.col("endTerminal").alias("terminal")).alias("ended")))).alias("event"))
-        .select("bikeNum", "event.*").groupBy("bikeNum", "minute").agg(F.sum("out").alias("out"), F.max("ended").alias("ended")))
+        .select("bikeNum", "event.*").groupBy("bikeNum", "minute").agg(F.sum("out").alias("out"), F.max("ended").alias("ended"))
+        .withColumn("ended", F.when(F.col("ended").isNotNull(), F.struct("ended.terminal"))))
     seq = with_total(order_rows(events, "bikeNum", "minute", chunks=chunks), "n_out", F.col("out"))
     seq = with_latest(seq, "latest", F.when(F.col("ended").isNotNull(), F.struct("bikeNum", "ended.terminal")))
     stands = (F.col("n_out") == 0) & (F.col("latest.bikeNum") == F.col("bikeNum"))
@@ -45,16 +46,21 @@ def daily_stock(trips: DataFrame, docks: DataFrame, chunks: int | None = None) -
         F.struct(F.col("startTerminal").alias("terminal"), F.to_date("startDate").alias("day")),
         F.struct(F.col("endTerminal").alias("terminal"), F.to_date("endDate").alias("day")))).alias("use")).select("use.*").filter(F.col("terminal").isNotNull()).distinct()
     # Every reported day has a row at midnight, so its minutes before the first change count.
-    midnights = used.select("terminal", F.col("day").cast("timestamp").alias("minute"), F.lit(0).alias("change"))
-    changes = (stock_changes(trips, chunks).unionByName(midnights).groupBy("terminal", "minute").agg(F.sum("change").alias("change"))
+    midnights = used.select("terminal", F.col("day").cast("timestamp").alias("minute"), F.lit(0).alias("change"), F.lit(True).alias("used"))
+    changes = (stock_changes(trips, chunks).withColumn("used", F.lit(False)).unionByName(midnights)
+               .groupBy("terminal", "minute").agg(F.sum("change").alias("change"), F.max("used").alias("used"))
                .withColumn("day", F.to_date("minute")))
+    # Read twice below, so it is written once.
+    path = run_dir(trips.sparkSession, "stock-changes")
+    changes.write.parquet(path)
+    changes = trips.sparkSession.read.parquet(path)
     days = Window.partitionBy("terminal").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    base = (changes.groupBy("terminal", "day").agg(F.sum("change").alias("change"))
-            .select("terminal", "day", F.coalesce(F.sum("change").over(days), F.lit(0)).alias("base")))
+    base = (changes.groupBy("terminal", "day").agg(F.sum("change").alias("change"), F.max("used").alias("used"))
+            .select("terminal", "day", "used", F.coalesce(F.sum("change").over(days), F.lit(0)).alias("base")).filter("used").drop("used"))
     in_day = Window.partitionBy("terminal", "day").orderBy("minute")
     until = F.coalesce(F.lead("minute").over(in_day), F.date_add("day", 1).cast("timestamp"))
-    levels = (changes.withColumns({"risen": F.sum("change").over(in_day), "minutes": ((F.unix_seconds(until) - F.unix_seconds("minute")) / 60).cast("bigint")})
-              .join(used, ["terminal", "day"], "left_semi").join(base, ["terminal", "day"])
+    levels = (changes.drop("used").withColumns({"risen": F.sum("change").over(in_day), "minutes": ((F.unix_seconds(until) - F.unix_seconds("minute")) / 60).cast("bigint")})
+              .join(base, ["terminal", "day"])
               .join(sized_broadcast(docks), "terminal", "left").withColumn("bikes", F.col("base") + F.col("risen")))
     return levels.groupBy("terminal", "day").agg(
         F.min("bikes").alias("min_bikes"), F.max("bikes").alias("max_bikes"),
@@ -66,6 +72,10 @@ def station_bike_stock(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fewest and most bikes at each station per day and how long it was empty or
     full, to see where riders find no bike or dock. Copies of a trip count once."""
     use_utc(spark)
-    trips = kept_trips(read_table(spark, table_dir, "bike_trips").select("id", "startDate", "startTerminal", "endDate", "endTerminal", "bikeNum"))
+    raw = read_table(spark, table_dir, "bike_trips").select("id", "startDate", "startTerminal", "endDate", "endTerminal", "bikeNum")
     docks = read_table(spark, table_dir, "bike_stations").select(F.col("id").cast("int").alias("terminal"), "dockcount")
-    return daily_stock(trips.dropDuplicates(["id"]), docks)
+    once, path = run_dir(spark, "stock-trips"), run_dir(spark, "bike-stock")
+    with sized_shuffles(spark, 2 * raw.count()):  # a start and an end for each trip
+        kept_trips(raw).dropDuplicates(["id"]).write.parquet(once)
+        daily_stock(spark.read.parquet(once), docks).write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,31 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/velomon/{label}-{uuid.uuid4().hex[:12]}"
+
+
+#: Rows that one task of a shuffle gets on average, and bytes of files or joined shuffle partitions that one task takes.
+ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = "8MB"
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, rows: int):
+    """Let scans and shuffles of about ``rows`` rows have as many tasks as their volume needs; settings return afterwards.
+
+    Narrow rows shrink to a few bytes in files and shuffles but take hundreds in a sort or window, so Spark's usual
+    64 or 128 MB a task would need gigabytes of memory. What runs within must be finished there.
+    """
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    sized = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK,
+             "spark.sql.files.maxPartitionBytes": BYTES_PER_TASK}
+    old = {key: spark.conf.get(key, None) for key in sized}
+    try:
+        for key, value in sized.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
